@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import BinaryType
+
 from kavel.schemas import AREA
 
 _EWKB_Z, _EWKB_M, _EWKB_SRID = 0x80000000, 0x40000000, 0x20000000
@@ -115,7 +117,7 @@ def encode_points(points: pa.StructArray) -> pa.Array:
     return pa.compute.if_else(points.is_null(), pa.scalar(None, pa.binary()), encoded)
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def _encode_udf(points: pa.Array) -> pa.Array:
     return encode_points(points)
 

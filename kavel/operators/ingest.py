@@ -9,13 +9,12 @@ status is not filtered. All of it is one narrow stage: no shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kavel.functions import geometry as G
 from kavel.functions import xml as X
+from kavel.functions.sqltext import let
 
 PAND = "Objecten:Pand"
 UNIT = "Objecten:Verblijfsobject"
@@ -24,101 +23,146 @@ LOCALITY = "Objecten:Woonplaats"
 OBJECT_TYPES = {PAND: "Pand", UNIT: "Verblijfsobject", LOCALITY: "Woonplaats"}
 
 
-@dataclass(frozen=True)
 class Fields:
-    """Field expressions over a column of XML record text."""
+    """SQL text of the register's fields over a column of XML record text."""
 
-    xml: Column
+    def __init__(self, xml: str = "xml"):
+        self.xml = xml
 
-    def text(self, qname: str) -> Column:
-        return X.first_text(self.xml, qname)
+    def text(self, qname: str) -> str:
+        return X.first_text_sql(self.xml, qname)
 
     @property
-    def id(self) -> Column:
+    def id(self) -> str:
         return self.text("Objecten:identificatie")
 
     @property
-    def status(self) -> Column:
+    def status(self) -> str:
         return self.text("Objecten:status")
 
     @property
-    def doc_date(self) -> Column:
-        return X.iso_date(self.text("Objecten:documentdatum"))
+    def doc_date(self) -> str:
+        return X.iso_date_sql(self.text("Objecten:documentdatum"))
 
     @property
-    def version(self) -> Column:
-        return X.plain_int(self.text("Historie:voorkomenidentificatie"))
+    def version(self) -> str:
+        return X.plain_int_sql(self.text("Historie:voorkomenidentificatie"))
 
     @property
-    def begin(self) -> Column:
-        return X.iso_date(self.text("Historie:beginGeldigheid"))
+    def begin(self) -> str:
+        return X.iso_date_sql(self.text("Historie:beginGeldigheid"))
 
     @property
-    def end_text(self) -> Column:
+    def end_text(self) -> str:
         return self.text("Historie:eindGeldigheid")
 
     @property
-    def end_date(self) -> Column:
-        return X.iso_date(X.blank_to_null(self.end_text))
+    def end_date(self) -> str:
+        return X.iso_date_sql(self.end_text)
 
     @property
-    def registered_at(self) -> Column:
-        return X.iso_timestamp(self.text("Historie:tijdstipRegistratie"))
+    def registered_at(self) -> str:
+        return X.iso_timestamp_sql(self.text("Historie:tijdstipRegistratie"))
 
     @property
-    def is_open(self) -> Column:
-        return X.is_open(self.xml)
+    def is_open(self) -> str:
+        return X.is_open_sql(self.xml)
 
-    # Buildings
     @property
-    def build_year(self) -> Column:
-        return X.plain_int(self.text("Objecten:oorspronkelijkBouwjaar"))
+    def build_year(self) -> str:
+        return X.plain_int_sql(self.text("Objecten:oorspronkelijkBouwjaar"))
 
     @property
-    def pos_list(self) -> Column:
+    def pos_list(self) -> str:
         return self.text("gml:posList")
 
-    # Units
     @property
-    def purpose(self) -> Column:
+    def purpose(self) -> str:
         return self.text("Objecten:gebruiksdoel")
 
     @property
-    def floor_area(self) -> Column:
-        return X.plain_int(self.text("Objecten:oppervlakte"))
+    def floor_area(self) -> str:
+        return X.plain_int_sql(self.text("Objecten:oppervlakte"))
 
     @property
-    def building_id(self) -> Column:
+    def building_id(self) -> str:
         return self.text("Objecten-ref:PandRef")
 
     @property
-    def address_id(self) -> Column:
-        return X.first_text_within(self.xml, "Objecten:heeftAlsHoofdadres", "Objecten-ref:NummeraanduidingRef")
+    def address_id(self) -> str:
+        return X.first_text_within_sql(self.xml, "Objecten:heeftAlsHoofdadres", "Objecten-ref:NummeraanduidingRef")
 
     @property
-    def pos(self) -> Column:
+    def pos(self) -> str:
         return self.text("gml:pos")
 
-    # Localities
     @property
-    def name(self) -> Column:
+    def name(self) -> str:
         return self.text("Objecten:naam")
 
+    def area(self, stride: int) -> str:
+        """struct<geom, bbox> from the first coordinate list."""
+        return let(
+            G.ring_from_text_sql(self.pos_list, stride),
+            lambda g: f"named_struct('geom', {g}, 'bbox', {G.area_bbox_sql(g)})",
+        )
+
+    def point(self) -> str:
+        """struct<geom, bbox> from the first position."""
+        return let(
+            G.point_from_text_sql(self.pos),
+            lambda p: f"named_struct('geom', {p}, 'bbox', {G.point_bbox_sql(p)})",
+        )
+
 
 def records_of(records: DataFrame, tag: str, current_only: bool = True) -> DataFrame:
     """Records that hold an element ``tag``; by default only open versions."""
-    cond = X.holds_element(F.col("xml"), tag)
+    cond = X.holds_element_sql("xml", tag)
     if current_only:
-        cond = cond & X.is_open(F.col("xml"))
-    return records.where(cond)
+        cond = f"{cond} AND {X.is_open_sql('xml')}"
+    return records.where(F.expr(cond))
+
+
+def _select(df: DataFrame, fields: dict[str, str]) -> DataFrame:
+    return df.select(*[F.expr(sql).alias(name) for name, sql in fields.items()])
+
 
+def building_fields(f: Fields, stride: int = 3) -> dict[str, str]:
+    return {
+        "id": f.id,
+        "status": f.status,
+        "build_year": f.build_year,
+        "doc_date": f.doc_date,
+        "_shape": f.area(stride),
+    }
 
-def _area_with_bbox(g: Column) -> Column:
-    return F.struct(g.alias("geom"), G.area_bbox(g).alias("bbox"))
 
+def unit_fields(f: Fields) -> dict[str, str]:
+    return {
+        "id": f.id,
+        "status": f.status,
+        "purpose": f.purpose,
+        "doc_date": f.doc_date,
+        "floor_area": f.floor_area,
+        "building_id": f.building_id,
+        "address_id": f.address_id,
+        "_shape": f.point(),
+    }
 
-def building_columns(f: Fields) -> list[Column]:
-    return [f.id.alias("id"), f.status.alias("status"), f.build_year.alias("build_year"), f.doc_date.alias("doc_date")]
+
+def locality_fields(f: Fields, stride: int = 2) -> dict[str, str]:
+    return {
+        "id": f.id,
+        "name": f.name,
+        "status": f.status,
+        "doc_date": f.doc_date,
+        "_shape": f.area(stride),
+    }
+
+
+def _unpack(df: DataFrame) -> DataFrame:
+    cols: list[Column | str] = [c for c in df.columns if c != "_shape"]
+    return df.select(*cols, F.col("_shape.geom").alias("geom"), F.col("_shape.bbox").alias("bbox"))
 
 
 def ingest_buildings(records: DataFrame, stride: int = 3) -> DataFrame:
@@ -129,22 +173,7 @@ def ingest_buildings(records: DataFrame, stride: int = 3) -> DataFrame:
     not numeric, not a whole number of vertices, under four vertices or not
     closed. Holes and further rings are not kept.
     """
-    f = Fields(F.col("xml"))
-    shape = G.let(G.ring_from_text(f.pos_list, stride), _area_with_bbox)
-    cur = records_of(records, PAND).select(*building_columns(f), shape.alias("_shape"))
-    return cur.select("id", "status", "build_year", "doc_date", "_shape.geom", "_shape.bbox")
-
-
-def unit_columns(f: Fields) -> list[Column]:
-    return [
-        f.id.alias("id"),
-        f.status.alias("status"),
-        f.purpose.alias("purpose"),
-        f.doc_date.alias("doc_date"),
-        f.floor_area.alias("floor_area"),
-        f.building_id.alias("building_id"),
-        f.address_id.alias("address_id"),
-    ]
+    return _unpack(_select(records_of(records, PAND), building_fields(Fields(), stride)))
 
 
 def ingest_units(records: DataFrame) -> DataFrame:
@@ -155,20 +184,10 @@ def ingest_units(records: DataFrame) -> DataFrame:
     missing or either number is not numeric. ``bbox`` is the point as a
     zero-size envelope.
     """
-    f = Fields(F.col("xml"))
-    shape = G.let(G.point_from_text(f.pos), lambda p: F.struct(p.alias("geom"), G.point_bbox(p).alias("bbox")))
-    cur = records_of(records, UNIT).select(*unit_columns(f), shape.alias("_shape"))
-    return cur.select(
-        "id", "status", "purpose", "doc_date", "floor_area", "building_id", "address_id", "_shape.geom", "_shape.bbox"
-    )
+    return _unpack(_select(records_of(records, UNIT), unit_fields(Fields())))
 
 
 def ingest_localities(records: DataFrame, stride: int = 2) -> DataFrame:
     """Current localities: id, name (as stored), status, doc_date and the first
     exterior ring of their area (x y pairs); holes and further surfaces dropped."""
-    f = Fields(F.col("xml"))
-    shape = G.let(G.ring_from_text(f.pos_list, stride), _area_with_bbox)
-    cur = records_of(records, LOCALITY).select(
-        f.id.alias("id"), f.name.alias("name"), f.status.alias("status"), f.doc_date.alias("doc_date"), shape.alias("_shape")
-    )
-    return cur.select("id", "name", "status", "doc_date", "_shape.geom", "_shape.bbox")
+    return _unpack(_select(records_of(records, LOCALITY), locality_fields(Fields(), stride)))
