@@ -47,8 +47,12 @@ def _cell_range(lo: Column, hi: Column, size: float) -> Column:
 
 
 def with_cells(df: DataFrame, box: str, size: float) -> DataFrame:
-    """One row per grid cell covered by the envelope in column ``box``."""
+    """One row per grid cell covered by the envelope in column ``box``.
+
+    An empty envelope (minimum above maximum) covers no cell.
+    """
     b = F.col(box)
+    df = df.where((b["xmin"] <= b["xmax"]) & (b["ymin"] <= b["ymax"]))
     return df.withColumn("_cx", F.explode(_cell_range(b["xmin"], b["xmax"], size))).withColumn(
         "_cy", F.explode(_cell_range(b["ymin"], b["ymax"], size))
     )
@@ -58,7 +62,9 @@ def _vertex_count(geom: Column) -> Column:
     return F.coalesce(F.size(F.flatten(F.flatten(geom))), F.lit(1))
 
 
-def _point_or_area_vertices(df: DataFrame, geom: str) -> Column:
+def _point_or_area_vertices(df: DataFrame, geom: str | None) -> Column:
+    if geom is None or geom not in df.columns:
+        return F.lit(1)
     dtype = df.schema[geom].dataType.simpleString()
     if dtype.startswith("array"):
         return _vertex_count(F.col(geom))

@@ -107,3 +107,63 @@ def building_locality_assignment(buildings: DataFrame, localities: DataFrame) ->
     hits = spatial.spatial_join(centres.where(F.col("geom.x").isNotNull()), z, _contains_point)
     best = hits.groupBy("building_id").agg(F.min("locality_id").alias("locality_id"))
     return chosen.select("building_id").join(best, "building_id", "left")
+
+
+def buildings_straddling_localities(pairs: DataFrame) -> DataFrame:
+    """Buildings that intersect at least two distinct localities, with those locality ids."""
+    distinct = pairs.where(F.col("building_id").isNotNull() & F.col("locality_id").isNotNull()).select(
+        "building_id", "locality_id"
+    ).distinct()
+    return (
+        distinct.groupBy("building_id")
+        .agg(F.sort_array(F.collect_list("locality_id")).alias("localities"))
+        .where(F.size("localities") >= 2)
+    )
+
+
+LOCALITY_CELL = 5000.0
+
+
+def locality_adjacency(localities: DataFrame, cell: float = LOCALITY_CELL) -> DataFrame:
+    """Unordered pairs of locality ids whose areas touch or overlap; ``overlaps``
+    tells whether they share interior points."""
+    locs = localities.where(F.col("geom").isNotNull() & F.col("id").isNotNull()).select("id", "geom", "bbox")
+    pairs = spatial.self_pairs(
+        locs,
+        "id",
+        lambda: G.areas_intersect("a_geom", "a_bbox", "b_geom", "b_bbox"),
+        cell=cell,
+    )
+    flagged = pairs.select(
+        F.col("a_id").alias("locality_a"),
+        F.col("b_id").alias("locality_b"),
+        G.areas_share_interior("a_geom", "a_bbox", "b_geom", "b_bbox").alias("_o"),
+    )
+    return flagged.groupBy("locality_a", "locality_b").agg(F.bool_or("_o").alias("overlaps"))
+
+
+def postcode_locality_overlap(postcodes: DataFrame, localities: DataFrame) -> DataFrame:
+    """Distinct (postcode, locality id) whose areas intersect (touching counts)."""
+    left = postcodes.where(F.col("geom").isNotNull()).select("postcode", "geom", "bbox")
+    z = _zones(localities, "id", "locality_id")
+    return spatial.spatial_join(left, z, _intersects).select("postcode", "locality_id").distinct()
+
+
+def overlapping_buildings(buildings: DataFrame, cell: float = spatial.FOOTPRINT_CELL) -> DataFrame:
+    """Unordered pairs of distinct building ids whose footprints intersect, touching included."""
+    b = buildings.where(F.col("geom").isNotNull() & F.col("id").isNotNull()).select("id", "geom", "bbox")
+    pairs = spatial.self_pairs(b, "id", lambda: G.areas_intersect("a_geom", "a_bbox", "b_geom", "b_bbox"), cell=cell)
+    return pairs.select(F.col("a_id").alias("building_a"), F.col("b_id").alias("building_b")).distinct()
+
+
+def units_outside_footprint(units: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Units whose point lies outside every footprint of the building they reference.
+
+    Units whose building has no footprint at all are not reported here.
+    """
+    u = units.where(F.col("geom").isNotNull() & F.col("building_id").isNotNull()).select(
+        F.col("id").alias("unit_id"), "building_id", F.col("geom").alias("p")
+    )
+    fp = buildings.where(F.col("geom").isNotNull()).select(F.col("id").alias("building_id"), F.col("geom").alias("fp"))
+    tested = u.join(fp, "building_id").select("unit_id", "building_id", G.area_contains_point("fp", "p").alias("_in"))
+    return tested.groupBy("unit_id", "building_id").agg(F.bool_or("_in").alias("_any")).where(~F.col("_any")).drop("_any")

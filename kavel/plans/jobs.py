@@ -210,3 +210,275 @@ def units_per_postcode(spark: SparkSession, base: str) -> DataFrame:
 def building_locality_assignment(spark: SparkSession, base: str) -> DataFrame:
     reg = _reg(spark, base)
     return zones.building_locality_assignment(reg.buildings, reg.localities)
+
+
+def buildings_straddling_localities(spark: SparkSession, base: str) -> DataFrame:
+    reg = _reg(spark, base)
+    return zones.buildings_straddling_localities(zones.building_locality_pairs(reg.buildings, reg.localities))
+
+
+def locality_adjacency(spark: SparkSession, base: str) -> DataFrame:
+    return zones.locality_adjacency(_reg(spark, base).localities)
+
+
+def postcode_locality_overlap(spark: SparkSession, base: str) -> DataFrame:
+    reg = _reg(spark, base)
+    return zones.postcode_locality_overlap(reg.postcodes, reg.localities)
+
+
+def overlapping_buildings(spark: SparkSession, base: str) -> DataFrame:
+    return zones.overlapping_buildings(_reg(spark, base).buildings)
+
+
+def units_outside_footprint(spark: SparkSession, base: str) -> DataFrame:
+    reg = _reg(spark, base)
+    return zones.units_outside_footprint(reg.units, reg.buildings)
+
+
+def building_blocks(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import graph
+
+    b = _reg(spark, base).buildings
+    return graph.building_blocks(b, zones.overlapping_buildings(b))
+
+
+# History ------------------------------------------------------------------
+
+# The date the register is reconstructed for when none is given.
+DEFAULT_AS_OF = "2020-01-01"
+
+
+def _versions(reg: Register, object_type: str) -> DataFrame:
+    from kavel.operators import history
+
+    table = {"Pand": reg.pand_xml, "Verblijfsobject": reg.vbo_xml, "Woonplaats": reg.woonplaats_xml}[object_type]
+    return history.versions(table, object_type)
+
+
+def _all_versions(reg: Register) -> DataFrame:
+    cols = ["record_id", "object_type", "id", "version", "begin", "end_text", "end_date", "active", "registered_at", "status"]
+    parts = [_versions(reg, t).select(*cols) for t in ("Pand", "Verblijfsobject", "Woonplaats")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def object_version_summary(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import history
+
+    return history.object_version_summary(_all_versions(_reg(spark, base)))
+
+
+def merge_building_versions(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import history
+
+    return history.snapshot(_versions(_reg(spark, base), "Pand"), "Pand")
+
+
+def merge_unit_versions(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import history
+
+    return history.snapshot(_versions(_reg(spark, base), "Verblijfsobject"), "Verblijfsobject")
+
+
+def merge_locality_versions(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import history
+
+    return history.snapshot(_versions(_reg(spark, base), "Woonplaats"), "Woonplaats")
+
+
+def building_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import history
+
+    return history.status_transitions(_versions(_reg(spark, base), "Pand"))
+
+
+def changes_per_month(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import history
+
+    return history.changes_per_month(_all_versions(_reg(spark, base)))
+
+
+def buildings_as_of(spark: SparkSession, base: str, date: str = DEFAULT_AS_OF) -> DataFrame:
+    from kavel.operators import history
+
+    return history.buildings_as_of(_versions(_reg(spark, base), "Pand"), date)
+
+
+# Quality ------------------------------------------------------------------
+
+
+def extract_file_inventory(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import quality
+
+    reg = _reg(spark, base)
+    return quality.extract_file_inventory(
+        {"Pand": reg.pand_xml, "Verblijfsobject": reg.vbo_xml, "Woonplaats": reg.woonplaats_xml}
+    )
+
+
+def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import quality
+
+    reg = _reg(spark, base)
+    return (
+        quality.quarantine_bad_records(reg.pand_xml, "Pand")
+        .unionByName(quality.quarantine_bad_records(reg.vbo_xml, "Verblijfsobject"))
+        .unionByName(quality.quarantine_bad_records(reg.woonplaats_xml, "Woonplaats"))
+    )
+
+
+def units_without_building(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import quality
+
+    reg = _reg(spark, base)
+    return quality.units_without_building(reg.units, reg.buildings)
+
+
+def buildings_without_units(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import quality
+
+    reg = _reg(spark, base)
+    return quality.buildings_without_units(reg.buildings, reg.units)
+
+
+def duplicate_current_ids(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import quality
+
+    reg = _reg(spark, base)
+    return quality.duplicate_current_ids(
+        {"Pand": reg.buildings, "Verblijfsobject": reg.units, "Woonplaats": reg.localities}
+    )
+
+
+def shared_main_addresses(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import quality
+
+    return quality.shared_main_addresses(_reg(spark, base).units)
+
+
+# Profiles -----------------------------------------------------------------
+
+
+def units_with_building(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import profiles
+
+    reg = _reg(spark, base)
+    return profiles.units_with_building(reg.units, reg.buildings)
+
+
+def locality_purpose_mix(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import profiles
+
+    reg = _reg(spark, base)
+    return profiles.locality_purpose_mix(reg.units, reg.localities)
+
+
+def locality_building_age(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import profiles
+
+    reg = _reg(spark, base)
+    z = reg.localities.where(F.col("geom").isNotNull()).select(
+        F.col("id").alias("locality_id"), F.col("geom").alias("r_geom"), F.col("bbox").alias("r_bbox")
+    )
+    from kavel.functions import geometry as G
+    from kavel.operators import spatial
+
+    left = reg.buildings.where(F.col("geom").isNotNull()).select(F.col("id").alias("building_id"), "build_year", "geom", "bbox")
+    pairs = spatial.spatial_join(left, z, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"))
+    return profiles.locality_building_age(pairs.select("locality_id", "building_id", "build_year"))
+
+
+def floor_area_by_purpose(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import profiles
+
+    return profiles.floor_area_by_purpose(_reg(spark, base).units)
+
+
+def locality_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import profiles
+
+    return profiles.locality_name_conflicts(_reg(spark, base).localities)
+
+
+def units_per_building_profile(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import profiles
+
+    reg = _reg(spark, base)
+    return profiles.units_per_building_profile(reg.buildings, reg.units)
+
+
+def footprint_metrics(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import profiles
+
+    return profiles.footprint_metrics(_reg(spark, base).buildings)
+
+
+def unit_density_grid(spark: SparkSession, base: str, cell: float = 1000.0) -> DataFrame:
+    from kavel.operators import profiles
+
+    return profiles.unit_density_grid(_reg(spark, base).units, cell)
+
+
+# Request log --------------------------------------------------------------
+
+
+def request_mix_daily(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    return requests.request_mix_daily(_reg(spark, base).requests)
+
+
+def approx_distinct_sessions_daily(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    return requests.approx_distinct_sessions_daily(_reg(spark, base).requests)
+
+
+def late_request_report(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    return requests.late_request_report(_reg(spark, base).requests)
+
+
+def hot_localities_hourly(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    return requests.hot_localities_hourly(_reg(spark, base).requests)
+
+
+def approx_top_search_terms(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    return requests.approx_top_search_terms(_reg(spark, base).requests)
+
+
+def requests_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    return requests.requests_per_minute(_reg(spark, base).requests)
+
+
+def session_activity(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    return requests.session_activity(_reg(spark, base).requests)
+
+
+def resolve_requested_ids(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    reg = _reg(spark, base)
+    return requests.resolve_requested_ids(reg.requests, reg.buildings, reg.units)
+
+
+def replay_unit_listings(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    reg = _reg(spark, base)
+    return requests.replay_unit_listings(reg.requests, reg.units)
+
+
+def replay_building_searches(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import requests
+
+    reg = _reg(spark, base)
+    return requests.replay_building_searches(reg.requests, reg.buildings, reg.localities, reg.postcodes)
