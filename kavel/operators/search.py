@@ -122,13 +122,15 @@ def building_search(
     box=None,
     locality: str | None = None,
     postcode: int | None = None,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """The service's main search: any combination of box, locality and postcode.
 
     One row per combination of matching building row, selected locality row
     and selected postcode row (a building in two selected zones appears
     twice). ``locality_id`` and ``postcode`` are NULL when not filtered. With
-    no filter at all every building row is returned.
+    no filter at all every building row is returned. ``extra`` names further
+    building columns to carry along (such as ``geom`` for an export).
     """
     b = Box.of(box)
     res = buildings
@@ -142,7 +144,7 @@ def building_search(
         res = _join_zones(res, select_localities(localities, locality), "id", "locality_id")
     else:
         res = res.withColumn("locality_id", F.lit(None).cast("string"))
-    return res.select("id", "status", "build_year", "doc_date", "locality_id", "postcode")
+    return res.select("id", "status", "build_year", "doc_date", *extra, "locality_id", "postcode")
 
 
 def matched_count(matches: DataFrame, column: str | None = "id", name: str = "total_feature_count") -> DataFrame:

@@ -482,3 +482,169 @@ def replay_building_searches(spark: SparkSession, base: str) -> DataFrame:
 
     reg = _reg(spark, base)
     return requests.replay_building_searches(reg.requests, reg.buildings, reg.localities, reg.postcodes)
+
+
+# Geometry output ----------------------------------------------------------
+
+DEFAULT_TARGET = "EPSG:4326"
+
+
+def reproject_buildings(spark: SparkSession, base: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    from kavel.operators import reproject
+
+    b = _reg(spark, base).buildings.select("id", "geom", "bbox")
+    return reproject.reproject_areas(b, target)
+
+
+def reproject_units(spark: SparkSession, base: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    from kavel.functions import crs
+
+    u = _reg(spark, base).units
+    p = crs.reproject_point(F.col("geom"), target)
+    return u.select("id", p.alias("p")).select("id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+
+
+def drawn_box_windows(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import reproject
+
+    return reproject.drawn_box_windows(_reg(spark, base).drawn_boxes)
+
+
+def drawn_box_building_counts(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import reproject
+
+    reg = _reg(spark, base)
+    return reproject.drawn_box_building_counts(reproject.drawn_box_windows(reg.drawn_boxes), reg.buildings)
+
+
+def building_features_geojson(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import geojson
+
+    return geojson.building_features(_reg(spark, base).buildings)
+
+
+def unit_features_geojson(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import geojson
+
+    return geojson.unit_features(_reg(spark, base).units)
+
+
+def export_buildings_geojson(
+    spark: SparkSession,
+    base: str,
+    box=None,
+    locality=None,
+    postcode=None,
+    default_box=None,
+    target: str = "EPSG:28992",
+    out: str | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """A whole building selection as GeoJSON, written as FeatureCollections in one pass.
+
+    ``default_box`` applies when no filter is given. The files go to ``out``,
+    or to a fresh folder under the session's work folder.
+    """
+    from kavel.operators import geojson, reproject
+    from kavel.session import fresh_dir
+    from kavel.sources.sinks import write_geojson
+
+    reg = _reg(spark, base)
+    if box is None and locality is None and postcode is None and default_box is not None:
+        box = default_box
+    rows = search.building_search(
+        reg.buildings, reg.localities, reg.postcodes, box, locality, postcode, extra=("geom", "bbox")
+    )
+    if target != "EPSG:28992":
+        rows = reproject.reproject_areas(rows, target)
+    features = geojson.building_features(rows)
+    write_geojson(features, out or fresh_dir(spark, "buildings-geojson"), single_file=single_file)
+    return features
+
+
+def export_units_of_building_geojson(
+    spark: SparkSession, base: str, building_id: str | None = None, out: str | None = None
+) -> DataFrame:
+    """All units of one building as one FeatureCollection file; by default the
+    building with the most units."""
+    from kavel.operators import geojson
+    from kavel.session import fresh_dir
+    from kavel.sources.sinks import write_geojson
+
+    reg = _reg(spark, base)
+    building_id = building_id if building_id is not None else busiest_building(reg)
+    features = geojson.unit_features(reg.units.where(F.col("building_id") == F.lit(building_id)))
+    write_geojson(features, out or fresh_dir(spark, "units-geojson"), single_file=True)
+    return features
+
+
+def export_units_geoparquet(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Current units as GeoParquet (WKB points, ``geo`` metadata, zstd)."""
+    from kavel.functions.wkb import wkb_from_point
+    from kavel.session import fresh_dir
+    from kavel.sources.sinks import write_geoparquet
+
+    units = _reg(spark, base).units.select(
+        "id", "status", "purpose", "floor_area", "building_id", wkb_from_point(F.col("geom")).alias("wkb")
+    )
+    write_geoparquet(units, out or fresh_dir(spark, "units-geoparquet"))
+    return units
+
+
+# Layout -------------------------------------------------------------------
+
+
+def cluster_units_layout(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write current units in Hilbert order as zstd Parquet and return what was written."""
+    from kavel.operators import layout
+    from kavel.session import fresh_dir
+
+    path = out or fresh_dir(spark, "units-clustered")
+    layout.write_clustered(_reg(spark, base).units, path)
+    return spark.read.parquet(path)
+
+
+def quadtree_tiles(spark: SparkSession, base: str, capacity: int = 10000) -> DataFrame:
+    from kavel.operators import layout
+
+    pts = _reg(spark, base).units.where(F.col("geom").isNotNull()).select(F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
+    return layout.quadtree_tiles(pts, capacity)
+
+
+# Estimates ----------------------------------------------------------------
+
+
+def approx_build_year_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import estimates
+
+    reg = _reg(spark, base)
+    assignment = zones.building_locality_assignment(reg.buildings, reg.localities)
+    return estimates.approx_build_year_quantiles(reg.buildings, assignment)
+
+
+def approx_floor_area_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import estimates
+
+    return estimates.approx_floor_area_quantiles(_reg(spark, base).units)
+
+
+def sample_buildings_per_locality(spark: SparkSession, base: str, k: int = 100, seed: int = 42) -> DataFrame:
+    from kavel.operators import estimates
+
+    reg = _reg(spark, base)
+    assignment = zones.building_locality_assignment(reg.buildings, reg.localities)
+    return estimates.sample_buildings_per_locality(assignment, k, seed)
+
+
+def impute_build_year(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import estimates
+
+    reg = _reg(spark, base)
+    return estimates.impute_build_year(reg.buildings, reg.localities)
+
+
+def impute_floor_area(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.operators import estimates
+
+    reg = _reg(spark, base)
+    return estimates.impute_floor_area(reg.units, reg.buildings)
