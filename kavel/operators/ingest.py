@@ -124,7 +124,15 @@ def records_of(records: DataFrame, tag: str, current_only: bool = True) -> DataF
 
 
 def _select(df: DataFrame, fields: dict[str, str]) -> DataFrame:
-    return df.select(*[F.expr(sql).alias(name) for name, sql in fields.items()])
+    """Evaluate the field expressions once per record.
+
+    The fields are produced by a generator over a one-element array, which
+    the optimizer does not see through: a later filter on a parsed column
+    (``geom IS NOT NULL``, an envelope test) reads the parsed value instead of
+    being pushed below and re-parsing the XML for every predicate.
+    """
+    row = F.struct(*[F.expr(sql).alias(name) for name, sql in fields.items()])
+    return df.select(F.inline(F.array(row)))
 
 
 def building_fields(f: Fields, stride: int = 3) -> dict[str, str]:

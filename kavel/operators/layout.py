@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kavel.functions import geometry as G
@@ -44,7 +44,8 @@ def quadtree_tiles(points: DataFrame, capacity: int = 10000, max_level: int = 20
     points on the extent's maximum edges stay in the last tile. Each point is
     keyed to its tile at every level in one pass and counted with one
     aggregation (partial counts before the shuffle); a tile is final when it
-    is small enough (or at the last level) and its parent had to split.
+    is small enough (or at the last level) and its parent, whose count is the
+    sum of its children's, had to split.
     """
     xmin, ymin, xmax, ymax = extent
     w, h = xmax - xmin, ymax - ymin
@@ -62,14 +63,14 @@ def quadtree_tiles(points: DataFrame, capacity: int = 10000, max_level: int = 20
     ix = F.expr(f"shiftright(fx, {max_level} - level)")
     iy = F.expr(f"shiftright(fy, {max_level} - level)")
     counts = keyed.groupBy("level", ix.alias("ix"), iy.alias("iy")).agg(F.count(F.lit(1)).alias("units"))
-    parents = counts.select(
-        (F.col("level") + 1).alias("level"),
-        F.col("ix").alias("pix"),
-        F.col("iy").alias("piy"),
-        F.col("units").alias("parent_units"),
+    # A parent's count is the sum of its (up to four) children's counts, so the
+    # parent test needs no second pass over the points.
+    siblings = Window.partitionBy("level", "pix", "piy")
+    joined = (
+        counts.withColumn("pix", F.expr("shiftright(ix, 1)"))
+        .withColumn("piy", F.expr("shiftright(iy, 1)"))
+        .withColumn("parent_units", F.sum("units").over(siblings))
     )
-    child = counts.withColumn("pix", F.expr("shiftright(ix, 1)")).withColumn("piy", F.expr("shiftright(iy, 1)"))
-    joined = child.join(parents, ["level", "pix", "piy"], "left")
     final = joined.where(
         ((F.col("units") <= capacity) | (F.col("level") == max_level))
         & ((F.col("level") == 0) | (F.col("parent_units") > capacity))
