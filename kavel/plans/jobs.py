@@ -14,9 +14,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as _T
+
 from kavel.operators import search, zones
 from kavel.plans.register import Register
 
+T_DEDUPED = _T.StructType(
+    [
+        _T.StructField("request_id", _T.LongType()),
+        _T.StructField("session_id", _T.StringType()),
+        _T.StructField("requested_at", _T.TimestampType()),
+        _T.StructField("logged_at", _T.TimestampType()),
+        _T.StructField("path", _T.StringType()),
+        _T.StructField("woonplaats", _T.StringType()),
+        _T.StructField("postcode_4", _T.StringType()),
+        _T.StructField("crs", _T.StringType()),
+    ]
+)
+T_REPLAY = _T.StructType(
+    [
+        _T.StructField("request_id", _T.LongType()),
+        _T.StructField("valid", _T.BooleanType()),
+        _T.StructField("reason", _T.StringType()),
+        _T.StructField("total_feature_count", _T.LongType()),
+        _T.StructField("returned", _T.LongType()),
+    ]
+)
+
 # The layout benchmark's 10 km window.
 LAYOUT_WINDOW = (250000.0, 590000.0, 260000.0, 600000.0)
 # A 60 km box in the middle of the country, used when no box is given.
@@ -648,3 +672,61 @@ def impute_floor_area(spark: SparkSession, base: str) -> DataFrame:
 
     reg = _reg(spark, base)
     return estimates.impute_floor_area(reg.units, reg.buildings)
+
+
+# Publishing and streams ---------------------------------------------------
+
+
+def publish_register(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load and write the buildings, units, localities and postcodes tables."""
+    from kavel.plans import publish
+    from kavel.session import fresh_dir
+
+    return publish.publish_register(spark, base, target or fresh_dir(spark, "register"))
+
+
+def _stream_ingest(spark: SparkSession, base: str, table: str, object_type: str, parse, schema, name: str) -> DataFrame:
+    from kavel.session import fresh_dir
+    from kavel.streaming import jobs as S
+
+    root = fresh_dir(spark, name)
+    stream = S.read_landing_stream(spark, base, f"{table}.parquet")
+    S.start_ingest(stream, parse, object_type, f"{root}/table", f"{root}/quarantine", f"{root}/_checkpoint")
+    return S.read_epochs(spark, f"{root}/table", schema)
+
+
+def stream_ingest_buildings(spark: SparkSession, base: str) -> DataFrame:
+    from kavel import schemas
+    from kavel.operators import ingest
+
+    return _stream_ingest(spark, base, "pand_xml", "Pand", ingest.ingest_buildings, schemas.BUILDINGS, "stream-buildings")
+
+
+def stream_ingest_units(spark: SparkSession, base: str) -> DataFrame:
+    from kavel import schemas
+    from kavel.operators import ingest
+
+    return _stream_ingest(spark, base, "vbo_xml", "Verblijfsobject", ingest.ingest_units, schemas.UNITS, "stream-units")
+
+
+def dedupe_request_log(spark: SparkSession, base: str) -> DataFrame:
+    from kavel import schemas
+    from kavel.session import fresh_dir
+    from kavel.streaming import jobs as S
+
+    root = fresh_dir(spark, "dedupe-log")
+    stream = S.read_landing_stream(spark, base, "api_requests.parquet", schemas.API_REQUESTS)
+    S.start_dedupe(stream, f"{root}/table", f"{root}/_checkpoint")
+    return S.read_epochs(spark, f"{root}/table", T_DEDUPED)
+
+
+def stream_replay_searches(spark: SparkSession, base: str) -> DataFrame:
+    from kavel import schemas
+    from kavel.session import fresh_dir
+    from kavel.streaming import jobs as S
+
+    reg = _reg(spark, base)
+    root = fresh_dir(spark, "replay")
+    stream = S.read_landing_stream(spark, base, "api_requests.parquet", schemas.API_REQUESTS)
+    S.start_replay(stream, reg.buildings, reg.localities, reg.postcodes, f"{root}/table", f"{root}/_checkpoint")
+    return S.read_epochs(spark, f"{root}/table", T_REPLAY)
