@@ -302,16 +302,21 @@ def search_counts(
         chosen = zones.join(wanted.select(key).distinct(), key, "left_semi").where(F.col("geom").isNotNull())
         z = chosen.select(key, F.col("geom").alias("r_geom"), F.col("bbox").alias("r_bbox"))
         pairs = spatial.spatial_join(b, z, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"))
-        return pairs.select("bk", key)
+        # Used by several branches below; computed once.
+        return pairs.select("bk", key).checkpoint()
 
     bl = zone_pairs(locs, "lrow", sel_loc)
     bp = zone_pairs(pcs, "prow", sel_pc)
 
     # Searches with a box: buildings inside the box, then zone factors per building.
     boxes = s.where(F.col("box").isNotNull()).select("sig", F.col("box").alias("r_bbox"))
-    in_box = spatial.spatial_join(
-        b.select("bk", "bbox"), boxes, lambda: G.box_within("bbox", "r_bbox"), right_geom="r_bbox", cell=REQUEST_BOX_CELL
-    ).select("sig", "bk")
+    in_box = (
+        spatial.spatial_join(
+            b.select("bk", "bbox"), boxes, lambda: G.box_within("bbox", "r_bbox"), right_geom="r_bbox", cell=REQUEST_BOX_CELL
+        )
+        .select("sig", "bk")
+        .checkpoint()
+    )
     flags = s.select("sig", F.col("loc").isNotNull().alias("has_loc"), F.col("pc").isNotNull().alias("has_pc"))
 
     def factor(rows: DataFrame, pairs: DataFrame, sel: DataFrame, key: str, name: str) -> DataFrame:

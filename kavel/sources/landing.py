@@ -26,12 +26,33 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+XML_TABLES = ("pand_xml", "vbo_xml", "woonplaats_xml")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one landing table from a folder of Parquet tables."""
+    """Read one landing table from a folder of Parquet tables.
+
+    XML landing tables are parsed record by record, which is the expensive
+    part of every job that reads them. When a table arrives as a few large
+    row groups, the scan yields fewer tasks than the cluster has cores; such a
+    table is spread evenly over the cores first. A table delivered as many
+    files already has enough tasks and is read as is.
+    """
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    if name in XML_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_xml_files(spark: SparkSession, paths: str | list[str], record_tag: str, closing_tag: str | None = None) -> DataFrame:
