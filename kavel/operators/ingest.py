@@ -199,3 +199,65 @@ def ingest_localities(records: DataFrame, stride: int = 2) -> DataFrame:
     """Current localities: id, name (as stored), status, doc_date and the first
     exterior ring of their area (x y pairs); holes and further surfaces dropped."""
     return _unpack(_select(records_of(records, LOCALITY), locality_fields(Fields(), stride)))
+
+
+# Reference SQL (DuckDB) of the current units, buildings and localities, without
+# their geometry apart from unit points. Used to check the jobs against a
+# second engine over the same landing tables.
+
+
+def _duck_field(qname: str, source: str = "xml") -> str:
+    import re as _re
+
+    name = _re.escape(qname)
+    pattern = rf"<{name}(?:\s[^>]*?)?(?:/>|>([^<]*)</{name}\s*>)"
+    text = f"regexp_extract({source}, '{pattern}', 1)"
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")):
+        text = f"replace({text}, '{entity}', '{char}')"
+    return f"CASE WHEN regexp_matches({source}, '{pattern}') THEN {text} END"
+
+
+def _duck_int(text: str) -> str:
+    return f"TRY_CAST(CASE WHEN regexp_full_match({text}, '\\s*[+-]?[0-9]+\\s*') THEN trim({text}) END AS INTEGER)"
+
+
+def _duck_current(tag: str) -> str:
+    end = _duck_field("Historie:eindGeldigheid")
+    return f"regexp_matches(xml, '<{tag}[\\s/>]') AND coalesce(regexp_replace({end}, '\\s', '', 'g') = '', true)"
+
+
+_DUCK_NUMBER = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DUCK_TOKENS = f"list_filter(string_split_regex({_duck_field('gml:pos')}, '\\s+'), lambda t: t <> '')"
+_DUCK_MAIN = "regexp_extract(xml, '(?s)<Objecten:heeftAlsHoofdadres(?:\\s[^>]*?)?>(.*?)</Objecten:heeftAlsHoofdadres\\s*>', 1)"
+
+CURRENT_UNITS_SQL = f"""
+SELECT
+  {_duck_field('Objecten:identificatie')} AS id,
+  {_duck_field('Objecten:status')} AS status,
+  {_duck_field('Objecten:gebruiksdoel')} AS purpose,
+  {_duck_int(_duck_field('Objecten:oppervlakte'))} AS floor_area,
+  {_duck_field('Objecten-ref:PandRef')} AS building_id,
+  CASE WHEN regexp_matches(xml, '<Objecten:heeftAlsHoofdadres[\\s>]')
+       THEN {_duck_field('Objecten-ref:NummeraanduidingRef', _DUCK_MAIN)} END AS address_id,
+  CASE WHEN len(tok) >= 2 AND regexp_full_match(tok[1], '{_DUCK_NUMBER}') AND regexp_full_match(tok[2], '{_DUCK_NUMBER}')
+       THEN CAST(tok[1] AS DOUBLE) END AS x,
+  CASE WHEN len(tok) >= 2 AND regexp_full_match(tok[1], '{_DUCK_NUMBER}') AND regexp_full_match(tok[2], '{_DUCK_NUMBER}')
+       THEN CAST(tok[2] AS DOUBLE) END AS y
+FROM (SELECT xml, {_DUCK_TOKENS} AS tok FROM vbo_xml WHERE {_duck_current('Objecten:Verblijfsobject')})
+"""
+
+CURRENT_BUILDINGS_SQL = f"""
+SELECT
+  {_duck_field('Objecten:identificatie')} AS id,
+  {_duck_field('Objecten:status')} AS status,
+  {_duck_int(_duck_field('Objecten:oorspronkelijkBouwjaar'))} AS build_year
+FROM pand_xml WHERE {_duck_current('Objecten:Pand')}
+"""
+
+CURRENT_LOCALITIES_SQL = f"""
+SELECT
+  {_duck_field('Objecten:identificatie')} AS id,
+  {_duck_field('Objecten:naam')} AS name,
+  {_duck_field('Objecten:status')} AS status
+FROM woonplaats_xml WHERE {_duck_current('Objecten:Woonplaats')}
+"""

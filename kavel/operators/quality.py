@@ -117,3 +117,24 @@ def shared_main_addresses(units: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("units"), F.sort_array(F.collect_list("id")).alias("unit_ids"))
         .where("units >= 2")
     )
+
+
+# Reference SQL (DuckDB) over the landing tables.
+
+UNITS_WITHOUT_BUILDING_SQL = f"""
+WITH u AS ({ingest.CURRENT_UNITS_SQL}), b AS ({ingest.CURRENT_BUILDINGS_SQL})
+SELECT DISTINCT u.id AS unit_id, u.building_id,
+       CASE WHEN u.building_id IS NULL THEN 'no_reference' ELSE 'unknown_building' END AS reason
+FROM u WHERE u.building_id IS NULL OR u.building_id NOT IN (SELECT id FROM b WHERE id IS NOT NULL)
+"""
+
+BUILDINGS_WITHOUT_UNITS_SQL = f"""
+WITH u AS ({ingest.CURRENT_UNITS_SQL}), b AS ({ingest.CURRENT_BUILDINGS_SQL})
+SELECT DISTINCT id AS building_id, status FROM b
+WHERE id IS NOT NULL AND id NOT IN (SELECT building_id FROM u WHERE building_id IS NOT NULL)
+"""
+
+SHARED_MAIN_ADDRESSES_SQL = f"""
+WITH u AS (SELECT DISTINCT address_id, id FROM ({ingest.CURRENT_UNITS_SQL}) WHERE address_id IS NOT NULL AND id IS NOT NULL)
+SELECT address_id, count(*) AS units, list_sort(list(id)) AS unit_ids FROM u GROUP BY address_id HAVING count(*) >= 2
+"""

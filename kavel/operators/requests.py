@@ -374,3 +374,90 @@ def replay_building_searches(
         F.when(valid, F.col("total")).alias("total_feature_count"),
         F.when(valid, _returned(F.col("total"), F.col("limit"), F.col("offset"))).alias("returned"),
     )
+
+
+# Reference SQL (DuckDB) of the log reports, over the raw ``api_requests`` table.
+
+_FAMILY_SQL = """CASE WHEN path = '/' THEN 'landing'
+  WHEN path = '/collections' THEN 'collections'
+  WHEN path = '/collections/panden/items' THEN 'building_search'
+  WHEN path = '/collections/verblijfsobjecten/items' THEN 'unit_listing'
+  WHEN regexp_full_match(path, '/collections/panden/items/[^/]+') THEN 'building_item'
+  WHEN regexp_full_match(path, '/collections/verblijfsobjecten/items/[^/]+') THEN 'unit_item'
+  ELSE 'other' END"""
+
+REQUEST_MIX_DAILY_SQL = f"""
+SELECT CAST(requested_at AS DATE) AS day, {_FAMILY_SQL} AS family, count(*) AS requests,
+       count(DISTINCT session_id) AS sessions,
+       count(*) FILTER (WHERE crs IS NOT NULL AND crs <> 'EPSG:28992') AS non_default_crs
+FROM (SELECT DISTINCT * FROM api_requests) GROUP BY ALL
+"""
+
+APPROX_DISTINCT_SESSIONS_DAILY_SQL = f"""
+SELECT CAST(requested_at AS DATE) AS day, {_FAMILY_SQL} AS family, count(DISTINCT session_id) AS sessions_approx
+FROM api_requests GROUP BY ALL
+"""
+
+LATE_REQUEST_REPORT_SQL = """
+SELECT request_id, path, requested_at, (epoch_us(logged_at) - epoch_us(requested_at)) // 1000000 AS delay_seconds
+FROM (SELECT DISTINCT * FROM api_requests)
+WHERE epoch_us(logged_at) - epoch_us(requested_at) > 3600000000
+"""
+
+REQUESTS_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', requested_at) AS minute, {_FAMILY_SQL} AS family, count(*) AS requests,
+       count(*) FILTER (WHERE epoch_us(logged_at) - epoch_us(requested_at) > 600000000) AS late
+FROM (SELECT DISTINCT * FROM api_requests) GROUP BY ALL
+"""
+
+HOT_LOCALITIES_HOURLY_SQL = """
+WITH t AS (
+  SELECT date_trunc('hour', requested_at) AS hour, lower(regexp_replace(woonplaats, '^\\s+|\\s+$', '', 'g')) AS term
+  FROM (SELECT DISTINCT * FROM api_requests) WHERE path = '/collections/panden/items'
+), c AS (
+  SELECT hour, term, count(*) AS searches FROM t WHERE term IS NOT NULL AND term <> '' GROUP BY ALL
+)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY searches DESC, term) AS INTEGER) AS rank, term, searches
+FROM c QUALIFY rank <= 5
+"""
+
+SESSION_ACTIVITY_SQL = """
+WITH r AS (SELECT DISTINCT request_id, session_id, requested_at, path FROM api_requests),
+g AS (
+  SELECT *, CASE WHEN lag(requested_at) OVER w IS NULL
+                   OR epoch_us(requested_at) - epoch_us(lag(requested_at) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+  FROM r WINDOW w AS (PARTITION BY session_id ORDER BY requested_at)
+),
+n AS (SELECT *, sum(s) OVER (PARTITION BY session_id ORDER BY requested_at, request_id ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT session_id, min(requested_at) AS session_start, max(requested_at) AS session_end, count(*) AS requests,
+       count(*) FILTER (WHERE path = '/collections/panden/items') AS searches
+FROM n GROUP BY session_id, k
+"""
+
+
+def _replay_units_sql() -> str:
+    from kavel.operators.ingest import CURRENT_UNITS_SQL
+
+    return f"""
+WITH r AS (
+  SELECT DISTINCT request_id, pandRef, "limit" AS lim, "offset" AS off, crs FROM api_requests
+  WHERE path = '/collections/verblijfsobjecten/items'
+), u AS ({CURRENT_UNITS_SQL}),
+chk AS (
+  SELECT *, CASE WHEN NOT (coalesce(lim, 50) BETWEEN 1 AND 1000) THEN 'limit'
+                 WHEN coalesce(off, 0) < 0 THEN 'offset'
+                 WHEN crs IS NOT NULL AND crs NOT IN ('EPSG:28992', 'EPSG:4326', 'CRS84', 'EPSG:3857') THEN 'crs' END AS reason
+  FROM r
+), tot AS (
+  SELECT chk.*, CASE WHEN pandRef IS NULL THEN (SELECT count(*) FROM u)
+                     ELSE (SELECT count(*) FROM u WHERE u.building_id = chk.pandRef) END AS total
+  FROM chk
+)
+SELECT request_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN total END AS total_feature_count,
+       CASE WHEN reason IS NULL THEN least(coalesce(lim, 50), greatest(0, total - coalesce(off, 0))) END AS returned
+FROM tot
+"""
+
+
+REPLAY_UNIT_LISTINGS_SQL = _replay_units_sql()

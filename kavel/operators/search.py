@@ -213,3 +213,16 @@ def result_pages(total: DataFrame, limit: int) -> DataFrame:
         F.when(off + limit < t, off + limit).cast("int").alias("next_offset"),
         F.when(off > 0, F.greatest(off - limit, F.lit(0))).cast("int").alias("previous_offset"),
     )
+
+
+def _window_count_sql() -> str:
+    from kavel.operators.ingest import CURRENT_UNITS_SQL
+
+    return f"""
+SELECT count(*) AS unit_count FROM ({CURRENT_UNITS_SQL})
+WHERE x > 250000 AND x < 260000 AND y > 590000 AND y < 600000
+"""
+
+
+# Reference SQL (DuckDB): units strictly inside the layout benchmark's window.
+COUNT_UNITS_IN_WINDOW_SQL = _window_count_sql()

@@ -730,3 +730,18 @@ def stream_replay_searches(spark: SparkSession, base: str) -> DataFrame:
     stream = S.read_landing_stream(spark, base, "api_requests.parquet", schemas.API_REQUESTS)
     S.start_replay(stream, reg.buildings, reg.localities, reg.postcodes, f"{root}/table", f"{root}/_checkpoint")
     return S.read_epochs(spark, f"{root}/table", T_REPLAY)
+
+
+def _collection_counts_sql() -> str:
+    from kavel.operators.ingest import CURRENT_BUILDINGS_SQL, CURRENT_UNITS_SQL
+
+    return f"""
+WITH b AS (SELECT count(*) AS n FROM ({CURRENT_BUILDINGS_SQL})), u AS (SELECT count(*) AS n FROM ({CURRENT_UNITS_SQL}))
+SELECT 'panden' AS collection, n AS row_count FROM b
+UNION ALL SELECT 'verblijfsobjecten', n FROM u
+UNION ALL SELECT 'total', (SELECT n FROM b) + (SELECT n FROM u)
+"""
+
+
+# Reference SQL (DuckDB): collection row counts over the landing tables.
+COLLECTION_COUNTS_SQL = _collection_counts_sql()
