@@ -3,8 +3,8 @@
 Labels start as the node itself; each round every node takes the smallest
 label among itself and its neighbours, then jumps to its label's label
 (pointer jumping), which shortens long chains geometrically. Each round's
-labels are checkpointed to the shared checkpoint folder, so lineage stays
-short and a lost executor costs one round, not the whole computation. The
+labels are written to the shared work folder, so lineage stays short and a
+lost executor costs one round, not the whole computation. The
 loop runs on the driver over rounds only; all data stays distributed.
 """
 
@@ -13,16 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kavel.session import work_dir
+from kavel.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` -> ``(node, component)`` where the
     component is the smallest node of its connected component."""
-    work_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "components-edges")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "components-labels")
     for _ in range(max_rounds):
         offered = (
             both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("offer")), "src")
@@ -36,7 +35,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             best.alias("n")
             .join(best.alias("l"), F.col("n.label") == F.col("l.node"))
             .select(F.col("n.node").alias("node"), F.least(F.col("n.label"), F.col("l.label")).alias("label"))
-        ).checkpoint()
+        )
+        jumped = materialize(jumped, "components-labels")
         changed = (
             jumped.alias("a")
             .join(labels.alias("b"), "node")

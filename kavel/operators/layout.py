@@ -17,12 +17,15 @@ def hilbert_order(df: DataFrame, x: str = "geom.x", y: str = "geom.y", partition
     """Rows range-partitioned and sorted along a Hilbert curve over the national extent.
 
     Range partitioning samples the key and cuts it into balanced ranges, so a
-    dense city is spread over several tasks; rows without a position go
-    together at the end.
+    dense city is spread over several tasks.
     """
-    keyed = df.withColumn("_h", G.hilbert_key(x, y, NATIONAL_EXTENT))
+    curve = G.hilbert_key(x, y, NATIONAL_EXTENT)
+    # Rows without a position get spread negative keys, so even a large share
+    # of them is cut into several ranges instead of filling one task.
+    spread_key = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1 << 30))
+    keyed = df.withColumn("_h", F.coalesce(curve, spread_key))
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return keyed.repartitionByRange(n, F.col("_h").asc_nulls_last()).sortWithinPartitions("_h").drop("_h")
+    return keyed.repartitionByRange(n, F.col("_h")).sortWithinPartitions("_h").drop("_h")
 
 
 def write_clustered(df: DataFrame, path: str, x: str = "geom.x", y: str = "geom.y", partitions: int | None = None) -> None:

@@ -274,19 +274,22 @@ def search_counts(
     the selected zones only, counted per zone before joining, so a popular
     locality never multiplies its buildings by its searches.
     """
-    from kavel.session import work_dir
-
-    work_dir(buildings.sparkSession)
-    b = (
-        buildings.where(F.col("id").isNotNull())
-        .select("geom", "bbox")
-        .withColumn("bk", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    locs = localities.withColumn("lrow", F.monotonically_increasing_id()).checkpoint()
-    pcs = postcodes.withColumn("prow", F.monotonically_increasing_id()).checkpoint()
+    from kavel.session import materialize
 
-    s = signatures
+    b = materialize(
+        buildings.where(F.col("id").isNotNull()).select("geom", "bbox").withColumn("bk", F.monotonically_increasing_id()),
+        "replay-buildings",
+    )
+    locs = materialize(localities.withColumn("lrow", F.monotonically_increasing_id()), "replay-localities")
+    pcs = materialize(postcodes.withColumn("prow", F.monotonically_increasing_id()), "replay-postcodes")
+    # Any selection of zones is a subset of its table, so one probe of each
+    # whole (materialised) zone table bounds every selection's size.
+    small = {
+        "lrow": spatial.fits_broadcast(locs, "geom", "bbox", spatial.ZONE_CELL),
+        "prow": spatial.fits_broadcast(pcs, "geom", "bbox", spatial.ZONE_CELL),
+    }
+
+    s = materialize(signatures, "replay-searches")
     sel_loc = (
         s.where(F.col("loc").isNotNull())
         .join(locs, F.lower(search.strip(locs["name"])) == s["loc"])
@@ -301,9 +304,11 @@ def search_counts(
     def zone_pairs(zones: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         chosen = zones.join(wanted.select(key).distinct(), key, "left_semi").where(F.col("geom").isNotNull())
         z = chosen.select(key, F.col("geom").alias("r_geom"), F.col("bbox").alias("r_bbox"))
-        pairs = spatial.spatial_join(b, z, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"))
+        pairs = spatial.spatial_join(
+            b, z, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"), broadcast_right=small[key]
+        )
         # Used by several branches below; computed once.
-        return pairs.select("bk", key).checkpoint()
+        return materialize(pairs.select("bk", key), "replay-pairs")
 
     bl = zone_pairs(locs, "lrow", sel_loc)
     bp = zone_pairs(pcs, "prow", sel_pc)
@@ -315,8 +320,8 @@ def search_counts(
             b.select("bk", "bbox"), boxes, lambda: G.box_within("bbox", "r_bbox"), right_geom="r_bbox", cell=REQUEST_BOX_CELL
         )
         .select("sig", "bk")
-        .checkpoint()
     )
+    in_box = materialize(in_box, "replay-in-box")
     flags = s.select("sig", F.col("loc").isNotNull().alias("has_loc"), F.col("pc").isNotNull().alias("has_pc"))
 
     def factor(rows: DataFrame, pairs: DataFrame, sel: DataFrame, key: str, name: str) -> DataFrame:
@@ -340,10 +345,12 @@ def search_counts(
     loc_counts = loc_only.join(sel_loc, "sig").join(per_l, "lrow").groupBy("sig").agg(F.sum("n").alias("total"))
     pc_only = nobox.where(F.col("loc").isNull() & F.col("pc").isNotNull()).select("sig")
     pc_counts = pc_only.join(sel_pc, "sig").join(per_p, "prow").groupBy("sig").agg(F.sum("n").alias("total"))
+    # Locality and postcode without a box: driven from the postcode area (the
+    # smaller zone), then each building's selected localities are counted.
     both = nobox.where(F.col("loc").isNotNull() & F.col("pc").isNotNull()).select("sig")
-    lb = both.join(sel_loc, "sig").join(bl, "lrow").groupBy("sig", "bk").agg(F.count(F.lit(1)).alias("n_loc"))
     pb = both.join(sel_pc, "sig").join(bp, "prow").groupBy("sig", "bk").agg(F.count(F.lit(1)).alias("n_pc"))
-    both_counts = lb.join(pb, ["sig", "bk"]).groupBy("sig").agg(F.sum(F.col("n_loc") * F.col("n_pc")).alias("total"))
+    lb = factor(pb.select("sig", "bk"), bl, sel_loc, "lrow", "n_loc")
+    both_counts = pb.join(lb, ["sig", "bk"]).groupBy("sig").agg(F.sum(F.col("n_loc") * F.col("n_pc")).alias("total"))
     all_b = b.agg(F.count(F.lit(1))).scalar()
     none_counts = nobox.where(F.col("loc").isNull() & F.col("pc").isNull()).select("sig", all_b.alias("total"))
 

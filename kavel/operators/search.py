@@ -92,26 +92,45 @@ def select_postcodes(postcodes: DataFrame, postcode: int) -> DataFrame:
     return postcodes.where(F.col("postcode") == F.lit(int(postcode)))
 
 
-def _zone_envelope(zones: DataFrame) -> str | None:
-    """Literal envelope of a small set of selected zones, to prune buildings early."""
-    env = zones.agg(
-        F.min("bbox.xmin").alias("xmin"),
-        F.min("bbox.ymin").alias("ymin"),
-        F.max("bbox.xmax").alias("xmax"),
-        F.max("bbox.ymax").alias("ymax"),
-    ).first()
-    if env is None or env["xmin"] is None:
-        return None
-    return G.box_literal_sql(*(env[k] for k in ("xmin", "ymin", "xmax", "ymax")))
+def _zone_probe(zones: DataFrame) -> tuple[str | None, bool]:
+    """One bounded pass over the selected zones: their joint envelope (to prune
+    buildings before the join) and whether they fit a broadcast."""
+    limits = spatial.LIMITS
+    cell = spatial.ZONE_CELL
+    b = F.col("r_bbox")
+    cells = (F.floor(b["xmax"] / cell) - F.floor(b["xmin"] / cell) + 1) * (
+        F.floor(b["ymax"] / cell) - F.floor(b["ymin"] / cell) + 1
+    )
+    row = (
+        zones.limit(limits.rows + 1)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.size(F.flatten(F.flatten("r_geom")))), F.lit(0)).alias("vertices"),
+            F.coalesce(F.sum(cells), F.lit(0)).alias("cells"),
+            F.min("r_bbox.xmin").alias("xmin"),
+            F.min("r_bbox.ymin").alias("ymin"),
+            F.max("r_bbox.xmax").alias("xmax"),
+            F.max("r_bbox.ymax").alias("ymax"),
+        )
+        .first()
+    )
+    fits = row["rows"] <= limits.rows and row["vertices"] <= limits.vertices and row["cells"] <= limits.cells
+    if row["xmin"] is None or not fits:
+        return None, fits
+    return G.box_literal_sql(row["xmin"], row["ymin"], row["xmax"], row["ymax"]), fits
 
 
 def _join_zones(buildings: DataFrame, zones: DataFrame, key: str, out: str) -> DataFrame:
-    zones = zones.select(F.col(key).alias(out), F.col("geom").alias("r_geom"), F.col("bbox").alias("r_bbox"))
-    env = _zone_envelope(zones.select(F.col("r_bbox").alias("bbox")))
-    if env is None:
+    zones = zones.where(F.col("geom").isNotNull()).select(
+        F.col(key).alias(out), F.col("geom").alias("r_geom"), F.col("bbox").alias("r_bbox")
+    )
+    env, fits = _zone_probe(zones)
+    if env is None and fits:
         return buildings.where(F.lit(False)).withColumn(out, F.lit(None).cast(zones.schema[out].dataType))
-    near = buildings.where(G.boxes_overlap("bbox", env))
-    pairs = spatial.spatial_join(near, zones, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"))
+    near = buildings if env is None else buildings.where(G.boxes_overlap("bbox", env))
+    pairs = spatial.spatial_join(
+        near, zones, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"), broadcast_right=fits
+    )
     return pairs.drop("r_geom", "r_bbox")
 
 

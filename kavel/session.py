@@ -63,3 +63,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder under the work folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the written files,
+    not from the sources) and computes ``df`` exactly once, where
+    ``checkpoint()`` would compute an unpersisted plan a second time to write it.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
