@@ -89,14 +89,24 @@ def merge_snapshot(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def object_version_summary(vers: DataFrame) -> DataFrame:
-    """Per object: distinct versions, first and last begin, open versions, latest status."""
+    """Per object: distinct versions, first and last begin, open versions, latest status.
+
+    Two plain aggregations instead of distinct aggregates: first one row per
+    (object, version), then one per object, each combined map-side.
+    """
     v = vers.where(F.col("id").isNotNull())
-    return v.groupBy("object_type", "id").agg(
-        F.countDistinct("version").alias("versions"),
+    per_version = v.groupBy("object_type", "id", "version").agg(
         F.min("begin").alias("first_begin"),
         F.max("begin").alias("last_begin"),
-        F.countDistinct(F.when(F.col("active"), F.col("version"))).alias("open_versions"),
-        F.max_by("status", _precedence()).alias("latest_status"),
+        F.bool_or("active").alias("open"),
+        F.max_by(F.struct("status"), F.struct("registered_at", "record_id")).alias("_s"),
+    )
+    return per_version.groupBy("object_type", "id").agg(
+        F.count("version").alias("versions"),
+        F.min("first_begin").alias("first_begin"),
+        F.max("last_begin").alias("last_begin"),
+        F.count(F.when(F.col("open") & F.col("version").isNotNull(), 1)).alias("open_versions"),
+        F.max_by(F.col("_s.status"), F.struct(F.col("version"), F.col("_s").isNotNull())).alias("latest_status"),
     )
 
 

@@ -58,4 +58,12 @@ class Register:
 
     @cached_property
     def postcodes(self) -> DataFrame:
-        return load_postcode_areas(self.table("postcode_areas"))
+        """Decoded postcode areas, written once to the work folder.
+
+        Decoding runs in Python (Arrow batches); the areas are a bounded
+        outside table, so decoding them once and reading the result back saves
+        every later use from starting Python workers again.
+        """
+        from kavel.session import materialize
+
+        return materialize(load_postcode_areas(self.table("postcode_areas")), "postcodes")

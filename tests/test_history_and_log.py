@@ -143,3 +143,29 @@ def test_families(spark):
     assert [r.f for r in df.select(R.family(F.col("path")).alias("f")).collect()] == [
         "landing", "collections", "building_search", "building_item", "unit_item", "unit_listing", "other"
     ]
+
+
+def test_version_summary_matches_python(spark, data_dir):
+    from kavel.sources.landing import read_table
+
+    base = os.path.join(data_dir, "odd")
+    v = H.versions(read_table(spark, base, "pand_xml"), "Pand")
+    rows = [r for r in v.collect() if r.id is not None]
+    per = defaultdict(list)
+    for r in rows:
+        per[r.id].append(r)
+    want = {}
+    for oid, rs in per.items():
+        versions = {r.version for r in rs if r.version is not None}
+        begins = [r.begin for r in rs if r.begin is not None]
+        open_v = {r.version for r in rs if r.active and r.version is not None}
+
+        def key(r):
+            return (r.version is not None, r.version or 0, r.registered_at is not None, r.registered_at or dt.datetime.min, r.record_id)
+
+        want[oid] = (len(versions), min(begins, default=None), max(begins, default=None), len(open_v), max(rs, key=key).status)
+    got = {
+        r.id: (r.versions, r.first_begin, r.last_begin, r.open_versions, r.latest_status)
+        for r in H.object_version_summary(v).collect()
+    }
+    assert got == want

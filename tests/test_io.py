@@ -113,3 +113,47 @@ def test_geoparquet_metadata_and_points(spark, tmp_path):
     assert rows == {"a": struct.pack("<BIdd", 1, 1, 3.0, 4.0), "b": None}
     meta = pq.ParquetFile(glob.glob(os.path.join(out, "*.parquet"))[0]).metadata
     assert meta.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_read_xml_files_cuts_records_across_files(spark, tmp_path):
+    from records import NS, building, unit
+
+    from kavel.sources.landing import read_xml_files
+
+    # Made-up extract files: a header, wrapper elements and records split over lines.
+    one = building("0001", ring=[(0, 0), (1, 0), (1, 1), (0, 0)]) + "\n" + building("0002")
+    two = unit("0003", point=(5, 6)) + "\n  " + building("0004")
+    for name, body in (("a.xml", one), ("b.xml", two)):
+        (tmp_path / name).write_text(f'<?xml version="1.0"?>\n<sl:extract {NS}>\n{body}\n</sl:extract>\n')
+    recs = read_xml_files(spark, str(tmp_path / "*.xml"), "sl:extractObject")
+    rows = recs.collect()
+    assert len(rows) == 4
+    assert all(r.xml.startswith("<sl:extractObject") and r.xml.endswith("</sl:extractObject>") for r in rows)
+    from kavel.operators import ingest
+
+    assert sorted(r.id for r in ingest.ingest_buildings(recs).collect()) == ["0001", "0002", "0004"]
+
+
+def test_read_geoparquet_uses_the_footer(spark, tmp_path):
+    df = spark.createDataFrame([(7, struct.pack("<BII", 1, 3, 1) + struct.pack("<I", 4) + struct.pack("<8d", 0, 0, 1, 0, 1, 1, 0, 0))], "pc int, shape binary")
+    out = str(tmp_path / "areas")
+    write_geoparquet(df, out, geometry_column="shape", geometry_types=("Polygon",))
+    from kavel.sources.geoparquet import read_geoparquet
+
+    row = read_geoparquet(spark, out).first()
+    assert row.pc == 7 and [(p.x, p.y) for p in row.geom[0][0]] == [(0, 0), (1, 0), (1, 1), (0, 0)]
+    assert (row.bbox.xmin, row.bbox.ymax) == (0, 1)
+
+
+def test_feature_collection_page_links(spark):
+    feats = spark.range(120).select(F.format_string("%03d", "id").alias("id")).select(
+        "id", F.concat(F.lit('{"id":"'), F.col("id"), F.lit('"}')).alias("feature")
+    )
+    doc = json.loads(geojson.feature_collection_page(feats, ["id"], 50, 20, "/items", {"woonplaats": "x", "postcode_4": None}).first()[0])
+    assert doc["total_feature_count"] == 120 and doc["nr_of_returned_features"] == 50
+    assert [f["id"] for f in doc["features"]] == [f"{i:03d}" for i in range(20, 70)]
+    assert [(link["rel"], link["href"]) for link in doc["links"]] == [
+        ("next", "/items?woonplaats=x&limit=50&offset=70"), ("previous", "/items?woonplaats=x&limit=50&offset=0")
+    ]
+    last = json.loads(geojson.feature_collection_page(feats, ["id"], 50, 100, "/items").first()[0])
+    assert [link["rel"] for link in last["links"]] == ["previous"] and last["nr_of_returned_features"] == 20
