@@ -476,9 +476,15 @@ def approx_top_search_terms(spark: SparkSession, base: str) -> DataFrame:
 
 
 def requests_per_minute(spark: SparkSession, base: str) -> DataFrame:
-    from kavel.operators import requests
+    """Per-minute counts kept by a streaming query over the log, read back when it is done."""
+    from kavel import schemas
+    from kavel.session import fresh_dir
+    from kavel.streaming import jobs as S
 
-    return requests.requests_per_minute(_reg(spark, base).requests)
+    root = fresh_dir(spark, "requests-per-minute")
+    stream = S.read_landing_stream(spark, base, "api_requests.parquet", schemas.API_REQUESTS)
+    S.start_requests_per_minute(stream, f"{root}/table", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/table/current")
 
 
 def session_activity(spark: SparkSession, base: str) -> DataFrame:

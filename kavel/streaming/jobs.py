@@ -120,3 +120,25 @@ def start_replay(
     writer = searches.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait and available_now)
+
+
+def start_requests_per_minute(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, wait: bool = True):
+    """Keep per-(minute, family) request counts of the deduplicated log stream in ``target``.
+
+    Late arrivals (days late included) update their minute, so the counts are
+    kept for every minute seen (a small state: minutes times families); each
+    trigger rewrites the complete result table.
+    """
+    late = F.unix_micros("logged_at") - F.unix_micros("requested_at") > 10 * 60_000_000
+    counts = (
+        deduplicated(stream)
+        .groupBy(F.date_trunc("minute", "requested_at").alias("minute"), R.family(F.col("path")).alias("family"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(late, 1)).alias("late"))
+    )
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/current")
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return _run(writer.start(), wait and available_now)

@@ -77,3 +77,14 @@ def test_dedupe_stream_keeps_each_request_once(spark, smoke_dir, tmp_path):
         [f for f in schemas.API_REQUESTS.fields if f.name in ("request_id",)])).collect()]
     ids = pq.read_table(os.path.join(smoke_dir, "api_requests.parquet")).column("request_id").to_pylist()
     assert sorted(got) == sorted(set(ids))
+
+
+def test_stream_counts_per_minute_equal_the_batch_report(spark, smoke_dir, tmp_path):
+    from kavel.plans.register import Register
+
+    root = str(tmp_path)
+    stream = S.read_landing_stream(spark, smoke_dir, "api_requests.parquet", schemas.API_REQUESTS)
+    S.start_requests_per_minute(stream, f"{root}/t", f"{root}/cp")
+    got = _multiset(spark.read.parquet(f"{root}/t/current"), ["minute", "family", "requests", "late"])
+    want = _multiset(R.requests_per_minute(Register(spark, smoke_dir).requests), ["minute", "family", "requests", "late"])
+    assert got == want
