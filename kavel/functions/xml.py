@@ -36,6 +36,17 @@ def decode_entities_sql(text: str) -> str:
     return out
 
 
+def plain_markup_sql(xml: str) -> str:
+    """The record with comments removed and simple CDATA sections unwrapped.
+
+    Both start with ``<!``; records without it (nearly all) pass through after
+    one quick search for those two characters.
+    """
+    stripped = f"regexp_replace({xml}, {lit('(?s)<!--.*?-->')}, '')"
+    unwrapped = f"regexp_replace({stripped}, {lit(r'(?s)<!\[CDATA\[([^<&]*?)\]\]>')}, '$1')"
+    return f"CASE WHEN instr({xml}, '<!') > 0 THEN {unwrapped} ELSE {xml} END"
+
+
 def first_text_sql(xml: str, qname: str) -> str:
     """Text of the first element named ``qname``; '' when it is empty, NULL when absent."""
     found = f"try_element_at(regexp_extract_all({xml}, {lit(_element_regex(qname))}, 1), 1)"

@@ -116,11 +116,17 @@ class Fields:
 
 
 def records_of(records: DataFrame, tag: str, current_only: bool = True) -> DataFrame:
-    """Records that hold an element ``tag``; by default only open versions."""
+    """Records that hold an element ``tag``; by default only open versions.
+
+    Comments are dropped and simple CDATA sections unwrapped first, so
+    commented-out elements are never read as fields.
+    """
+    cols = [F.expr(X.plain_markup_sql("xml")).alias(c) if c == "xml" else F.col(c) for c in records.columns]
+    cleaned = records.select(F.inline(F.array(F.struct(*cols))))
     cond = X.holds_element_sql("xml", tag)
     if current_only:
         cond = f"{cond} AND {X.is_open_sql('xml')}"
-    return records.where(F.expr(cond))
+    return cleaned.where(F.expr(cond))
 
 
 def _select(df: DataFrame, fields: dict[str, str]) -> DataFrame:

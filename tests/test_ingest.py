@@ -97,3 +97,14 @@ def test_ingest_matches_element_tree_model(spark, data_dir, folder):
                     row = (row[0], row[1], row[2], row[3], row[4])
                 want[row] += 1
         assert got == want, table
+
+
+def test_comments_and_cdata(spark):
+    # Made-up records: a commented-out status and a CDATA-wrapped name.
+    a = building("0001", status="in use").replace(
+        "<Objecten:status>in use</Objecten:status>",
+        "<!-- <Objecten:status>old</Objecten:status> --><Objecten:status>in use</Objecten:status>",
+    )
+    b = locality("0002", "<![CDATA[Den Hoek]]>", square(0, 0, 1, 1))
+    assert ingest.ingest_buildings(landing(spark, [a])).first().status == "in use"
+    assert ingest.ingest_localities(landing(spark, [b])).first().name == "Den Hoek"
