@@ -731,10 +731,15 @@ def stream_replay_searches(spark: SparkSession, base: str) -> DataFrame:
     from kavel.session import fresh_dir
     from kavel.streaming import jobs as S
 
+    from kavel.session import materialize
+
     reg = _reg(spark, base)
     root = fresh_dir(spark, "replay")
+    # The register is static while requests stream in: parse it once, not per micro-batch.
+    buildings = materialize(reg.buildings, "replay-register-buildings")
+    localities = materialize(reg.localities, "replay-register-localities")
     stream = S.read_landing_stream(spark, base, "api_requests.parquet", schemas.API_REQUESTS)
-    S.start_replay(stream, reg.buildings, reg.localities, reg.postcodes, f"{root}/table", f"{root}/_checkpoint")
+    S.start_replay(stream, buildings, localities, reg.postcodes, f"{root}/table", f"{root}/_checkpoint")
     return S.read_epochs(spark, f"{root}/table", T_REPLAY)
 
 
