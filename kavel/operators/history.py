@@ -159,3 +159,90 @@ def buildings_as_of(vers: DataFrame, date: str) -> DataFrame:
     )
     res = resolve(valid, ["id", "version"], ["version", "status", "build_year", "doc_date", "registered_at", "record_id"])
     return res.select("id", "version", "status", "build_year", "doc_date")
+
+
+# Reference SQL (DuckDB) over the landing tables. ``arg_max`` skips NULL
+# arguments, so the winning record's fields are taken together as one struct.
+
+
+def _versions_sql(table: str, tag: str, object_type: str, extra: dict[str, str] | None = None) -> str:
+    from kavel.operators.ingest import _duck_field, _duck_int
+
+    def date(qname: str) -> str:
+        return f"TRY_CAST(regexp_extract({_duck_field(qname)}, '^\\s*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\s*$', 1) AS DATE)"
+
+    end = _duck_field("Historie:eindGeldigheid")
+    stamp = _duck_field("Historie:tijdstipRegistratie")
+    cols = {
+        "record_id": "record_id",
+        "object_type": f"'{object_type}'",
+        "id": _duck_field("Objecten:identificatie"),
+        "version": _duck_int(_duck_field("Historie:voorkomenidentificatie")),
+        "begin": date("Historie:beginGeldigheid"),
+        "end_date": date("Historie:eindGeldigheid"),
+        "active": f"coalesce(regexp_replace({end}, '\\s', '', 'g') = '', true)",
+        "registered_at": (
+            f"TRY_CAST(replace(regexp_extract({stamp}, '^\\s*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?)\\s*$', 1), 'T', ' ') AS TIMESTAMP)"
+        ),
+        "status": _duck_field("Objecten:status"),
+        **(extra or {}),
+    }
+    body = ",\n  ".join(f"{sql} AS {name}" for name, sql in cols.items())
+    return f"SELECT\n  {body}\nFROM {table} WHERE regexp_matches(xml, '<{tag}[\\s/>]')"
+
+
+def _precedence_sql() -> str:
+    return (
+        "(version IS NOT NULL, coalesce(version, 0), registered_at IS NOT NULL,"
+        " coalesce(registered_at, TIMESTAMP '0001-01-01'), record_id)"
+    )
+
+
+def _summary_sql() -> str:
+    parts = " UNION ALL ".join(
+        _versions_sql(t, tag, name)
+        for t, tag, name in (
+            ("pand_xml", "Objecten:Pand", "Pand"),
+            ("vbo_xml", "Objecten:Verblijfsobject", "Verblijfsobject"),
+            ("woonplaats_xml", "Objecten:Woonplaats", "Woonplaats"),
+        )
+    )
+    return f"""
+WITH v AS ({parts})
+SELECT object_type, id, count(DISTINCT version) AS versions, min(begin) AS first_begin, max(begin) AS last_begin,
+       count(DISTINCT version) FILTER (WHERE active) AS open_versions,
+       arg_max(struct_pack(status), {_precedence_sql()}).status AS latest_status
+FROM v WHERE id IS NOT NULL GROUP BY object_type, id
+"""
+
+
+def _transitions_sql() -> str:
+    return f"""
+WITH v AS ({_versions_sql('pand_xml', 'Objecten:Pand', 'Pand')}),
+w AS (
+  SELECT id, version, arg_max(struct_pack(status), {_precedence_sql()}).status AS status
+  FROM v WHERE id IS NOT NULL AND version IS NOT NULL GROUP BY id, version
+),
+s AS (SELECT lag(status) OVER (PARTITION BY id ORDER BY version) AS from_status, status AS to_status,
+             lag(version) OVER (PARTITION BY id ORDER BY version) AS prev FROM w)
+SELECT from_status, to_status, count(*) AS transitions FROM s WHERE prev IS NOT NULL GROUP BY ALL
+"""
+
+
+def _locality_snapshot_sql() -> str:
+    from kavel.operators.ingest import _duck_field
+
+    v = _versions_sql("woonplaats_xml", "Objecten:Woonplaats", "Woonplaats", {"name": _duck_field("Objecten:naam")})
+    return f"""
+WITH v AS ({v})
+SELECT id, w.version, w.name, w.status, w.end_date, w.active
+FROM (
+  SELECT id, arg_max(struct_pack(version, name, status, end_date, active), {_precedence_sql()}) AS w
+  FROM v WHERE id IS NOT NULL GROUP BY id
+)
+"""
+
+
+OBJECT_VERSION_SUMMARY_SQL = _summary_sql()
+BUILDING_STATUS_TRANSITIONS_SQL = _transitions_sql()
+MERGE_LOCALITY_VERSIONS_SQL = _locality_snapshot_sql()
