@@ -85,10 +85,13 @@ def test_units_per_postcode(tables):
     want = {}
     for code in {z.postcode for z in pcs if z.geom is not None}:
         areas = [z for z in pcs if z.postcode == code and z.geom is not None]
-        inside = [
-            u for u in units
-            if u.geom is not None and any(odd((u.geom.x, u.geom.y), rings_of(z.geom)) or on_edge((u.geom.x, u.geom.y), rings_of(z.geom)) for z in areas)
-        ]
+        def holds(z, p):
+            b = z.bbox
+            if not (b.xmin <= p[0] <= b.xmax and b.ymin <= p[1] <= b.ymax):
+                return False
+            return odd(p, rings_of(z.geom)) or on_edge(p, rings_of(z.geom))
+
+        inside = [u for u in units if u.geom is not None and any(holds(z, (u.geom.x, u.geom.y)) for z in areas)]
         areas_known = [u.floor_area for u in inside if u.floor_area is not None]
         want[code] = (len(inside), sum(areas_known) if areas_known else None)
     assert got == want
@@ -106,21 +109,30 @@ def test_postcode_locality_overlap(tables):
 def test_overlapping_buildings(tables):
     reg, b, _, _, _ = tables
     got = {tuple(r) for r in zones.overlapping_buildings(reg.buildings).collect()}
-    want = {
-        (x.id, y.id) for x in b for y in b
-        if x.id is not None and y.id is not None and x.id < y.id and x.geom is not None and y.geom is not None and intersects(x.geom, y.geom)
-    }
+    rows = sorted((x for x in b if x.id is not None and x.geom is not None), key=lambda r: r.bbox.xmin)
+    want = set()
+    for i, x in enumerate(rows):
+        # Sweep along x: only rows starting before this one ends can touch it.
+        for y in rows[i + 1:]:
+            if y.bbox.xmin > x.bbox.xmax:
+                break
+            if x.id != y.id and intersects(x.geom, y.geom):
+                want.add((min(x.id, y.id), max(x.id, y.id)))
     assert got == want
 
 
 def test_units_outside_footprint(tables):
     reg, b, _, _, units = tables
     got = {tuple(r) for r in zones.units_outside_footprint(reg.units, reg.buildings).collect()}
+    by_id = {}
+    for x in b:
+        if x.geom is not None:
+            by_id.setdefault(x.id, []).append(x)
     want = set()
     for u in units:
         if u.geom is None or u.building_id is None:
             continue
-        fps = [x for x in b if x.id == u.building_id and x.geom is not None]
+        fps = by_id.get(u.building_id, [])
         p = (u.geom.x, u.geom.y)
         if fps and not any(odd(p, rings_of(x.geom)) or on_edge(p, rings_of(x.geom)) for x in fps):
             want.add((u.id, u.building_id))
