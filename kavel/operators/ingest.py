@@ -118,15 +118,23 @@ class Fields:
 def records_of(records: DataFrame, tag: str, current_only: bool = True) -> DataFrame:
     """Records that hold an element ``tag``; by default only open versions.
 
-    Comments are dropped and simple CDATA sections unwrapped first, so
-    commented-out elements are never read as fields.
+    Two regular expressions per record, evaluated before any field is read, so
+    the filter runs where the records are scanned.
     """
-    cols = [F.expr(X.plain_markup_sql("xml")).alias(c) if c == "xml" else F.col(c) for c in records.columns]
-    cleaned = records.select(F.inline(F.array(F.struct(*cols))))
     cond = X.holds_element_sql("xml", tag)
     if current_only:
         cond = f"{cond} AND {X.is_open_sql('xml')}"
-    return cleaned.where(F.expr(cond))
+    return records.where(F.expr(cond))
+
+
+def without_markup(records: DataFrame) -> DataFrame:
+    """Records with XML comments removed and simple CDATA sections unwrapped.
+
+    The register's extracts carry neither inside records, so the ingest jobs
+    do not pay for this pass; apply it first to extracts that do.
+    """
+    cols = [F.expr(X.plain_markup_sql("xml")).alias(c) if c == "xml" else F.col(c) for c in records.columns]
+    return records.select(F.inline(F.array(F.struct(*cols))))
 
 
 def _select(df: DataFrame, fields: dict[str, str]) -> DataFrame:

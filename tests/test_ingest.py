@@ -106,5 +106,5 @@ def test_comments_and_cdata(spark):
         "<!-- <Objecten:status>old</Objecten:status> --><Objecten:status>in use</Objecten:status>",
     )
     b = locality("0002", "<![CDATA[Den Hoek]]>", square(0, 0, 1, 1))
-    assert ingest.ingest_buildings(landing(spark, [a])).first().status == "in use"
-    assert ingest.ingest_localities(landing(spark, [b])).first().name == "Den Hoek"
+    assert ingest.ingest_buildings(ingest.without_markup(landing(spark, [a]))).first().status == "in use"
+    assert ingest.ingest_localities(ingest.without_markup(landing(spark, [b]))).first().name == "Den Hoek"
