@@ -218,7 +218,7 @@ def building_locality_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def building_postcode_pairs(spark: SparkSession, base: str) -> DataFrame:
     reg = _reg(spark, base)
-    return zones.building_postcode_pairs(reg.buildings, reg.postcodes)
+    return zones.building_postcode_pairs(reg.buildings, reg.postcodes_once())
 
 
 def buildings_per_locality(spark: SparkSession, base: str) -> DataFrame:
@@ -228,7 +228,7 @@ def buildings_per_locality(spark: SparkSession, base: str) -> DataFrame:
 
 def units_per_postcode(spark: SparkSession, base: str) -> DataFrame:
     reg = _reg(spark, base)
-    return zones.units_per_postcode(reg.units, reg.postcodes)
+    return zones.units_per_postcode(reg.units, reg.postcodes_once())
 
 
 def building_locality_assignment(spark: SparkSession, base: str) -> DataFrame:
@@ -247,7 +247,7 @@ def locality_adjacency(spark: SparkSession, base: str) -> DataFrame:
 
 def postcode_locality_overlap(spark: SparkSession, base: str) -> DataFrame:
     reg = _reg(spark, base)
-    return zones.postcode_locality_overlap(reg.postcodes, reg.localities)
+    return zones.postcode_locality_overlap(reg.postcodes_once(), reg.localities)
 
 
 def overlapping_buildings(spark: SparkSession, base: str) -> DataFrame:

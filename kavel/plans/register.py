@@ -58,12 +58,17 @@ class Register:
 
     @cached_property
     def postcodes(self) -> DataFrame:
-        """Decoded postcode areas, written once to the work folder.
+        """Decoded postcode areas (a lazy plan; decoding runs in Python on Arrow batches)."""
+        return load_postcode_areas(self.table("postcode_areas"))
 
-        Decoding runs in Python (Arrow batches); the areas are a bounded
-        outside table, so decoding them once and reading the result back saves
-        every later use from starting Python workers again.
+    def postcodes_once(self) -> DataFrame:
+        """The decoded postcode areas written once to the work folder.
+
+        The areas are a bounded outside table; jobs that read them several
+        times (a probe and both sides of a spatial join) decode them once.
         """
         from kavel.session import materialize
 
-        return materialize(load_postcode_areas(self.table("postcode_areas")), "postcodes")
+        if not hasattr(self, "_postcodes_once"):
+            self._postcodes_once = materialize(self.postcodes, "postcodes")
+        return self._postcodes_once
