@@ -142,6 +142,7 @@ def building_search(
     locality: str | None = None,
     postcode: int | None = None,
     extra: tuple[str, ...] = (),
+    how: str = "pairs",
 ) -> DataFrame:
     """The service's main search: any combination of box, locality and postcode.
 
@@ -150,8 +151,23 @@ def building_search(
     twice). ``locality_id`` and ``postcode`` are NULL when not filtered. With
     no filter at all every building row is returned. ``extra`` names further
     building columns to carry along (such as ``geom`` for an export).
+
+    With ``how="semi"`` each matching building row is returned once, however
+    many selected zones it meets, with NULL ``locality_id`` and ``postcode``.
     """
+    if how not in ("pairs", "semi"):
+        raise ValueError("how must be 'pairs' or 'semi'")
     b = Box.of(box)
+    if how == "semi" and (locality is not None or postcode is not None):
+        keyed = buildings.withColumn("_row", F.monotonically_increasing_id())
+        pairs = building_search(keyed, localities, postcodes, box, locality, postcode, extra=("_row",))
+        once = keyed.join(pairs.select("_row"), "_row", "left_semi")
+        if b is not None:
+            once = once.where(G.box_within("bbox", b.sql()))
+        return once.select(
+            "id", "status", "build_year", "doc_date", *extra,
+            F.lit(None).cast("string").alias("locality_id"), F.lit(None).cast("int").alias("postcode"),
+        )
     res = buildings
     if b is not None:
         res = res.where(G.box_within("bbox", b.sql()))

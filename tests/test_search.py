@@ -92,3 +92,11 @@ def test_partial_box_is_an_error():
 def test_zero_is_a_valid_coordinate(register):
     b, L, P = register
     assert _ids(search.building_search(b, L, P, box=(0, 0, 1, 1))) == [("B5", None, None)]
+
+
+def test_semi_search_returns_each_building_row_once(register):
+    b, L, P = register
+    got = _ids(search.building_search(b, L, P, locality="den hoek", how="semi"))
+    assert got == [("B1", None, None), ("B2", None, None), ("B5", None, None)]
+    twice = _ids(search.building_search(b, L, P, locality="0003", how="semi"))
+    assert twice == [("B3", None, None), ("B3", None, None)]
