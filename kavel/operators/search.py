@@ -198,6 +198,11 @@ def validate_paging(limit: int | None, offset: int | None) -> tuple[int, int]:
     return limit, offset
 
 
+# Beyond this many rows before the page, a top-k would keep too many rows per
+# task; deeper pages are cut from a range-partitioned, sorted copy instead.
+DEEP_OFFSET = 100_000
+
+
 def page(
     matches: DataFrame,
     order: list[str],
@@ -210,16 +215,21 @@ def page(
 
     The page is a top-k: each task keeps at most ``offset + limit`` rows, so
     no full sort happens. The total is a scalar subquery over all matches.
+    Pages past :data:`DEEP_OFFSET` are cut by :func:`deep_page_ids` instead.
     """
     limit, offset = validate_paging(limit, offset)
     keys = [F.col(c).asc_nulls_first() for c in order]
-    rows = matches.orderBy(*keys).offset(offset).limit(limit)
-    rows = rows.select(F.struct(*[F.col(c) for c in order], F.col(id_column).alias("_id")).alias("_r"))
     total = matched_count(matches, count_column).scalar()
-    ids = F.transform(F.array_sort(F.collect_list("_r")), lambda r: r["_id"])
     nxt = F.when(F.lit(offset + limit) < total, F.lit(offset + limit))
     prev = F.when(F.lit(offset) > 0, F.lit(max(0, offset - limit)))
-    return rows.agg(ids.alias("feature_ids")).select(
+    if offset + limit > DEEP_OFFSET:
+        ids = F.lit(deep_page_ids(matches, order, limit, offset, id_column)).cast("array<string>")
+        base = matches.sparkSession.range(1).select(ids.alias("feature_ids"))
+    else:
+        rows = matches.orderBy(*keys).offset(offset).limit(limit)
+        rows = rows.select(F.struct(*[F.col(c) for c in order], F.col(id_column).alias("_id")).alias("_r"))
+        base = rows.agg(F.transform(F.array_sort(F.collect_list("_r")), lambda r: r["_id"]).alias("feature_ids"))
+    return base.select(
         total.alias("total_feature_count"),
         F.lit(limit).alias("current_limit"),
         F.lit(offset).alias("current_offset"),
@@ -230,6 +240,50 @@ def page(
     )
 
 
+def deep_page_ids(matches: DataFrame, order: list[str], limit: int, offset: int, id_column: str = "id") -> list:
+    """Ids at positions ``offset + 1 .. offset + limit`` of ``matches`` in ``order``.
+
+    The matches are range-partitioned and sorted on the order keys and written
+    once (equal keys share a partition, so the order is total across
+    partitions). Per-partition row counts, a list as long as the number of
+    partitions, locate the partitions that hold the page; only those are read
+    again and numbered. No task holds more than its own partition.
+    """
+    from pyspark.sql import Window
+
+    from kavel.session import materialize
+
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    n = matches.sparkSession.sparkContext.defaultParallelism * 4
+    ranked = materialize(
+        matches.select(*order, F.col(id_column).alias("_id"))
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_p", F.spark_partition_id()),
+        "deep-page",
+    )
+    counts = sorted((r["_p"], r["n"]) for r in ranked.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect())
+    wanted, start, before = [], {}, 0
+    for part, n_rows in counts:
+        if before + n_rows > offset and before < offset + limit:
+            wanted.append(part)
+            start[part] = before
+        before += n_rows
+    if not wanted:
+        return []
+    first = F.create_map(*[x for p in wanted for x in (F.lit(p), F.lit(start[p]))])
+    w = Window.partitionBy("_p").orderBy(*keys)
+    picked = (
+        ranked.where(F.col("_p").isin(wanted))
+        .withColumn("_pos", first[F.col("_p")] + F.row_number().over(w))
+        .where((F.col("_pos") > offset) & (F.col("_pos") <= offset + limit))
+        .orderBy("_pos")
+        .select("_id")
+        .collect()
+    )
+    return [r["_id"] for r in picked]
+
+
 def result_pages(total: DataFrame, limit: int) -> DataFrame:
     """Every page of a result for a page size: offsets, returned counts and links.
 
@@ -238,8 +292,16 @@ def result_pages(total: DataFrame, limit: int) -> DataFrame:
     """
     limit, _ = validate_paging(limit, 0)
     t = F.col("total_feature_count")
-    n_pages = F.greatest(F.ceil(t / limit), F.lit(1)).cast("int")
-    pages = total.select(t, F.explode(F.sequence(F.lit(0), n_pages - 1)).alias("page"))
+    n_pages = F.greatest(F.ceil(t / limit), F.lit(1)).cast("long")
+    # Pages are generated in blocks spread over tasks, so a result of billions
+    # of rows does not have one task emit every page.
+    block = 1_000_000
+    n_blocks = F.ceil(n_pages / block).cast("int")
+    blocks = total.select(t, n_pages.alias("_n"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("_b"))
+    blocks = blocks.repartition(F.col("_b"))
+    first = F.col("_b") * block
+    last = F.least(first + block, F.col("_n")) - 1
+    pages = blocks.select(t, F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("page"))
     off = F.col("page") * limit
     return pages.select(
         F.col("page").cast("int").alias("page"),

@@ -100,3 +100,14 @@ def test_semi_search_returns_each_building_row_once(register):
     assert got == [("B1", None, None), ("B2", None, None), ("B5", None, None)]
     twice = _ids(search.building_search(b, L, P, locality="0003", how="semi"))
     assert twice == [("B3", None, None), ("B3", None, None)]
+
+
+def test_deep_pages_match_top_k_pages(spark, monkeypatch):
+    df = spark.range(3000).select(F.format_string("%05d", (F.col("id") * 7919) % 3000).alias("id"))
+    df = df.unionByName(spark.createDataFrame([(None,), (None,)], "id string"))
+    shallow = search.page(df, ["id"], 40, 2500).first()
+    monkeypatch.setattr(search, "DEEP_OFFSET", 10)
+    deep = search.page(df, ["id"], 40, 2500).first()
+    assert deep == shallow and len(deep.feature_ids) == 40
+    assert search.page(df, ["id"], 40, 0).first().feature_ids[:2] == [None, None]
+    assert search.page(df, ["id"], 40, 2990).first().nr_of_returned_features == 12
