@@ -246,3 +246,80 @@ FROM (
 OBJECT_VERSION_SUMMARY_SQL = _summary_sql()
 BUILDING_STATUS_TRANSITIONS_SQL = _transitions_sql()
 MERGE_LOCALITY_VERSIONS_SQL = _locality_snapshot_sql()
+
+
+def _typed_versions_sql(object_type: str) -> str:
+    from kavel.operators.ingest import _duck_date, _duck_field, _duck_int
+
+    if object_type == "Pand":
+        extra = {
+            "build_year": _duck_int(_duck_field("Objecten:oorspronkelijkBouwjaar")),
+            "doc_date": _duck_date(_duck_field("Objecten:documentdatum")),
+        }
+        return _versions_sql("pand_xml", "Objecten:Pand", "Pand", extra)
+    main = "regexp_extract(xml, '(?s)<Objecten:heeftAlsHoofdadres(?:\\s[^>]*?)?>(.*?)</Objecten:heeftAlsHoofdadres\\s*>', 1)"
+    extra = {
+        "purpose": _duck_field("Objecten:gebruiksdoel"),
+        "floor_area": _duck_int(_duck_field("Objecten:oppervlakte")),
+        "building_id": _duck_field("Objecten-ref:PandRef"),
+        "address_id": (
+            "CASE WHEN regexp_matches(xml, '<Objecten:heeftAlsHoofdadres[\\s>]') "
+            f"THEN {_duck_field('Objecten-ref:NummeraanduidingRef', main)} END"
+        ),
+    }
+    return _versions_sql("vbo_xml", "Objecten:Verblijfsobject", "Verblijfsobject", extra)
+
+
+def _snapshot_sql(object_type: str, attrs: list[str]) -> str:
+    cols = ", ".join(["version", *attrs, "end_date", "active"])
+    return f"""
+WITH v AS ({_typed_versions_sql(object_type)})
+SELECT id, {", ".join("w." + c for c in cols.split(", "))}
+FROM (SELECT id, arg_max(struct_pack({cols}), {_precedence_sql()}) AS w FROM v WHERE id IS NOT NULL GROUP BY id)
+"""
+
+
+def _changes_sql() -> str:
+    parts = " UNION ALL ".join(
+        _versions_sql(t, tag, name)
+        for t, tag, name in (
+            ("pand_xml", "Objecten:Pand", "Pand"),
+            ("vbo_xml", "Objecten:Verblijfsobject", "Verblijfsobject"),
+            ("woonplaats_xml", "Objecten:Woonplaats", "Woonplaats"),
+        )
+    )
+    return f"""
+WITH v AS (SELECT * FROM ({parts}) WHERE id IS NOT NULL AND version IS NOT NULL),
+e AS (
+  SELECT DISTINCT object_type, id, version, CAST(date_trunc('month', begin) AS DATE) AS month, 'begin' AS kind FROM v WHERE begin IS NOT NULL
+  UNION
+  SELECT DISTINCT object_type, id, version, CAST(date_trunc('month', end_date) AS DATE), 'end' FROM v WHERE end_date IS NOT NULL
+),
+c AS (
+  SELECT object_type, month,
+         count(*) FILTER (WHERE kind = 'begin' AND version = 1) AS new_objects,
+         count(*) FILTER (WHERE kind = 'begin' AND version > 1) AS changed,
+         count(*) FILTER (WHERE kind = 'end') AS ended
+  FROM e GROUP BY object_type, month
+)
+SELECT * FROM c WHERE new_objects > 0 OR changed > 0 OR ended > 0
+"""
+
+
+def _as_of_sql(date: str) -> str:
+    return f"""
+WITH v AS ({_typed_versions_sql('Pand')}),
+f AS (
+  SELECT * FROM v WHERE id IS NOT NULL AND version IS NOT NULL AND begin IS NOT NULL
+    AND begin <= DATE '{date}' AND (active OR end_date > DATE '{date}')
+)
+SELECT id, version, w.status, w.build_year, w.doc_date
+FROM (SELECT id, version, arg_max(struct_pack(status, build_year, doc_date), {_precedence_sql()}) AS w FROM f GROUP BY id, version)
+"""
+
+
+MERGE_BUILDING_VERSIONS_SQL = _snapshot_sql("Pand", ["status", "build_year", "doc_date"])
+MERGE_UNIT_VERSIONS_SQL = _snapshot_sql("Verblijfsobject", ["status", "purpose", "floor_area", "building_id", "address_id"])
+CHANGES_PER_MONTH_SQL = _changes_sql()
+# The register on 2020-01-01, the date the as-of job uses when none is given.
+BUILDINGS_AS_OF_SQL = _as_of_sql("2020-01-01")

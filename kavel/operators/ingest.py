@@ -268,10 +268,15 @@ SELECT
 FROM pand_xml WHERE {_duck_current('Objecten:Pand')}
 """
 
+def _duck_date(text: str) -> str:
+    return f"TRY_CAST(regexp_extract({text}, '^\\s*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\s*$', 1) AS DATE)"
+
+
 CURRENT_LOCALITIES_SQL = f"""
 SELECT
   {_duck_field('Objecten:identificatie')} AS id,
   {_duck_field('Objecten:naam')} AS name,
-  {_duck_field('Objecten:status')} AS status
+  {_duck_field('Objecten:status')} AS status,
+  {_duck_date(_duck_field('Objecten:documentdatum'))} AS doc_date
 FROM woonplaats_xml WHERE {_duck_current('Objecten:Woonplaats')}
 """

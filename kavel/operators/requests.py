@@ -468,3 +468,31 @@ FROM tot
 
 
 REPLAY_UNIT_LISTINGS_SQL = _replay_units_sql()
+
+
+def _resolve_sql() -> str:
+    from kavel.operators.ingest import CURRENT_BUILDINGS_SQL, CURRENT_UNITS_SQL
+
+    return f"""
+WITH r AS (
+  SELECT DISTINCT request_id, path FROM api_requests
+  WHERE starts_with(path, '/collections/panden/items/') OR starts_with(path, '/collections/verblijfsobjecten/items/')
+), q AS (
+  SELECT request_id,
+         CASE WHEN starts_with(path, '/collections/panden/items/') THEN 'panden' ELSE 'verblijfsobjecten' END AS collection,
+         regexp_extract(path, '([^/]*)$', 1) AS object_id
+  FROM r
+), n AS (
+  SELECT 'panden' AS collection, id, count(*) AS k FROM ({CURRENT_BUILDINGS_SQL}) GROUP BY id
+  UNION ALL SELECT 'verblijfsobjecten', id, count(*) FROM ({CURRENT_UNITS_SQL}) GROUP BY id
+)
+SELECT q.request_id, q.collection, q.object_id, coalesce(n.k, 0) AS matches, coalesce(n.k, 0) > 0 AS found
+FROM q LEFT JOIN n ON q.collection = n.collection AND q.object_id = n.id
+"""
+
+
+RESOLVE_REQUESTED_IDS_SQL = _resolve_sql()
+
+DEDUPE_REQUEST_LOG_SQL = """
+SELECT DISTINCT request_id, session_id, requested_at, logged_at, path, woonplaats, postcode_4, crs FROM api_requests
+"""

@@ -323,3 +323,32 @@ WHERE x > 250000 AND x < 260000 AND y > 590000 AND y < 600000
 
 # Reference SQL (DuckDB): units strictly inside the layout benchmark's window.
 COUNT_UNITS_IN_WINDOW_SQL = _window_count_sql()
+
+
+def _units_of_requested_buildings_sql() -> str:
+    from kavel.operators.ingest import CURRENT_UNITS_SQL
+
+    return f"""
+SELECT building_id, id, status, purpose, floor_area FROM ({CURRENT_UNITS_SQL})
+WHERE building_id IN (SELECT pandRef FROM api_requests WHERE pandRef IS NOT NULL)
+"""
+
+
+def _select_top_locality_sql() -> str:
+    from kavel.operators.ingest import CURRENT_LOCALITIES_SQL
+
+    return f"""
+WITH r AS (SELECT DISTINCT request_id, woonplaats FROM api_requests WHERE path = '/collections/panden/items'),
+t AS (
+  SELECT lower(regexp_replace(woonplaats, '^\\s+|\\s+$', '', 'g')) AS term, count(*) AS n FROM r
+  WHERE woonplaats IS NOT NULL GROUP BY term HAVING term <> '' ORDER BY n DESC, term LIMIT 1
+)
+SELECT id, name, status, doc_date FROM ({CURRENT_LOCALITIES_SQL})
+WHERE lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) = (SELECT term FROM t) OR id = (SELECT term FROM t)
+"""
+
+
+# Reference SQL (DuckDB): units of every building filtered on in the request log.
+UNITS_OF_BUILDING_SQL = _units_of_requested_buildings_sql()
+# Reference SQL (DuckDB): localities named by the most searched term of the log.
+SELECT_LOCALITIES_SQL = _select_top_locality_sql()
