@@ -240,6 +240,10 @@ def _duck_current(tag: str) -> str:
     return f"regexp_matches(xml, '<{tag}[\\s/>]') AND coalesce(regexp_replace({end}, '\\s', '', 'g') = '', true)"
 
 
+def _duck_date(text: str) -> str:
+    return f"TRY_CAST(regexp_extract({text}, '^\\s*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\s*$', 1) AS DATE)"
+
+
 _DUCK_NUMBER = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DUCK_TOKENS = f"list_filter(string_split_regex({_duck_field('gml:pos')}, '\\s+'), lambda t: t <> '')"
 _DUCK_MAIN = "regexp_extract(xml, '(?s)<Objecten:heeftAlsHoofdadres(?:\\s[^>]*?)?>(.*?)</Objecten:heeftAlsHoofdadres\\s*>', 1)"
@@ -264,14 +268,11 @@ CURRENT_BUILDINGS_SQL = f"""
 SELECT
   {_duck_field('Objecten:identificatie')} AS id,
   {_duck_field('Objecten:status')} AS status,
-  {_duck_int(_duck_field('Objecten:oorspronkelijkBouwjaar'))} AS build_year
+  {_duck_int(_duck_field('Objecten:oorspronkelijkBouwjaar'))} AS build_year,
+  {_duck_date(_duck_field('Objecten:documentdatum'))} AS doc_date
 FROM pand_xml WHERE {_duck_current('Objecten:Pand')}
 """
 
-def _duck_date(text: str) -> str:
-    return f"TRY_CAST(regexp_extract({text}, '^\\s*([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\s*$', 1) AS DATE)"
-
-
 CURRENT_LOCALITIES_SQL = f"""
 SELECT
   {_duck_field('Objecten:identificatie')} AS id,

@@ -352,3 +352,55 @@ WHERE lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) = (SELECT term FROM t)
 UNITS_OF_BUILDING_SQL = _units_of_requested_buildings_sql()
 # Reference SQL (DuckDB): localities named by the most searched term of the log.
 SELECT_LOCALITIES_SQL = _select_top_locality_sql()
+
+
+def _search_sqls() -> dict[str, str]:
+    from kavel.operators.ingest import CURRENT_BUILDINGS_SQL, CURRENT_UNITS_SQL
+
+    b = f"({CURRENT_BUILDINGS_SQL})"
+    u = f"({CURRENT_UNITS_SQL})"
+    return {
+        "search": f"SELECT id, status, build_year, doc_date, CAST(NULL AS VARCHAR) AS locality_id, CAST(NULL AS INTEGER) AS postcode FROM {b}",
+        "count": f"SELECT count(id) AS total_feature_count FROM {b}",
+        "page": f"""
+WITH t AS (SELECT count(id) AS total FROM {b}),
+p AS (SELECT id FROM {b} ORDER BY id NULLS FIRST LIMIT 50)
+SELECT total AS total_feature_count, 50 AS current_limit, 0 AS current_offset,
+       (SELECT count(*) FROM p) AS nr_of_returned_features,
+       (SELECT list(id ORDER BY id NULLS FIRST) FROM p) AS feature_ids,
+       CASE WHEN 50 < total THEN 50 END AS next_offset, CAST(NULL AS INTEGER) AS previous_offset
+FROM t
+""",
+        "unit_page": f"""
+WITH t AS (SELECT count(*) AS total FROM {u}),
+p AS (SELECT id FROM {u} ORDER BY id NULLS FIRST LIMIT 50)
+SELECT total AS total_feature_count, 50 AS current_limit, 0 AS current_offset,
+       (SELECT count(*) FROM p) AS nr_of_returned_features,
+       (SELECT list(id ORDER BY id NULLS FIRST) FROM p) AS feature_ids,
+       CASE WHEN 50 < total THEN 50 END AS next_offset, CAST(NULL AS INTEGER) AS previous_offset
+FROM t
+""",
+        "pages": f"""
+WITH t AS (SELECT count(id) AS total FROM {b}),
+p AS (SELECT unnest(range(0, greatest(CAST(ceil(total / 50) AS BIGINT), 1))) AS page, total FROM t)
+SELECT page, page * 50 AS "offset", least(50, total - page * 50) AS returned,
+       CASE WHEN page * 50 + 50 < total THEN page * 50 + 50 END AS next_offset,
+       CASE WHEN page > 0 THEN greatest(page * 50 - 50, 0) END AS previous_offset
+FROM p
+""",
+        "within": f"""
+SELECT id, building_id, purpose, floor_area, x, y FROM {u}
+WHERE x > 250000 AND x < 260000 AND y > 590000 AND y < 600000
+""",
+    }
+
+
+_SEARCH_SQL = _search_sqls()
+# Reference SQL (DuckDB) of the search jobs with no filter (every current building)
+# and default paging (limit 50, offset 0), and of the layout window listing.
+BUILDING_SEARCH_SQL = _SEARCH_SQL["search"]
+BUILDING_SEARCH_COUNT_SQL = _SEARCH_SQL["count"]
+BUILDING_SEARCH_PAGE_SQL = _SEARCH_SQL["page"]
+UNIT_LISTING_PAGE_SQL = _SEARCH_SQL["unit_page"]
+SEARCH_RESULT_PAGES_SQL = _SEARCH_SQL["pages"]
+UNITS_STRICTLY_WITHIN_SQL = _SEARCH_SQL["within"]
