@@ -281,3 +281,30 @@ SELECT
   {_duck_date(_duck_field('Objecten:documentdatum'))} AS doc_date
 FROM woonplaats_xml WHERE {_duck_current('Objecten:Woonplaats')}
 """
+
+
+def _duck_ring(text: str, stride: int) -> str:
+    """DuckDB list of struct(x, y) for a closed ring of ``stride`` numbers per vertex, else NULL."""
+    toks = f"list_filter(string_split_regex({text}, '\\s+'), lambda t: t <> '')"
+    return f"""(SELECT CASE
+  WHEN tk IS NOT NULL AND len(tk) % {stride} = 0 AND len(tk) // {stride} >= 4
+   AND len(list_filter(tk, lambda t: NOT regexp_full_match(t, '{_DUCK_NUMBER}'))) = 0
+   AND CAST(tk[1] AS DOUBLE) = CAST(tk[len(tk) - {stride} + 1] AS DOUBLE)
+   AND CAST(tk[2] AS DOUBLE) = CAST(tk[len(tk) - {stride} + 2] AS DOUBLE)
+  THEN list_transform(range(0, len(tk) // {stride}), lambda i: struct_pack(x := CAST(tk[i * {stride} + 1] AS DOUBLE), y := CAST(tk[i * {stride} + 2] AS DOUBLE)))
+  END FROM (SELECT {toks} AS tk))"""
+
+
+CURRENT_BUILDING_RINGS_SQL = f"""
+SELECT id, status, build_year, doc_date, ring,
+       list_min(list_transform(ring, lambda p: p.x)) AS xmin, list_min(list_transform(ring, lambda p: p.y)) AS ymin,
+       list_max(list_transform(ring, lambda p: p.x)) AS xmax, list_max(list_transform(ring, lambda p: p.y)) AS ymax
+FROM (
+  SELECT {_duck_field('Objecten:identificatie')} AS id,
+         {_duck_field('Objecten:status')} AS status,
+         {_duck_int(_duck_field('Objecten:oorspronkelijkBouwjaar'))} AS build_year,
+         {_duck_date(_duck_field('Objecten:documentdatum'))} AS doc_date,
+         {_duck_ring(_duck_field('gml:posList'), 3)} AS ring
+  FROM pand_xml WHERE {_duck_current('Objecten:Pand')}
+)
+"""

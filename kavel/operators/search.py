@@ -404,3 +404,17 @@ BUILDING_SEARCH_PAGE_SQL = _SEARCH_SQL["page"]
 UNIT_LISTING_PAGE_SQL = _SEARCH_SQL["unit_page"]
 SEARCH_RESULT_PAGES_SQL = _SEARCH_SQL["pages"]
 UNITS_STRICTLY_WITHIN_SQL = _SEARCH_SQL["within"]
+
+
+def _box_sql() -> str:
+    from kavel.operators.ingest import CURRENT_BUILDING_RINGS_SQL
+
+    return f"""
+SELECT id, status, build_year, doc_date, struct_pack(xmin, ymin, xmax, ymax) AS bbox
+FROM ({CURRENT_BUILDING_RINGS_SQL})
+WHERE xmin >= 140000 AND xmax <= 200000 AND ymin >= 430000 AND ymax <= 490000
+"""
+
+
+# Reference SQL (DuckDB): buildings wholly inside the default box (140000, 430000, 200000, 490000).
+BUILDINGS_IN_BOX_SQL = _box_sql()
