@@ -167,3 +167,117 @@ def units_outside_footprint(units: DataFrame, buildings: DataFrame) -> DataFrame
     fp = buildings.where(F.col("geom").isNotNull()).select(F.col("id").alias("building_id"), F.col("geom").alias("fp"))
     tested = u.join(fp, "building_id").select("unit_id", "building_id", G.area_contains_point("fp", "p").alias("_in"))
     return tested.groupBy("unit_id", "building_id").agg(F.bool_or("_in").alias("_any")).where(~F.col("_any")).drop("_any")
+
+
+# Reference SQL (DuckDB) over the landing tables: the same closed-shape rules
+# (edges meet, or a vertex lies inside by the even-odd rule) written as list
+# lambdas over rings, joined on envelope overlap by DuckDB.
+
+
+def _o(a: str, b: str, c: str) -> str:
+    return f"(({b}.x - {a}.x) * ({c}.y - {a}.y) - ({b}.y - {a}.y) * ({c}.x - {a}.x))"
+
+
+def _span(a: str, b: str, c: str) -> str:
+    return f"(least({a}.x, {b}.x) <= {c}.x AND {c}.x <= greatest({a}.x, {b}.x) AND least({a}.y, {b}.y) <= {c}.y AND {c}.y <= greatest({a}.y, {b}.y))"
+
+
+def _seg(a: str, b: str, c: str, d: str) -> str:
+    d1, d2, d3, d4 = (f"sign({_o(*t)})" for t in ((c, d, a), (c, d, b), (a, b, c), (a, b, d)))
+    return (
+        f"(({d1} * {d2} < 0 AND {d3} * {d4} < 0) OR ({d1} = 0 AND {_span(c, d, a)}) OR ({d2} = 0 AND {_span(c, d, b)})"
+        f" OR ({d3} = 0 AND {_span(a, b, c)}) OR ({d4} = 0 AND {_span(a, b, d)}))"
+    )
+
+
+def _odd(r: str, p: str) -> str:
+    a, b = f"{r}[i]", f"{r}[i + 1]"
+    return f"(len(list_filter(range(1, len({r})), lambda i: (({a}.y > {p}.y) != ({b}.y > {p}.y)) AND (({_o(a, b, p)} > 0) = ({b}.y > {a}.y)))) % 2 = 1)"
+
+
+def _on_edge(r: str, p: str) -> str:
+    a, b = f"{r}[i]", f"{r}[i + 1]"
+    return f"(len(list_filter(range(1, len({r})), lambda i: {_o(a, b, p)} = 0 AND {_span(a, b, p)})) > 0)"
+
+
+def _ring_meets(r1: str, r2: str) -> str:
+    edges = (
+        f"len(list_filter(range(1, len({r1})), lambda i: len(list_filter(range(1, len({r2})), "
+        f"lambda j: {_seg(f'{r1}[i]', f'{r1}[i + 1]', f'{r2}[j]', f'{r2}[j + 1]')})) > 0)) > 0"
+    )
+    return f"({edges} OR {_odd(r2, f'{r1}[1]')} OR {_odd(r1, f'{r2}[1]')})"
+
+
+def _overlap(a: str, b: str) -> str:
+    return f"({a}.xmin <= {b}.xmax AND {b}.xmin <= {a}.xmax AND {a}.ymin <= {b}.ymax AND {b}.ymin <= {a}.ymax)"
+
+
+def _zone_sqls() -> dict[str, str]:
+    from kavel.operators.ingest import (
+        CURRENT_BUILDING_RINGS_SQL,
+        CURRENT_UNITS_SQL,
+        _duck_current,
+        _duck_date,
+        _duck_field,
+        _duck_ring,
+    )
+
+    locs = f"""
+SELECT id, name, ring, list_min(list_transform(ring, lambda p: p.x)) AS xmin, list_min(list_transform(ring, lambda p: p.y)) AS ymin,
+       list_max(list_transform(ring, lambda p: p.x)) AS xmax, list_max(list_transform(ring, lambda p: p.y)) AS ymax
+FROM (SELECT {_duck_field('Objecten:identificatie')} AS id, {_duck_field('Objecten:naam')} AS name,
+             {_duck_date(_duck_field('Objecten:documentdatum'))} AS doc_date,
+             {_duck_ring(_duck_field('gml:posList'), 2)} AS ring
+      FROM woonplaats_xml WHERE {_duck_current('Objecten:Woonplaats')}) WHERE ring IS NOT NULL
+"""
+    pairs = f"""
+WITH b AS (SELECT * FROM ({CURRENT_BUILDING_RINGS_SQL}) WHERE ring IS NOT NULL), l AS ({locs})
+SELECT b.id AS building_id, l.id AS locality_id, l.name AS locality_name, b.build_year
+FROM b JOIN l ON {_overlap('b', 'l')} AND {_ring_meets('b.ring', 'l.ring')}
+"""
+    units = f"SELECT *, struct_pack(x, y) AS p FROM ({CURRENT_UNITS_SQL}) WHERE x IS NOT NULL"
+    return {
+        "pairs": f"SELECT building_id, locality_id, locality_name FROM ({pairs})",
+        "per_locality": f"""
+WITH p AS ({pairs}), l AS (SELECT id, min(name) AS name FROM ({locs.replace('WHERE ring IS NOT NULL', '')}) WHERE id IS NOT NULL GROUP BY id)
+SELECT l.id AS locality_id, l.name, count(p.building_id) + count(*) FILTER (WHERE p.building_id IS NULL AND p.locality_id IS NOT NULL) AS pairs,
+       count(DISTINCT p.building_id) AS distinct_buildings
+FROM l LEFT JOIN p ON p.locality_id = l.id GROUP BY l.id, l.name
+""",
+        "straddling": f"""
+SELECT building_id, list_sort(list(DISTINCT locality_id)) AS localities FROM ({pairs})
+WHERE building_id IS NOT NULL GROUP BY building_id HAVING count(DISTINCT locality_id) >= 2
+""",
+        "age": f"""
+SELECT locality_id, CAST(floor(build_year / 10) * 10 AS INTEGER) AS decade, count(DISTINCT building_id) AS buildings
+FROM ({pairs}) GROUP BY ALL
+""",
+        "overlapping": f"""
+WITH b AS (SELECT * FROM ({CURRENT_BUILDING_RINGS_SQL}) WHERE ring IS NOT NULL AND id IS NOT NULL)
+SELECT DISTINCT a.id AS building_a, c.id AS building_b FROM b a JOIN b c
+  ON a.id < c.id AND {_overlap('a', 'c')} AND {_ring_meets('a.ring', 'c.ring')}
+""",
+        "outside": f"""
+WITH u AS ({units} AND building_id IS NOT NULL), b AS (SELECT * FROM ({CURRENT_BUILDING_RINGS_SQL}) WHERE ring IS NOT NULL)
+SELECT u.id AS unit_id, u.building_id FROM u JOIN b ON b.id = u.building_id
+GROUP BY u.id, u.building_id HAVING NOT bool_or({_odd('b.ring', 'u.p')} OR {_on_edge('b.ring', 'u.p')})
+""",
+        "mix": f"""
+WITH u AS (SELECT row_number() OVER () AS k, * FROM ({units})), l AS ({locs}),
+hit AS (
+  SELECT DISTINCT u.k, l.id AS locality_id, u.purpose, u.floor_area FROM u JOIN l
+    ON l.xmin <= u.x AND u.x <= l.xmax AND l.ymin <= u.y AND u.y <= l.ymax AND ({_odd('l.ring', 'u.p')} OR {_on_edge('l.ring', 'u.p')})
+)
+SELECT locality_id, purpose, count(*) AS units, sum(floor_area) AS floor_area_total FROM hit GROUP BY ALL
+""",
+    }
+
+
+_ZONE_SQL = _zone_sqls()
+BUILDING_LOCALITY_PAIRS_SQL = _ZONE_SQL["pairs"]
+BUILDINGS_PER_LOCALITY_SQL = _ZONE_SQL["per_locality"]
+BUILDINGS_STRADDLING_LOCALITIES_SQL = _ZONE_SQL["straddling"]
+LOCALITY_BUILDING_AGE_SQL = _ZONE_SQL["age"]
+OVERLAPPING_BUILDINGS_SQL = _ZONE_SQL["overlapping"]
+UNITS_OUTSIDE_FOOTPRINT_SQL = _ZONE_SQL["outside"]
+LOCALITY_PURPOSE_MIX_SQL = _ZONE_SQL["mix"]
