@@ -308,3 +308,53 @@ FROM (
   FROM pand_xml WHERE {_duck_current('Objecten:Pand')}
 )
 """
+
+
+def _ingest_sqls() -> dict[str, str]:
+    main = "regexp_extract(xml, '(?s)<Objecten:heeftAlsHoofdadres(?:\\s[^>]*?)?>(.*?)</Objecten:heeftAlsHoofdadres\\s*>', 1)"
+    box = "CASE WHEN ring IS NOT NULL THEN struct_pack(xmin, ymin, xmax, ymax) END"
+    units = f"""
+SELECT id, status, purpose, doc_date, floor_area, building_id, address_id,
+       CASE WHEN x IS NOT NULL THEN struct_pack(x, y) END AS geom,
+       CASE WHEN x IS NOT NULL THEN struct_pack(xmin := x, ymin := y, xmax := x, ymax := y) END AS bbox
+FROM (
+  SELECT {_duck_field('Objecten:identificatie')} AS id, {_duck_field('Objecten:status')} AS status,
+         {_duck_field('Objecten:gebruiksdoel')} AS purpose,
+         {_duck_date(_duck_field('Objecten:documentdatum'))} AS doc_date,
+         {_duck_int(_duck_field('Objecten:oppervlakte'))} AS floor_area,
+         {_duck_field('Objecten-ref:PandRef')} AS building_id,
+         CASE WHEN regexp_matches(xml, '<Objecten:heeftAlsHoofdadres[\\s>]')
+              THEN {_duck_field('Objecten-ref:NummeraanduidingRef', main)} END AS address_id,
+         CASE WHEN len(tok) >= 2 AND regexp_full_match(tok[1], '{_DUCK_NUMBER}') AND regexp_full_match(tok[2], '{_DUCK_NUMBER}')
+              THEN CAST(tok[1] AS DOUBLE) END AS x,
+         CASE WHEN len(tok) >= 2 AND regexp_full_match(tok[1], '{_DUCK_NUMBER}') AND regexp_full_match(tok[2], '{_DUCK_NUMBER}')
+              THEN CAST(tok[2] AS DOUBLE) END AS y
+  FROM (SELECT xml, {_DUCK_TOKENS} AS tok FROM vbo_xml WHERE {_duck_current('Objecten:Verblijfsobject')})
+)
+"""
+    localities = f"""
+SELECT id, name, status, doc_date, CASE WHEN ring IS NOT NULL THEN [[ring]] END AS geom, {box} AS bbox
+FROM (
+  SELECT *, list_min(list_transform(ring, lambda p: p.x)) AS xmin, list_min(list_transform(ring, lambda p: p.y)) AS ymin,
+         list_max(list_transform(ring, lambda p: p.x)) AS xmax, list_max(list_transform(ring, lambda p: p.y)) AS ymax
+  FROM (SELECT {_duck_field('Objecten:identificatie')} AS id, {_duck_field('Objecten:naam')} AS name,
+               {_duck_field('Objecten:status')} AS status, {_duck_date(_duck_field('Objecten:documentdatum'))} AS doc_date,
+               {_duck_ring(_duck_field('gml:posList'), 2)} AS ring
+        FROM woonplaats_xml WHERE {_duck_current('Objecten:Woonplaats')})
+)
+"""
+    return {
+        "buildings": f"""
+SELECT id, status, build_year, doc_date, CASE WHEN ring IS NOT NULL THEN [[ring]] END AS geom, {box} AS bbox
+FROM ({CURRENT_BUILDING_RINGS_SQL})
+""",
+        "units": units,
+        "localities": localities,
+    }
+
+
+_INGEST_SQL = _ingest_sqls()
+# Reference SQL (DuckDB) of the three ingest jobs, with geometry and envelope.
+INGEST_BUILDINGS_SQL = _INGEST_SQL["buildings"]
+INGEST_UNITS_SQL = _INGEST_SQL["units"]
+INGEST_LOCALITIES_SQL = _INGEST_SQL["localities"]

@@ -88,3 +88,31 @@ def quadtree_tiles(points: DataFrame, capacity: int = 10000, max_level: int = 20
         (F.lit(ymin) + (F.col("iy") + 1) * th).alias("ymax"),
         "units",
     )
+
+
+def _quadtree_sql(capacity: int = 10000, max_level: int = 20) -> str:
+    from kavel.operators.ingest import INGEST_UNITS_SQL
+
+    xmin, ymin, xmax, ymax = NATIONAL_EXTENT
+    w, h = xmax - xmin, ymax - ymin
+    return f"""
+WITH p AS (SELECT geom.x AS x, geom.y AS y FROM ({INGEST_UNITS_SQL})
+           WHERE geom IS NOT NULL AND geom.x BETWEEN {xmin} AND {xmax} AND geom.y BETWEEN {ymin} AND {ymax}),
+lv AS (SELECT unnest(range(0, {max_level + 1})) AS level),
+k AS (
+  SELECT level,
+         CAST(least(floor((x - {xmin}) / ({w} / pow(2, level))), pow(2, level) - 1) AS BIGINT) AS ix,
+         CAST(least(floor((y - {ymin}) / ({h} / pow(2, level))), pow(2, level) - 1) AS BIGINT) AS iy
+  FROM p, lv
+),
+c AS (SELECT level, ix, iy, count(*) AS units FROM k GROUP BY ALL),
+j AS (SELECT c.*, par.units AS parent_units FROM c LEFT JOIN c par ON par.level = c.level - 1 AND par.ix = c.ix // 2 AND par.iy = c.iy // 2)
+SELECT CAST(level AS INTEGER) AS level, {xmin} + ix * ({w} / pow(2, level)) AS xmin, {ymin} + iy * ({h} / pow(2, level)) AS ymin,
+       {xmin} + (ix + 1) * ({w} / pow(2, level)) AS xmax, {ymin} + (iy + 1) * ({h} / pow(2, level)) AS ymax, units
+FROM j WHERE (units <= {capacity} OR level = {max_level}) AND (level = 0 OR parent_units > {capacity})
+"""
+
+
+# Reference SQL (DuckDB): quadtree tiles of at most 10000 units, by direct division
+# at every level and a parent join.
+QUADTREE_TILES_SQL = _quadtree_sql()

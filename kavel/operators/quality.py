@@ -138,3 +138,61 @@ SHARED_MAIN_ADDRESSES_SQL = f"""
 WITH u AS (SELECT DISTINCT address_id, id FROM ({ingest.CURRENT_UNITS_SQL}) WHERE address_id IS NOT NULL AND id IS NOT NULL)
 SELECT address_id, count(*) AS units, list_sort(list(id)) AS unit_ids FROM u GROUP BY address_id HAVING count(*) >= 2
 """
+
+
+def _duplicates_sql() -> str:
+    parts = []
+    for name, sql in (
+        ("Pand", ingest.INGEST_BUILDINGS_SQL),
+        ("Verblijfsobject", ingest.INGEST_UNITS_SQL),
+        ("Woonplaats", ingest.INGEST_LOCALITIES_SQL),
+    ):
+        parts.append(
+            f"SELECT '{name}' AS object_type, id, count(*) AS rows, count(DISTINCT t) AS distinct_rows "
+            f"FROM (SELECT id, t FROM ({sql}) t) WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
+        )
+    return " UNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB): ids with more than one current row, and how many differ.
+DUPLICATE_CURRENT_IDS_SQL = _duplicates_sql()
+
+
+def _quarantine_sql() -> str:
+    f, d, i, r = ingest._duck_field, ingest._duck_date, ingest._duck_int, ingest._duck_ring
+    num = ingest._DUCK_NUMBER
+    tok = ingest._DUCK_TOKENS
+
+    def checks(object_type: str, table: str, tag: str, fields: list[tuple[str, str, str]]) -> str:
+        cols = ", ".join(f"{raw} AS raw_{n}, ({typed}) IS NULL AS bad_{n}" for n, raw, typed in fields)
+        base = f"SELECT record_id, {f('Objecten:identificatie')} AS object_id, {cols} FROM {table} WHERE {ingest._duck_current(tag)}"
+        return " UNION ALL ".join(
+            f"SELECT record_id, '{object_type}' AS object_type, object_id, '{n}' AS field, raw_{n} AS raw_value "
+            f"FROM ({base}) WHERE raw_{n} IS NOT NULL AND bad_{n}"
+            for n, _, _ in fields
+        )
+
+    doc = ("doc_date", f("Objecten:documentdatum"), d(f("Objecten:documentdatum")))
+    point_ok = f"(SELECT len(tk) >= 2 AND regexp_full_match(tk[1], '{num}') AND regexp_full_match(tk[2], '{num}') FROM (SELECT {tok} AS tk))"
+    return " UNION ALL ".join(
+        [
+            checks("Pand", "pand_xml", "Objecten:Pand", [
+                doc,
+                ("build_year", f("Objecten:oorspronkelijkBouwjaar"), i(f("Objecten:oorspronkelijkBouwjaar"))),
+                ("geom", f("gml:posList"), r(f("gml:posList"), 3)),
+            ]),
+            checks("Verblijfsobject", "vbo_xml", "Objecten:Verblijfsobject", [
+                doc,
+                ("floor_area", f("Objecten:oppervlakte"), i(f("Objecten:oppervlakte"))),
+                ("geom", f("gml:pos"), f"CASE WHEN {point_ok} THEN 1 END"),
+            ]),
+            checks("Woonplaats", "woonplaats_xml", "Objecten:Woonplaats", [
+                doc,
+                ("geom", f("gml:posList"), r(f("gml:posList"), 2)),
+            ]),
+        ]
+    )
+
+
+# Reference SQL (DuckDB): present field values that the ingest turns into NULL.
+QUARANTINE_BAD_RECORDS_SQL = _quarantine_sql()

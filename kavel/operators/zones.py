@@ -281,3 +281,26 @@ LOCALITY_BUILDING_AGE_SQL = _ZONE_SQL["age"]
 OVERLAPPING_BUILDINGS_SQL = _ZONE_SQL["overlapping"]
 UNITS_OUTSIDE_FOOTPRINT_SQL = _ZONE_SQL["outside"]
 LOCALITY_PURPOSE_MIX_SQL = _ZONE_SQL["mix"]
+
+
+def _assignment_sql() -> str:
+    from kavel.operators.ingest import CURRENT_BUILDING_RINGS_SQL, INGEST_LOCALITIES_SQL
+
+    return f"""
+WITH b AS (
+  SELECT id AS building_id,
+         arg_max(struct_pack(xmin, ymin, xmax, ymax, has := ring IS NOT NULL),
+                 (doc_date IS NOT NULL, coalesce(doc_date, DATE '0001-01-01'), -coalesce(xmin, 1e300))) AS box
+  FROM ({CURRENT_BUILDING_RINGS_SQL}) WHERE id IS NOT NULL GROUP BY id
+), c AS (
+  SELECT building_id, CASE WHEN box.has THEN struct_pack(x := (box.xmin + box.xmax) / 2, y := (box.ymin + box.ymax) / 2) END AS p FROM b
+), l AS (SELECT id, geom[1][1] AS ring, bbox FROM ({INGEST_LOCALITIES_SQL}) WHERE geom IS NOT NULL)
+SELECT c.building_id, min(l.id) AS locality_id
+FROM c LEFT JOIN l ON c.p IS NOT NULL AND l.bbox.xmin <= c.p.x AND c.p.x <= l.bbox.xmax AND l.bbox.ymin <= c.p.y AND c.p.y <= l.bbox.ymax
+  AND ({_odd('l.ring', 'c.p')} OR {_on_edge('l.ring', 'c.p')})
+GROUP BY c.building_id
+"""
+
+
+# Reference SQL (DuckDB): each building to the smallest locality id holding its envelope centre.
+BUILDING_LOCALITY_ASSIGNMENT_SQL = _assignment_sql()

@@ -756,3 +756,38 @@ UNION ALL SELECT 'total', (SELECT n FROM b) + (SELECT n FROM u)
 
 # Reference SQL (DuckDB): collection row counts over the landing tables.
 COLLECTION_COUNTS_SQL = _collection_counts_sql()
+
+
+def _publish_sql() -> str:
+    from kavel.operators.ingest import INGEST_BUILDINGS_SQL, INGEST_LOCALITIES_SQL, INGEST_UNITS_SQL
+
+    return f"""
+SELECT 'buildings' AS "table", (SELECT count(*) FROM ({INGEST_BUILDINGS_SQL})) AS rows_written
+UNION ALL SELECT 'units', (SELECT count(*) FROM ({INGEST_UNITS_SQL}))
+UNION ALL SELECT 'localities', (SELECT count(*) FROM ({INGEST_LOCALITIES_SQL}))
+UNION ALL SELECT 'postcodes', (SELECT count(*) FROM postcode_areas)
+"""
+
+
+def _lookup_sqls() -> dict[str, str]:
+    from kavel.operators.ingest import INGEST_BUILDINGS_SQL, INGEST_UNITS_SQL
+
+    def first(prefix: str) -> str:
+        return (
+            f"(SELECT regexp_extract(path, '([^/]*)$', 1) FROM api_requests WHERE starts_with(path, '{prefix}') "
+            "ORDER BY request_id LIMIT 1)"
+        )
+
+    return {
+        "building": f"""SELECT DISTINCT id, status, build_year, doc_date, geom FROM ({INGEST_BUILDINGS_SQL})
+WHERE id = {first('/collections/panden/items/')}""",
+        "unit": f"""SELECT DISTINCT id, status, purpose, doc_date, floor_area, building_id, address_id, geom FROM ({INGEST_UNITS_SQL})
+WHERE id = {first('/collections/verblijfsobjecten/items/')}""",
+    }
+
+
+# Reference SQL (DuckDB): rows written per published table.
+PUBLISH_REGISTER_SQL = _publish_sql()
+# Reference SQL (DuckDB): the first building and unit requested in the log, looked up.
+BUILDING_BY_ID_SQL = _lookup_sqls()["building"]
+UNIT_BY_ID_SQL = _lookup_sqls()["unit"]
