@@ -209,6 +209,7 @@ def _ring_meets(r1: str, r2: str) -> str:
 
 
 def _overlap(a: str, b: str) -> str:
+    """Closed envelope overlap of two rows (or struct columns) with xmin, ymin, xmax, ymax."""
     return f"({a}.xmin <= {b}.xmax AND {b}.xmin <= {a}.xmax AND {a}.ymin <= {b}.ymax AND {b}.ymin <= {a}.ymax)"
 
 
@@ -304,3 +305,56 @@ GROUP BY c.building_id
 
 # Reference SQL (DuckDB): each building to the smallest locality id holding its envelope centre.
 BUILDING_LOCALITY_ASSIGNMENT_SQL = _assignment_sql()
+
+
+def _cross(a: str, b: str, c: str, d: str) -> str:
+    d1, d2, d3, d4 = (f"sign({_o(*t)})" for t in ((c, d, a), (c, d, b), (a, b, c), (a, b, d)))
+    return f"({d1} * {d2} < 0 AND {d3} * {d4} < 0)"
+
+
+def _strictly_inside(r: str, p: str) -> str:
+    return f"(NOT {_on_edge(r, p)} AND {_odd(r, p)})"
+
+
+def _adjacency_sql() -> str:
+    from kavel.operators.ingest import INGEST_LOCALITIES_SQL
+
+    def probes(r: str) -> str:
+        mids = f"list_transform(range(1, len({r})), lambda i: struct_pack(x := ({r}[i].x + {r}[i + 1].x) / 2, y := ({r}[i].y + {r}[i + 1].y) / 2))"
+        return f"list_concat({r}, {mids})"
+
+    crossing = (
+        "len(list_filter(range(1, len(a.ring)), lambda i: len(list_filter(range(1, len(b.ring)), "
+        f"lambda j: {_cross('a.ring[i]', 'a.ring[i + 1]', 'b.ring[j]', 'b.ring[j + 1]')})) > 0)) > 0"
+    )
+    a_in_b = f"len(list_filter({probes('a.ring')}, lambda q: {_strictly_inside('b.ring', 'q')})) > 0"
+    b_in_a = f"len(list_filter({probes('b.ring')}, lambda q: {_strictly_inside('a.ring', 'q')})) > 0"
+    return f"""
+WITH l AS (SELECT id, geom[1][1] AS ring, bbox FROM ({INGEST_LOCALITIES_SQL}) WHERE geom IS NOT NULL AND id IS NOT NULL)
+SELECT a.id AS locality_a, b.id AS locality_b, bool_or({crossing} OR {a_in_b} OR {b_in_a}) AS overlaps
+FROM l a JOIN l b ON a.id < b.id AND {_overlap('a.bbox', 'b.bbox')} AND {_ring_meets('a.ring', 'b.ring')}
+GROUP BY a.id, b.id
+"""
+
+
+def _blocks_sql() -> str:
+    from kavel.operators.ingest import CURRENT_BUILDING_RINGS_SQL
+
+    return f"""
+WITH RECURSIVE e AS ({OVERLAPPING_BUILDINGS_SQL}),
+n AS (SELECT DISTINCT id FROM ({CURRENT_BUILDING_RINGS_SQL}) WHERE id IS NOT NULL AND ring IS NOT NULL),
+u AS (SELECT building_a AS s, building_b AS t FROM e UNION SELECT building_b, building_a FROM e),
+reach(node, other) AS (
+  SELECT id, id FROM n
+  UNION
+  SELECT reach.node, u.t FROM reach JOIN u ON u.s = reach.other
+),
+comp AS (SELECT node, min(other) AS block_id FROM reach GROUP BY node)
+SELECT node AS building_id, block_id, count(*) OVER (PARTITION BY block_id) AS block_size FROM comp
+"""
+
+
+# Reference SQL (DuckDB): touching or overlapping localities, and whether they share interior.
+LOCALITY_ADJACENCY_SQL = _adjacency_sql()
+# Reference SQL (DuckDB): blocks of touching footprints by recursive reachability.
+BUILDING_BLOCKS_SQL = _blocks_sql()
