@@ -274,14 +274,21 @@ def search_counts(
     the selected zones only, counted per zone before joining, so a popular
     locality never multiplies its buildings by its searches.
     """
-    from kavel.session import materialize
-
-    b = materialize(
-        buildings.where(F.col("id").isNotNull()).select("geom", "bbox").withColumn("bk", F.monotonically_increasing_id()),
-        "replay-buildings",
+    from kavel.session import materialize_all
+
+    # Independent inputs are written by concurrent Spark jobs, so small
+    # tables do not wait for each other.
+    b, locs, pcs, s = materialize_all(
+        [
+            (
+                buildings.where(F.col("id").isNotNull()).select("geom", "bbox").withColumn("bk", F.monotonically_increasing_id()),
+                "replay-buildings",
+            ),
+            (localities.withColumn("lrow", F.monotonically_increasing_id()), "replay-localities"),
+            (postcodes.withColumn("prow", F.monotonically_increasing_id()), "replay-postcodes"),
+            (signatures, "replay-searches"),
+        ]
     )
-    locs = materialize(localities.withColumn("lrow", F.monotonically_increasing_id()), "replay-localities")
-    pcs = materialize(postcodes.withColumn("prow", F.monotonically_increasing_id()), "replay-postcodes")
     # Any selection of zones is a subset of its table, so one probe of each
     # whole (materialised) zone table bounds every selection's size.
     small = {
@@ -289,7 +296,6 @@ def search_counts(
         "prow": spatial.fits_broadcast(pcs, "geom", "bbox", spatial.ZONE_CELL),
     }
 
-    s = materialize(signatures, "replay-searches")
     sel_loc = (
         s.where(F.col("loc").isNotNull())
         .join(locs, F.lower(search.strip(locs["name"])) == s["loc"])
@@ -307,11 +313,10 @@ def search_counts(
         pairs = spatial.spatial_join(
             b, z, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"), broadcast_right=small[key]
         )
-        # Used by several branches below; computed once.
-        return materialize(pairs.select("bk", key), "replay-pairs")
+        return pairs.select("bk", key)
 
-    bl = zone_pairs(locs, "lrow", sel_loc)
-    bp = zone_pairs(pcs, "prow", sel_pc)
+    # Used by several branches below; computed once, concurrently.
+    bl, bp = materialize_all([(zone_pairs(locs, "lrow", sel_loc), "replay-pairs"), (zone_pairs(pcs, "prow", sel_pc), "replay-pairs")])
 
     # Searches with a box: buildings inside the box, then zone factors per building.
     boxes = s.where(F.col("box").isNotNull()).select("sig", F.col("box").alias("r_bbox"))
@@ -321,7 +326,7 @@ def search_counts(
         )
         .select("sig", "bk")
     )
-    in_box = materialize(in_box, "replay-in-box")
+    (in_box,) = materialize_all([(in_box, "replay-in-box")])
     flags = s.select("sig", F.col("loc").isNotNull().alias("has_loc"), F.col("pc").isNotNull().alias("has_pc"))
 
     def factor(rows: DataFrame, pairs: DataFrame, sel: DataFrame, key: str, name: str) -> DataFrame:

@@ -76,3 +76,19 @@ def materialize(df, name: str):
     path = fresh_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_all(frames):
+    """:func:`materialize` several independent ``(df, name)`` pairs as concurrent jobs.
+
+    Spark runs jobs submitted from several threads side by side, so small
+    inputs share the cluster instead of queueing. Returns the read-back frames
+    in the given order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    frames = list(frames)
+    if len(frames) == 1:
+        return [materialize(*frames[0])]
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        return list(pool.map(lambda pair: materialize(*pair), frames))
