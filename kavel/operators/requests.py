@@ -19,6 +19,23 @@ BUILDING_ITEM = BUILDING_SEARCH + "/"
 UNIT_ITEM = UNIT_LISTING + "/"
 
 
+_DAY_US = 86_400_000_000
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _DAY_US).cast("int"))
+
+
+def utc_floor(ts: str, unit_us: int) -> Column:
+    """A timestamp truncated to whole ``unit_us`` microseconds since the epoch (UTC minutes, hours)."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / unit_us) * unit_us)
+
+
+MINUTE_US = 60_000_000
+HOUR_US = 3_600_000_000
+
+
 def unique_requests(requests: DataFrame) -> DataFrame:
     """Each request id once (repeated deliveries are identical rows)."""
     return requests.dropDuplicates(["request_id"])
@@ -40,7 +57,7 @@ def family(path: Column) -> Column:
 def request_mix_daily(requests: DataFrame) -> DataFrame:
     """Daily requests, distinct sessions and non-default output systems per endpoint family."""
     r = unique_requests(requests)
-    return r.groupBy(F.to_date("requested_at").alias("day"), family(F.col("path")).alias("family")).agg(
+    return r.groupBy(utc_day("requested_at").alias("day"), family(F.col("path")).alias("family")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("session_id").alias("sessions"),
         F.count(F.when(F.col("crs").isNotNull() & (F.col("crs") != "EPSG:28992"), 1)).alias("non_default_crs"),
@@ -53,7 +70,7 @@ def approx_distinct_sessions_daily(requests: DataFrame, lg_k: int = 16) -> DataF
     Sketches ignore repeated rows, so no deduplication pass is needed, and daily
     sketches can be stored and unioned into weekly or monthly figures.
     """
-    return requests.groupBy(F.to_date("requested_at").alias("day"), family(F.col("path")).alias("family")).agg(
+    return requests.groupBy(utc_day("requested_at").alias("day"), family(F.col("path")).alias("family")).agg(
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k))).cast("long").alias("sessions_approx")
     )
 
@@ -78,7 +95,7 @@ def hot_localities_hourly(requests: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` most searched locality terms per hour (ties by term)."""
     counts = (
         search_terms(requests)
-        .groupBy(F.date_trunc("hour", "requested_at").alias("hour"), "term")
+        .groupBy(utc_floor("requested_at", HOUR_US).alias("hour"), "term")
         .agg(F.count(F.lit(1)).alias("searches"))
     )
     w = Window.partitionBy("hour").orderBy(F.desc("searches"), "term")
@@ -104,7 +121,7 @@ def requests_per_minute(requests: DataFrame, late_minutes: int = 10) -> DataFram
     """Requests per (minute, family), with those logged over ``late_minutes`` late."""
     r = unique_requests(requests)
     late = F.unix_micros("logged_at") - F.unix_micros("requested_at") > late_minutes * 60_000_000
-    return r.groupBy(F.date_trunc("minute", "requested_at").alias("minute"), family(F.col("path")).alias("family")).agg(
+    return r.groupBy(utc_floor("requested_at", MINUTE_US).alias("minute"), family(F.col("path")).alias("family")).agg(
         F.count(F.lit(1)).alias("requests"), F.count(F.when(late, 1)).alias("late")
     )
 
@@ -123,7 +140,7 @@ def session_activity(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "session_id",
         F.unix_micros("requested_at").alias("t"),
         (F.col("path") == BUILDING_SEARCH).alias("is_search"),
-        F.date_trunc("hour", "requested_at").alias("chunk"),
+        utc_floor("requested_at", HOUR_US).alias("chunk"),
     )
     chunks = r.groupBy("session_id", "chunk").agg(F.min("t").alias("t_min"), F.max("t").alias("t_max"))
     per_session = Window.partitionBy("session_id").orderBy("chunk")

@@ -132,7 +132,7 @@ def start_requests_per_minute(stream: DataFrame, target: str, checkpoint: str, a
     late = F.unix_micros("logged_at") - F.unix_micros("requested_at") > 10 * 60_000_000
     counts = (
         deduplicated(stream)
-        .groupBy(F.date_trunc("minute", "requested_at").alias("minute"), R.family(F.col("path")).alias("family"))
+        .groupBy(R.utc_floor("requested_at", R.MINUTE_US).alias("minute"), R.family(F.col("path")).alias("family"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(late, 1)).alias("late"))
     )
 

@@ -169,3 +169,17 @@ def test_version_summary_matches_python(spark, data_dir):
         for r in H.object_version_summary(v).collect()
     }
     assert got == want
+
+
+def test_log_reports_do_not_depend_on_the_session_time_zone(spark, smoke_dir):
+    log = spark.read.parquet(os.path.join(smoke_dir, "api_requests.parquet"))
+    results = []
+    for tz in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            results.append(
+                [sorted(map(tuple, f(log).collect())) for f in (R.request_mix_daily, R.hot_localities_hourly, R.session_activity)]
+            )
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1]
