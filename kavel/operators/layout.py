@@ -39,33 +39,61 @@ def write_clustered(df: DataFrame, path: str, x: str = "geom.x", y: str = "geom.
     )
 
 
+def _tile_counts(cells: DataFrame, first: int, last: int, max_level: int) -> DataFrame:
+    """Points per tile for levels ``first..last``, from finest-level cell indices."""
+    keyed = cells.select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("level"), "fx", "fy")
+    ix = F.expr(f"shiftright(fx, {max_level} - level)")
+    iy = F.expr(f"shiftright(fy, {max_level} - level)")
+    return keyed.groupBy("level", ix.alias("ix"), iy.alias("iy")).agg(F.count(F.lit(1)).alias("units"))
+
+
+# Levels counted in the first pass; deeper levels are counted only under tiles
+# that are still too full at this level.
+FIRST_PASS_LEVELS = 10
+
+
 def quadtree_tiles(points: DataFrame, capacity: int = 10000, max_level: int = 20, extent=NATIONAL_EXTENT) -> DataFrame:
     """Final tiles of a point quadtree over ``extent`` holding at most ``capacity`` points.
 
     A tile with more than ``capacity`` points below ``max_level`` splits at its
     centre; points on a split line go to the larger-x, larger-y side, and
-    points on the extent's maximum edges stay in the last tile. Each point is
-    keyed to its tile at every level in one pass and counted with one
-    aggregation (partial counts before the shuffle); a tile is final when it
-    is small enough (or at the last level) and its parent, whose count is the
-    sum of its children's, had to split.
+    points on the extent's maximum edges stay in the last tile. Every point is
+    keyed once to its finest cell; coarser tiles are prefixes of that index,
+    so all levels nest exactly. Levels up to :data:`FIRST_PASS_LEVELS` are
+    counted in one aggregation (partial counts before the shuffle); deeper
+    levels only for the points of tiles still too full there. A tile is final
+    when it is small enough (or at the last level) and its parent, whose count
+    is the sum of its children's, had to split.
     """
+    from kavel.session import materialize
+
     xmin, ymin, xmax, ymax = extent
     w, h = xmax - xmin, ymax - ymin
     pts = points.where(
         (F.col("x") >= xmin) & (F.col("x") <= xmax) & (F.col("y") >= ymin) & (F.col("y") <= ymax)
     ).select("x", "y")
     finest = 1 << max_level
-    cells = pts.select(
-        F.least(F.floor((F.col("x") - xmin) / (w / finest)), F.lit(finest - 1)).cast("long").alias("fx"),
-        F.least(F.floor((F.col("y") - ymin) / (h / finest)), F.lit(finest - 1)).cast("long").alias("fy"),
+    cells = materialize(
+        pts.select(
+            F.least(F.floor((F.col("x") - xmin) / (w / finest)), F.lit(finest - 1)).cast("long").alias("fx"),
+            F.least(F.floor((F.col("y") - ymin) / (h / finest)), F.lit(finest - 1)).cast("long").alias("fy"),
+        ),
+        "quadtree-cells",
     )
-    # Tiles of coarser levels are prefixes of the finest cell index, so every
-    # level nests exactly inside the one above it.
-    keyed = cells.select(F.explode(F.sequence(F.lit(0), F.lit(max_level))).alias("level"), "fx", "fy")
-    ix = F.expr(f"shiftright(fx, {max_level} - level)")
-    iy = F.expr(f"shiftright(fy, {max_level} - level)")
-    counts = keyed.groupBy("level", ix.alias("ix"), iy.alias("iy")).agg(F.count(F.lit(1)).alias("units"))
+    split_level = min(FIRST_PASS_LEVELS, max_level)
+    counts = _tile_counts(cells, 0, split_level, max_level)
+    if split_level < max_level:
+        full = counts.where((F.col("level") == split_level) & (F.col("units") > capacity)).select("ix", "iy")
+        if full.limit(1).count() > 0:
+            # At most 4**split_level tiles (about a million), so the list of
+            # full tiles has a fixed bound and is broadcast.
+            shift = max_level - split_level
+            deep = cells.join(
+                F.broadcast(full),
+                (F.expr(f"shiftright(fx, {shift})") == F.col("ix")) & (F.expr(f"shiftright(fy, {shift})") == F.col("iy")),
+                "left_semi",
+            )
+            counts = counts.unionByName(_tile_counts(deep, split_level + 1, max_level, max_level))
     # A parent's count is the sum of its (up to four) children's counts, so the
     # parent test needs no second pass over the points.
     siblings = Window.partitionBy("level", "pix", "piy")

@@ -183,3 +183,13 @@ def test_log_reports_do_not_depend_on_the_session_time_zone(spark, smoke_dir):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1]
+
+
+def test_quadtree_second_pass_matches_one_pass(spark, monkeypatch):
+    rng = random.Random(5)
+    pts = [(rng.uniform(0, 1), rng.uniform(0, 1)) for _ in range(300)] + [(9.5, 9.5)] * 40
+    df = spark.createDataFrame(pts, "x double, y double")
+    one = sorted(map(tuple, layout.quadtree_tiles(df, 20, 8, (0, 0, 10, 10)).collect()))
+    monkeypatch.setattr(layout, "FIRST_PASS_LEVELS", 2)
+    two = sorted(map(tuple, layout.quadtree_tiles(df, 20, 8, (0, 0, 10, 10)).collect()))
+    assert one == two and sum(t[-1] for t in one) == len(pts)
