@@ -142,3 +142,40 @@ def start_requests_per_minute(stream: DataFrame, target: str, checkpoint: str, a
     writer = counts.writeStream.outputMode("complete").foreachBatch(batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), wait and available_now)
+
+
+SESSION_LATENESS = "3 days"
+
+
+def start_session_activity(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    gap: str = "30 minutes",
+    lateness: str = SESSION_LATENESS,
+    available_now: bool = True,
+    wait: bool = True,
+):
+    """Live activity sessions: each browser session's requests cut at silences over ``gap``.
+
+    A session window per browser session, closed once the event-time
+    watermark (``lateness`` behind the newest request) passes its end, then
+    appended to ``target``. Requests later than ``lateness`` are not added to
+    closed sessions; the batch job over the whole log gives the exact result.
+    """
+    # One watermark, on request time: copies of a request share it, so the same
+    # watermark bounds both the deduplication and the open sessions.
+    events = stream.withWatermark("requested_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
+    sessions = events.groupBy("session_id", F.session_window("requested_at", gap).alias("w")).agg(
+        F.min("requested_at").alias("session_start"),
+        F.max("requested_at").alias("session_end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("path") == R.BUILDING_SEARCH, 1)).alias("searches"),
+    )
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        df.drop("w").write.mode("overwrite").parquet(_epoch_path(target, epoch))
+
+    writer = sessions.writeStream.outputMode("append").foreachBatch(batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return _run(writer.start(), wait and available_now)

@@ -88,3 +88,21 @@ def test_stream_counts_per_minute_equal_the_batch_report(spark, smoke_dir, tmp_p
     got = _multiset(spark.read.parquet(f"{root}/t/current"), ["minute", "family", "requests", "late"])
     want = _multiset(R.requests_per_minute(Register(spark, smoke_dir).requests), ["minute", "family", "requests", "late"])
     assert got == want
+
+
+def test_live_sessions_are_closed_batch_sessions(spark, smoke_dir, tmp_path):
+    import datetime as dt
+
+    from kavel.plans.register import Register
+
+    root = str(tmp_path)
+    stream = S.read_landing_stream(spark, smoke_dir, "api_requests.parquet", schemas.API_REQUESTS)
+    S.start_session_activity(stream, f"{root}/t", f"{root}/cp")
+    cols = ["session_id", "session_start", "session_end", "requests", "searches"]
+    exact = R.session_activity(Register(spark, smoke_dir).requests)
+    live = Counter(tuple(r) for r in S.read_epochs(spark, f"{root}/t", exact.schema).select(*cols).collect())
+    batch = Counter(tuple(r) for r in exact.select(*cols).collect())
+    assert live and not (live - batch)
+    newest = max(k[2] for k in batch)
+    for k in batch - live:
+        assert k[2] + dt.timedelta(minutes=30) > newest - dt.timedelta(days=3)
