@@ -106,3 +106,15 @@ def test_live_sessions_are_closed_batch_sessions(spark, smoke_dir, tmp_path):
     newest = max(k[2] for k in batch)
     for k in batch - live:
         assert k[2] + dt.timedelta(minutes=30) > newest - dt.timedelta(days=3)
+
+
+def test_streamed_replay_equals_the_batch_replay(spark, smoke_dir, tmp_path):
+    from kavel.plans.register import Register
+
+    reg = Register(spark, smoke_dir)
+    root = str(tmp_path)
+    stream = S.read_landing_stream(spark, smoke_dir, "api_requests.parquet", schemas.API_REQUESTS)
+    S.start_replay(stream, reg.buildings, reg.localities, reg.postcodes, f"{root}/t", f"{root}/cp")
+    batch = R.replay_building_searches(reg.requests, reg.buildings, reg.localities, reg.postcodes)
+    cols = ["request_id", "valid", "reason", "total_feature_count", "returned"]
+    assert _multiset(S.read_epochs(spark, f"{root}/t", batch.schema), cols) == _multiset(batch, cols)
