@@ -418,3 +418,31 @@ WHERE xmin >= 140000 AND xmax <= 200000 AND ymin >= 430000 AND ymax <= 490000
 
 # Reference SQL (DuckDB): buildings wholly inside the default box (140000, 430000, 200000, 490000).
 BUILDINGS_IN_BOX_SQL = _box_sql()
+
+
+def _flagship_sql() -> str:
+    from kavel.operators.ingest import CURRENT_BUILDING_RINGS_SQL, INGEST_LOCALITIES_SQL
+    from kavel.operators.zones import _overlap, _ring_meets
+
+    return f"""
+WITH r AS (SELECT DISTINCT request_id, woonplaats FROM api_requests WHERE path = '/collections/panden/items'),
+t AS (
+  SELECT lower(regexp_replace(woonplaats, '^\\s+|\\s+$', '', 'g')) AS term, count(*) AS n FROM r
+  WHERE woonplaats IS NOT NULL GROUP BY term HAVING term <> '' ORDER BY n DESC, term LIMIT 1
+),
+l AS (
+  SELECT id, geom[1][1] AS ring, bbox.xmin, bbox.ymin, bbox.xmax, bbox.ymax FROM ({INGEST_LOCALITIES_SQL})
+  WHERE geom IS NOT NULL AND (lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) = (SELECT term FROM t) OR id = (SELECT term FROM t))
+),
+b AS (SELECT * FROM ({CURRENT_BUILDING_RINGS_SQL}) WHERE ring IS NOT NULL),
+m AS (SELECT b.id, l.id AS locality_id FROM b JOIN l ON {_overlap('b', 'l')} AND {_ring_meets('b.ring', 'l.ring')}),
+p AS (SELECT id, locality_id FROM m ORDER BY id NULLS FIRST, locality_id NULLS FIRST LIMIT 50)
+SELECT (SELECT count(id) FROM m) AS total_feature_count, 50 AS current_limit, 0 AS current_offset,
+       (SELECT count(*) FROM p) AS nr_of_returned_features,
+       (SELECT list(id ORDER BY id NULLS FIRST, locality_id NULLS FIRST) FROM p) AS feature_ids,
+       CASE WHEN 50 < (SELECT count(id) FROM m) THEN 50 END AS next_offset, CAST(NULL AS INTEGER) AS previous_offset
+"""
+
+
+# Reference SQL (DuckDB): first page of buildings meeting the most searched locality.
+FLAGSHIP_SEARCH_SQL = _flagship_sql()
