@@ -1,11 +1,14 @@
 """Connected components over an edge list, as iterative DataFrame joins.
 
-Labels start as the node itself; each round every node takes the smallest
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), which shortens long chains geometrically. Each round's
-labels are written to the shared work folder, so lineage stays short and a
-lost executor costs one round, not the whole computation. The
-loop runs on the driver over rounds only; all data stays distributed.
+Edges are rewired round by round towards the smallest node they can see: first
+every node hands its larger neighbours to the smallest one around it, then it
+does the same with its smaller neighbours and itself. Components turn into
+stars centred on their smallest node in a number of rounds that grows with the
+logarithm of the graph, long chains included. Each round's edges are written to
+the shared work folder, so lineage stays short and a lost executor costs one
+round. The driver only compares two numbers per round; all data stays
+distributed. Minima are aggregated before they are joined back, so the edges of
+a hub can be split over tasks.
 """
 
 from __future__ import annotations
@@ -16,38 +19,60 @@ from pyspark.sql import functions as F
 from kavel.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _smallest(edges: DataFrame) -> DataFrame:
+    """Every edge ``(u, v)`` with the smallest ``v`` of its ``u`` as ``m``."""
+    return edges.join(edges.groupBy("u").agg(F.min("v").alias("m")), "u")
+
+
+def _round(edges: DataFrame) -> DataFrame:
+    """One rewiring of edges ``(u, v)`` with ``u > v``."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    large = (
+        _smallest(both)
+        .where(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
+        .distinct()
+    )
+    near = _smallest(large)
+    return (
+        near.select("u", F.col("m").alias("v"))
+        .unionByName(near.where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v")))
+        .distinct()
+    )
+
+
+def _mark(edges: DataFrame) -> tuple:
+    """Number of edges and a checksum of them; equal marks mean nothing changed."""
+    return tuple(edges.select(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` -> ``(node, component)`` for every node that has an edge
+    to another one; the component is its smallest node."""
+    edges = materialize(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .distinct(),
+        "components",
+    )
+    mark = _mark(edges)
+    while mark[0]:
+        edges = materialize(_round(edges), "components")
+        before, mark = mark, _mark(edges)
+        if mark == before:
+            break
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` -> ``(node, component)`` where the
     component is the smallest node of its connected component."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "components-edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "components-labels")
-    for _ in range(max_rounds):
-        offered = (
-            both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("offer")), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("offer").alias("offer"))
-        )
-        best = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        jumped = (
-            best.alias("n")
-            .join(best.alias("l"), F.col("n.label") == F.col("l.node"))
-            .select(F.col("n.node").alias("node"), F.least(F.col("n.label"), F.col("l.label")).alias("label"))
-        )
-        jumped = materialize(jumped, "components-labels")
-        changed = (
-            jumped.alias("a")
-            .join(labels.alias("b"), "node")
-            .where(F.col("a.label") != F.col("b.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    found = linked_components(edges)
+    return (
+        nodes.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    )
 
 
 def building_blocks(buildings: DataFrame, overlap_pairs: DataFrame) -> DataFrame:

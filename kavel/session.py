@@ -3,8 +3,8 @@ work folder that jobs use for checkpoints and staged tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,7 @@ def local_session(cores: int = 8, app: str = "kavel") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="kavel-work-"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
@@ -34,35 +35,28 @@ def local_session(cores: int = 8, app: str = "kavel") -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged tables and stream progress.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the session names none (a local run or
-    a test) is a fresh local folder created and registered in its place.
+    It is the folder named by ``spark.checkpoint.dir``, which every executor
+    can reach. A session in local mode that names none gets a temporary folder
+    of its own; on a cluster a missing setting is an error, because a folder of
+    one machine would be invisible to the others.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-        if path:
-            # The context-level directory already carries a unique sub-folder.
-            path = path.rsplit("/", 1)[0]
-    if not path:
-        path = tempfile.mkdtemp(prefix="kavel-work-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kavel-work-"))
+        path = context.getCheckpointDir()
+    return path.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused sub-folder of the work folder for one run of one job."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new, unused path under the work folder for one run of one job.
+
+    Only the path is made here; Spark creates the folder on its own file system
+    when the job writes to it.
+    """
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df, name: str):
