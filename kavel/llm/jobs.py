@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup
+from kavel.llm import exact_dedup, simhash_dedup
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -33,3 +33,14 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(keep == F.col("doc_id"), F.lit(True)).alias("kept"),
         "text_sha256",
     )
+
+
+def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its fingerprint over four-word shingles and its group of
+    fingerprints at most four bits apart: ``doc_id, fingerprint, component_id``."""
+    groups = simhash_dedup.near_duplicates(read(spark, base, "documents"), words=4, bits=4)
+    return groups.select(
+        F.col("id").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
