@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup, simhash_dedup
+from kavel.llm import exact_dedup, language, simhash_dedup
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -44,3 +44,17 @@ def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language, learnt from four fifths of the labelled ones.
+
+    The rest, those whose CRC-32 of the id is divisible by five, are marked
+    ``held_out``: ``doc_id, held_out, lang_pred, score, rejected``.
+    """
+    docs = read(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), language.identify(model, F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"
+    )
