@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup, language, simhash_dedup
+from kavel.llm import exact_dedup, language, mixing, simhash_dedup
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -58,3 +58,20 @@ def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), language.identify(model, F.col("text")).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"
     )
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix of half as many words again takes.
+
+    Sources weigh 5, 2 and 1 in turn and give at most twice their words:
+    ``doc_id, size, source_size, target, taken``, plus ``source`` and ``copies``.
+    """
+    return mixing.mix_copies(read(spark, base, "documents")).select(
+        "doc_id",
+        "mix.size",
+        "mix.source_size",
+        "mix.target",
+        (F.col("mix.copies") * F.col("mix.size")).alias("taken"),
+        "source",
+        "mix.copies",
+    )
