@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup, language, mixing, simhash_dedup
+from kavel.llm import exact_dedup, language, mixing, packing, simhash_dedup
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -75,3 +75,11 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
         "source",
         "mix.copies",
     )
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, one row per piece:
+    ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``."""
+    return packing.pack(read(spark, base, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
