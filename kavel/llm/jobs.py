@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup, language, mixing, packing, simhash_dedup
+from kavel.llm import exact_dedup, language, mixing, packing, secrets, simhash_dedup, spans
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -83,3 +83,21 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return packing.pack(read(spark, base, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def _span_digest(rows: DataFrame, base_kinds: list[str]) -> DataFrame:
+    """``id, spans`` rows as counts and a digest of the base kinds, and all spans written out."""
+    base = F.filter("spans", lambda s: s["kind"].isin(base_kinds))
+    return rows.select(
+        F.col("id").alias("doc_id"),
+        *[spans.count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(spans.written(base), 256).alias("base_sha256"),
+        spans.written(F.col("spans")).alias("spans"),
+    )
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds secrets: ``doc_id, n_assign, n_access, n_hex,
+    base_sha256, spans``; spans also hold keys and tokens of published formats."""
+    found = secrets.find_secrets(read(spark, base, "documents"))
+    return _span_digest(found, [rule.kind for rule in secrets.BASE_RULES])
