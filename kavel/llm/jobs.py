@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup, language, mixing, packing, secrets, simhash_dedup, spans
+from kavel.llm import exact_dedup, language, mixing, packing, pii, secrets, simhash_dedup, spans
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -101,3 +101,9 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     base_sha256, spans``; spans also hold keys and tokens of published formats."""
     found = secrets.find_secrets(read(spark, base, "documents"))
     return _span_digest(found, [rule.kind for rule in secrets.BASE_RULES])
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds personal data: ``doc_id, n_email, n_ip, n_card,
+    n_phone, base_sha256, spans``; spans also hold what the judge of looser forms adds."""
+    return _span_digest(pii.find_personal_data(read(spark, base, "documents")), list(pii.BASE_KINDS))

@@ -1,7 +1,7 @@
 """Finding pattern matches and their places with column expressions.
 
-A span is a struct ``kind, start, end, value``; places count code points from
-zero, and ``end`` is exclusive.
+A span is a struct ``kind, start, end, value, before``; places count code points
+from zero, ``end`` is exclusive, and ``before`` is the text just ahead of the match.
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPAN = "struct<kind:string,start:bigint,end:bigint,value:string>"
+SPAN = "struct<kind:string,start:bigint,end:bigint,value:string,before:string>"
+
+#: Code points of text kept ahead of a match.
+CONTEXT = 24
 
 
 def no_spans() -> Column:
@@ -25,12 +28,16 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
     their lengths add up to places. Texts without a match cost one search.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap).cast("long"))
+    gaps = F.transform(
+        F.split(text, pattern, -1), lambda gap: F.struct(F.length(gap).cast("long").alias("size"), F.right(gap, F.lit(CONTEXT)).alias("end"))
+    )
 
     def place(done: Column, one: Column) -> Column:
-        start = done["at"] + one["gap"]
+        start = done["at"] + one["gap"]["size"]
         end = start + F.length(one["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), one["value"].alias("value"))
+        span = F.struct(
+            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), one["value"].alias("value"), one["gap"]["end"].alias("before")
+        )
         return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
     placed = F.aggregate(
@@ -45,7 +52,10 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
 def in_order(spans: Column, kinds: Sequence[str]) -> Column:
     """Sorts spans by start, then by the order of ``kinds``, then by end."""
     rank = lambda s: F.array_position(F.array(*map(F.lit, kinds)), s["kind"])
-    keyed = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s.alias("span")))
+    names = [F.lit(n) for n in ("start", "rank", "end", "span")]
+    keyed = F.transform(
+        spans, lambda s: F.named_struct(names[0], s["start"], names[1], rank(s), names[2], s["end"], names[3], s)
+    )
     return F.transform(F.array_sort(keyed), lambda k: k["span"])
 
 
