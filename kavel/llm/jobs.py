@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup, language, mixing, packing, pii, secrets, simhash_dedup, spans
+from kavel.llm import exact_dedup, language, mixing, nearest, packing, pii, secrets, simhash_dedup, spans
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -107,3 +107,10 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Where every document holds personal data: ``doc_id, n_email, n_ip, n_card,
     n_phone, base_sha256, spans``; spans also hold what the judge of looser forms adds."""
     return _span_digest(pii.find_personal_data(read(spark, base, "documents")), list(pii.BASE_KINDS))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one, by inner product:
+    ``query_id, rank, vec_id, score``."""
+    found = nearest.nearest(read(spark, base, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.withColumnRenamed("id", "vec_id")
