@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup, language, mixing, nearest, packing, pii, secrets, simhash_dedup, spans
+from kavel.llm import exact_dedup, language, line_dedup, mixing, nearest, packing, pii, secrets, simhash_dedup, spans
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -114,3 +114,12 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     ``query_id, rank, vec_id, score``."""
     found = nearest.nearest(read(spark, base, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the runs of lines that stood in the corpus before:
+    ``doc_id, removed, runs, text``, the runs as ``first-last`` line numbers."""
+    docs = line_dedup.drop_repeated_runs(read(spark, base, "documents").select("doc_id", "text"), runs_column="runs")
+    lines = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"] + 1)
+    written = F.array_join(F.transform("runs", lambda r: F.concat_ws("-", r["first"], r["last"])), ",")
+    return docs.select("doc_id", F.coalesce(lines, F.lit(0)).alias("removed"), F.coalesce(written, F.lit("")).alias("runs"), "text")
