@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kavel.llm import exact_dedup, language, line_dedup, mixing, nearest, packing, pii, secrets, simhash_dedup, spans
+from kavel.llm import (
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    nearest,
+    packing,
+    passage_dedup,
+    pii,
+    secrets,
+    simhash_dedup,
+    spans,
+)
 
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -123,3 +135,10 @@ def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     lines = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"] + 1)
     written = F.array_join(F.transform("runs", lambda r: F.concat_ws("-", r["first"], r["last"])), ",")
     return docs.select("doc_id", F.coalesce(lines, F.lit(0)).alias("removed"), F.coalesce(written, F.lit("")).alias("runs"), "text")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of documents that stood in the corpus before:
+    ``doc_id, start, words, first_doc_id, places``."""
+    found = passage_dedup.repeated_passages(read(spark, base, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
