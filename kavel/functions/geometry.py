@@ -236,7 +236,8 @@ def areas_intersect_sql(a: str, a_box: str, b: str, b_box: str) -> str:
 
 def areas_share_interior_sql(a: str, a_box: str, b: str, b_box: str) -> str:
     """Areas overlap in more than their boundaries: edges cross properly, or a
-    vertex or edge midpoint of one lies strictly inside the other."""
+    vertex or edge midpoint of one lies strictly inside the other, or a point just
+    beside an edge of one lies inside both, as in areas that coincide."""
 
     def probes(geom: str, box: str) -> str:
         e = fresh("e")
@@ -244,12 +245,26 @@ def areas_share_interior_sql(a: str, a_box: str, b: str, b_box: str) -> str:
         edges = edges_near_sql(geom, box)
         return let(edges, lambda es: f"concat(transform({es}, {e} -> {e}.a), transform({es}, {e} -> {mid}))")
 
+    def beside(geom: str, box: str) -> str:
+        """Points a millimetre off either side of each edge's midpoint."""
+        e = fresh("e")
+        step = f"(0.001 / greatest(hypot({e}.b.x - {e}.a.x, {e}.b.y - {e}.a.y), 0.001))"
+        off = [
+            point_sql(
+                f"({e}.a.x + {e}.b.x) / 2 {sign} ({e}.b.y - {e}.a.y) * {step}",
+                f"({e}.a.y + {e}.b.y) / 2 {other} ({e}.b.x - {e}.a.x) * {step}",
+            )
+            for sign, other in ("-+", "+-")
+        ]
+        return f"flatten(transform({edges_near_sql(geom, box)}, {e} -> array({', '.join(off)})))"
+
     def exact(ibox: str) -> str:
-        q1, q2 = fresh("q"), fresh("q")
+        q1, q2, q3 = fresh("q"), fresh("q"), fresh("q")
+        both = f"exists({beside(a, ibox)}, {q3} -> {odd_crossings_sql(a, q3)} AND {odd_crossings_sql(b, q3)})"
         crossing = _any_edge_pair(edges_near_sql(a, ibox), edges_near_sql(b, ibox), segments_cross_sql)
         a_in_b = f"exists({probes(a, ibox)}, {q1} -> {area_strictly_contains_point_sql(b, q1)})"
         b_in_a = f"exists({probes(b, ibox)}, {q2} -> {area_strictly_contains_point_sql(a, q2)})"
-        return f"({crossing} OR {a_in_b} OR {b_in_a})"
+        return f"({crossing} OR {a_in_b} OR {b_in_a} OR {both})"
 
     return (
         f"({a} IS NOT NULL AND {b} IS NOT NULL AND {boxes_overlap_sql(a_box, b_box)}"

@@ -6,6 +6,8 @@ row), so every report first keeps each request id once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -286,10 +288,9 @@ def search_counts(
     (building, selected locality, selected postcode) rows of its result, as
     :func:`kavel.operators.search.building_search` returns them.
 
-    Searches with a box are driven from the buildings inside their box (a
-    grid join); searches without one from precomputed building-zone pairs of
-    the selected zones only, counted per zone before joining, so a popular
-    locality never multiplies its buildings by its searches.
+    Buildings are paired with the selected zones only and summed per zone and
+    grid cell before searches are joined, so neither a popular locality nor a
+    large box multiplies its buildings by its searches.
     """
     from kavel.session import materialize_all
 
@@ -335,48 +336,29 @@ def search_counts(
     # Used by several branches below; computed once, concurrently.
     bl, bp = materialize_all([(zone_pairs(locs, "lrow", sel_loc), "replay-pairs"), (zone_pairs(pcs, "prow", sel_pc), "replay-pairs")])
 
-    # Searches with a box: buildings inside the box, then zone factors per building.
-    boxes = s.where(F.col("box").isNotNull()).select("sig", F.col("box").alias("r_bbox"))
-    in_box = (
-        spatial.spatial_join(
-            b.select("bk", "bbox"), boxes, lambda: G.box_within("bbox", "r_bbox"), right_geom="r_bbox", cell=REQUEST_BOX_CELL
-        )
-        .select("sig", "bk")
-    )
-    (in_box,) = materialize_all([(in_box, "replay-in-box")])
-    flags = s.select("sig", F.col("loc").isNotNull().alias("has_loc"), F.col("pc").isNotNull().alias("has_pc"))
-
-    def factor(rows: DataFrame, pairs: DataFrame, sel: DataFrame, key: str, name: str) -> DataFrame:
-        hits = rows.join(pairs, "bk").join(sel, ["sig", key]).groupBy("sig", "bk").agg(F.count(F.lit(1)).alias(name))
-        return hits
-
-    boxed = in_box.join(flags, "sig")
-    lf = factor(in_box, bl, sel_loc, "lrow", "n_loc")
-    pf = factor(in_box, bp, sel_pc, "prow", "n_pc")
-    boxed = boxed.join(lf, ["sig", "bk"], "left").join(pf, ["sig", "bk"], "left")
-    weight = F.when(F.col("has_loc"), F.coalesce("n_loc", F.lit(0))).otherwise(1) * F.when(
-        F.col("has_pc"), F.coalesce("n_pc", F.lit(0))
-    ).otherwise(1)
-    box_counts = boxed.groupBy("sig").agg(F.sum(weight).alias("total"))
-
-    # Searches without a box.
-    nobox = s.where(F.col("box").isNull())
-    per_l = bl.groupBy("lrow").agg(F.count(F.lit(1)).alias("n"))
-    per_p = bp.groupBy("prow").agg(F.count(F.lit(1)).alias("n"))
-    loc_only = nobox.where(F.col("loc").isNotNull() & F.col("pc").isNull()).select("sig")
-    loc_counts = loc_only.join(sel_loc, "sig").join(per_l, "lrow").groupBy("sig").agg(F.sum("n").alias("total"))
-    pc_only = nobox.where(F.col("loc").isNull() & F.col("pc").isNotNull()).select("sig")
-    pc_counts = pc_only.join(sel_pc, "sig").join(per_p, "prow").groupBy("sig").agg(F.sum("n").alias("total"))
-    # Locality and postcode without a box: driven from the postcode area (the
-    # smaller zone), then each building's selected localities are counted.
-    both = nobox.where(F.col("loc").isNotNull() & F.col("pc").isNotNull()).select("sig")
-    pb = both.join(sel_pc, "sig").join(bp, "prow").groupBy("sig", "bk").agg(F.count(F.lit(1)).alias("n_pc"))
-    lb = factor(pb.select("sig", "bk"), bl, sel_loc, "lrow", "n_loc")
-    both_counts = pb.join(lb, ["sig", "bk"]).groupBy("sig").agg(F.sum(F.col("n_loc") * F.col("n_pc")).alias("total"))
-    all_b = b.agg(F.count(F.lit(1))).scalar()
-    none_counts = nobox.where(F.col("loc").isNull() & F.col("pc").isNull()).select("sig", all_b.alias("total"))
-
-    counted = box_counts.unionByName(loc_counts).unionByName(pc_counts).unionByName(both_counts).unionByName(none_counts)
+    # Buildings of each selected zone, and of each selected pair of zones, with their envelopes.
+    of_loc = bl.join(b, "bk").select("lrow", "bbox")
+    of_pc = bp.join(b, "bk").select("prow", "bbox")
+    of_both = bl.join(bp, "bk").join(b, "bk").select("lrow", "prow", "bbox")
+
+    def counted(searches: DataFrame, rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
+        """Sums over the zones of each search; whole zones are summed before they are joined."""
+        boxed = searches.where(F.col("box").isNotNull()).select(F.col("sig").alias("key"), "box", *by)
+        inside = spatial.count_inside(boxed, rows, by, REQUEST_BOX_CELL).select(F.col("key").alias("sig"), "n")
+        open_ = searches.where(F.col("box").isNull())
+        if not by:
+            return inside.unionByName(open_.select("sig", b.agg(F.count(F.lit(1))).scalar().alias("n")))
+        sums = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+        return inside.unionByName(open_.join(sums, list(by)).groupBy("sig").agg(F.sum("n").alias("n")))
+
+    loc, pc = F.col("loc").isNotNull(), F.col("pc").isNotNull()
+    parts = [
+        counted(s.where(~loc & ~pc).select("sig", "box"), b.select("bbox"), ()),
+        counted(s.where(loc & ~pc).select("sig", "box").join(sel_loc, "sig"), of_loc, ("lrow",)),
+        counted(s.where(~loc & pc).select("sig", "box").join(sel_pc, "sig"), of_pc, ("prow",)),
+        counted(s.where(loc & pc).select("sig", "box").join(sel_loc, "sig").join(sel_pc, "sig"), of_both, ("lrow", "prow")),
+    ]
+    counted = reduce(DataFrame.unionByName, parts).withColumnRenamed("n", "total")
     return s.select("sig").join(counted, "sig", "left").select("sig", F.coalesce("total", F.lit(0)).cast("long").alias("total"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kavel.functions import geometry as G
 from kavel.operators import spatial
+from kavel.session import materialize
 
 MAX_LIMIT = 1000
 DEFAULT_LIMIT = 50
@@ -159,7 +160,8 @@ def building_search(
         raise ValueError("how must be 'pairs' or 'semi'")
     b = Box.of(box)
     if how == "semi" and (locality is not None or postcode is not None):
-        keyed = buildings.withColumn("_row", F.monotonically_increasing_id())
+        # Written once, so that both sides of the semi join see the same row numbers.
+        keyed = materialize(buildings.withColumn("_row", F.monotonically_increasing_id()), "search-buildings")
         pairs = building_search(keyed, localities, postcodes, box, locality, postcode, extra=("_row",))
         once = keyed.join(pairs.select("_row"), "_row", "left_semi")
         if b is not None:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kavel.functions import geometry as G
+from kavel.session import materialize
 
 # Grid cell edge in metres for zone joins (localities, postcode areas).
 ZONE_CELL = 2000.0
@@ -115,7 +116,9 @@ def spatial_join(
     ``predicate`` is evaluated only on candidates whose envelopes overlap.
     """
     rk = "_rk"
-    right = right.withColumn(rk, F.monotonically_increasing_id())
+    # The right side is read by two branches that meet again on the row number, so
+    # it is written once: numbers given during a shuffle differ from run to run.
+    right = materialize(right.withColumn(rk, F.monotonically_increasing_id()), "join-side")
     if broadcast_right is None:
         broadcast_right = fits_broadcast(right, right_geom, right_box, cell)
 
@@ -130,6 +133,51 @@ def spatial_join(
     return candidates.join(right_rest, rk).where(predicate()).drop(rk)
 
 
+def count_inside(boxes: DataFrame, rows: DataFrame, by: tuple[str, ...] = (), cell: float = 5000.0) -> DataFrame:
+    """``key, n``: how many ``rows(bbox, *by)`` lie wholly inside each of ``boxes(key, box, *by)``.
+
+    A row counts for a box if both agree in the columns ``by``; a key with several
+    boxes gets their sum. Rows are summed per grid cell first. Cells wholly inside a
+    box contribute their sum, and only cells on its edge are tested row by row, so
+    a box never meets the rows in its interior. Boxes are clamped to the cells that
+    hold rows, however large they are.
+    """
+    low = lambda axis, box: F.floor(F.col(f"{box}.{axis}min") / cell).cast("long")
+    placed = materialize(
+        rows.where(F.col("bbox").isNotNull()).select(*by, "bbox", low("x", "bbox").alias("_cx"), low("y", "bbox").alias("_cy")), "count-rows"
+    )
+    at = [*by, "_cx", "_cy"]
+    cells = materialize(
+        placed.groupBy(*at).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.struct(
+                F.min("bbox.xmin").alias("xmin"), F.min("bbox.ymin").alias("ymin"), F.max("bbox.xmax").alias("xmax"), F.max("bbox.ymax").alias("ymax")
+            ).alias("_extent"),
+        ),
+        "count-cells",
+    )
+    ends = cells.agg(*[f(c).alias(f"{f.__name__}{c}") for c in ("_cx", "_cy") for f in (F.min, F.max)]).first()
+    if ends["min_cx"] is None:
+        return boxes.select("key", F.lit(0).cast("long").alias("n")).limit(0)
+
+    def span(axis: str) -> Column:
+        first = F.greatest(F.floor(F.col(f"box.{axis}min") / cell), F.lit(ends[f"min_c{axis}"])).cast("long")
+        last = F.least(F.floor(F.col(f"box.{axis}max") / cell), F.lit(ends[f"max_c{axis}"])).cast("long")
+        return F.when(first <= last, F.sequence(first, last))
+
+    met = (
+        boxes.where(F.col("box").isNotNull())
+        .withColumn("_cx", F.explode(span("x")))
+        .withColumn("_cy", F.explode(span("y")))
+        .join(cells, at)
+        .withColumn("_whole", F.expr(G.box_within_sql("_extent", "box")))
+    )
+    whole = met.where("_whole").select("key", "_n")
+    edge = met.where("NOT _whole").select("key", "box", *at).join(placed, at).where(F.expr(G.box_within_sql("bbox", "box")))
+    counted = edge.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    return whole.unionByName(counted).groupBy("key").agg(F.sum("_n").alias("n"))
+
+
 def self_pairs(
     df: DataFrame,
     key: str,

@@ -63,3 +63,58 @@ def test_self_pairs_each_pair_once(spark, shapes):
 def test_empty_and_inverted_boxes_join_nothing(spark):
     df = spark.createDataFrame([("a", (5.0, 5.0, 1.0, 1.0))], "k string, bbox struct<xmin:double,ymin:double,xmax:double,ymax:double>")
     assert spatial.with_cells(df, "bbox", 1.0).count() == 0
+
+
+@pytest.fixture
+def shuffling(spark):
+    """Joins without broadcasts and over many small partitions, as large tables run."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "13",
+    }
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_grid_join_with_a_shuffled_right_side(spark, shapes, shuffling):
+    left, right = shapes
+    rt = _table(spark, right, "z").repartition(7, F.rand()).select(F.col("k").alias("zk"), F.col("geom").alias("r_geom"), F.col("bbox").alias("r_bbox"))
+    pairs = spatial.spatial_join(
+        _table(spark, left, "b").repartition(5), rt, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"), cell=30.0, broadcast_right=False
+    )
+    want = Counter((f"b{i % 40}", f"z{j % 40}") for i, a in enumerate(left) for j, b in enumerate(right) if brute_intersects(a, b))
+    assert Counter((r.k, r.zk) for r in pairs.select("k", "zk").collect()) == want
+
+
+def test_counts_inside_boxes_of_any_size(spark):
+    rng = random.Random(5)
+    box = lambda x, y, w, h: (float(x), float(y), float(x + w), float(y + h))
+    kind = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
+    rows = [(box(rng.randint(0, 300), rng.randint(0, 300), rng.randint(0, 9), rng.randint(0, 9)), rng.randint(0, 2)) for _ in range(600)]
+    boxes = [(i, box(rng.randint(-50, 300), rng.randint(-50, 300), rng.randint(0, 250), rng.randint(0, 250)), rng.randint(0, 2)) for i in range(60)]
+    boxes += [(60, box(-1e12, -1e12, 3e12, 3e12), 1), (61, (9.0, 9.0, 1.0, 1.0), 1), (62, None, 1), (0, box(0, 0, 300, 300), 1)]
+    inside = lambda a, b: b and a[0] >= b[0] and a[1] >= b[1] and a[2] <= b[2] and a[3] <= b[3]
+    for by in ((), ("zone",)):
+        got = spatial.count_inside(
+            spark.createDataFrame(boxes, f"key int, box {kind}, zone int"), spark.createDataFrame(rows, f"bbox {kind}, zone int"), by, cell=20.0
+        )
+        want = Counter()
+        for key, b, zone in boxes:
+            want[key] += sum(bool(inside(r, b)) and (not by or z == zone) for r, z in rows)
+        assert {r.key: r.n for r in got.collect()} == {k: n for k, n in want.items() if n}
+
+
+def test_coinciding_areas_share_their_interior(spark):
+    square = [(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)]
+    finer = [(0.0, 0.0), (4.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)]
+    beside = [(x + 10.0, y) for x, y in square]
+    t = spark.createDataFrame([(n, [[s]], envelope([s])) for n, s in [("a", square), ("b", square), ("c", finer), ("d", beside)]], ROWS)
+    pairs = spatial.self_pairs(t, "k", lambda: G.areas_intersect("a_geom", "a_bbox", "b_geom", "b_bbox"))
+    shared = F.expr(G.areas_share_interior_sql("a_geom", "a_bbox", "b_geom", "b_bbox"))
+    got = {r.a_k + r.b_k: r.o for r in pairs.select("a_k", "b_k", shared.alias("o")).collect()}
+    assert got == {"ab": True, "ac": True, "bc": True, "ad": False, "bd": False, "cd": False}
