@@ -64,16 +64,25 @@ def resolve(vers: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     return won.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns if c not in keys])
 
 
-def snapshot(vers: DataFrame, object_type: str) -> DataFrame:
-    """The latest version of every object id, with ``end_date`` and ``active``."""
-    attrs = {
-        "Pand": ["status", "build_year", "doc_date"],
-        "Verblijfsobject": ["status", "purpose", "floor_area", "building_id", "address_id"],
-        "Woonplaats": ["name", "status"],
-    }[object_type]
-    cols = ["version", *attrs, "end_date", "active", "registered_at", "record_id"]
-    res = resolve(vers.where(F.col("id").isNotNull()), ["id"], cols)
-    return res.select("id", "version", *attrs, "end_date", "active")
+ATTRIBUTES = {
+    "Pand": ["status", "build_year", "doc_date"],
+    "Verblijfsobject": ["status", "purpose", "floor_area", "building_id", "address_id"],
+    "Woonplaats": ["name", "status"],
+}
+
+
+def snapshot_columns(object_type: str) -> list[str]:
+    return ["id", "version", *ATTRIBUTES[object_type], "end_date", "active"]
+
+
+def snapshot(vers: DataFrame, object_type: str, current: DataFrame | None = None) -> DataFrame:
+    """The latest version of every object id, with ``end_date`` and ``active``.
+
+    Versions are merged into the snapshot ``current`` if there is one. The
+    registration time and record id stay with each row, so that the result can
+    be merged into again.
+    """
+    return merge_snapshot(current, vers.select(*snapshot_columns(object_type), "registered_at", "record_id"))
 
 
 def merge_snapshot(current: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as _T
 
-from kavel.operators import search, zones
+from kavel import schemas
+from kavel.operators import ingest, search, zones
 from kavel.plans.register import Register
 
 T_DEDUPED = _T.StructType(
@@ -93,16 +93,30 @@ def busiest_building(reg: Register) -> str:
 # Ingest -------------------------------------------------------------------
 
 
-def ingest_buildings(spark: SparkSession, base: str) -> DataFrame:
-    return _reg(spark, base).buildings
+def _load(records: DataFrame, parse, schema, name: str, target: str | None, resume: bool) -> DataFrame:
+    """Write the parsed records to ``target`` and return the table as written."""
+    from kavel.session import fresh_dir
+    from kavel.sources import tables
+
+    spark = records.sparkSession
+    target = target or fresh_dir(spark, name)
+    tables.load_in_batches(records, parse, target, batches=4, resume=resume)
+    return tables.read_loaded(spark, target, schema)
+
+
+def ingest_buildings(spark: SparkSession, base: str, target: str | None = None, resume: bool = False) -> DataFrame:
+    """Write the buildings table, replacing an earlier load; ``resume`` goes on with a stopped one."""
+    return _load(_reg(spark, base).pand_xml, ingest.ingest_buildings, schemas.BUILDINGS, "buildings", target, resume)
 
 
-def ingest_units(spark: SparkSession, base: str) -> DataFrame:
-    return _reg(spark, base).units
+def ingest_units(spark: SparkSession, base: str, target: str | None = None, resume: bool = False) -> DataFrame:
+    """Write the units table, replacing an earlier load; ``resume`` goes on with a stopped one."""
+    return _load(_reg(spark, base).vbo_xml, ingest.ingest_units, schemas.UNITS, "units", target, resume)
 
 
-def ingest_localities(spark: SparkSession, base: str) -> DataFrame:
-    return _reg(spark, base).localities
+def ingest_localities(spark: SparkSession, base: str, target: str | None = None, resume: bool = False) -> DataFrame:
+    """Write the localities table, replacing an earlier load; ``resume`` goes on with a stopped one."""
+    return _load(_reg(spark, base).woonplaats_xml, ingest.ingest_localities, schemas.LOCALITIES, "localities", target, resume)
 
 
 def load_postcode_areas(spark: SparkSession, base: str) -> DataFrame:
@@ -291,22 +305,28 @@ def object_version_summary(spark: SparkSession, base: str) -> DataFrame:
     return history.object_version_summary(_all_versions(_reg(spark, base)))
 
 
-def merge_building_versions(spark: SparkSession, base: str) -> DataFrame:
+def _merge_versions(spark: SparkSession, base: str, object_type: str, target: str | None) -> DataFrame:
+    """Merge the extract's versions into the snapshot table at ``target`` and return it as written."""
     from kavel.operators import history
+    from kavel.session import fresh_dir
+    from kavel.sources import tables
 
-    return history.snapshot(_versions(_reg(spark, base), "Pand"), "Pand")
+    target = target or fresh_dir(spark, "snapshot")
+    current = tables.read_loaded(spark, target) if tables.latest_generation(spark, target) else None
+    merged = history.snapshot(_versions(_reg(spark, base), object_type), object_type, current)
+    return tables.replace_table(merged, target).select(*history.snapshot_columns(object_type))
 
 
-def merge_unit_versions(spark: SparkSession, base: str) -> DataFrame:
-    from kavel.operators import history
+def merge_building_versions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return _merge_versions(spark, base, "Pand", target)
 
-    return history.snapshot(_versions(_reg(spark, base), "Verblijfsobject"), "Verblijfsobject")
 
+def merge_unit_versions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return _merge_versions(spark, base, "Verblijfsobject", target)
 
-def merge_locality_versions(spark: SparkSession, base: str) -> DataFrame:
-    from kavel.operators import history
 
-    return history.snapshot(_versions(_reg(spark, base), "Woonplaats"), "Woonplaats")
+def merge_locality_versions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return _merge_versions(spark, base, "Woonplaats", target)
 
 
 def building_status_transitions(spark: SparkSession, base: str) -> DataFrame:
@@ -339,15 +359,19 @@ def extract_file_inventory(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def quarantine_bad_records(spark: SparkSession, base: str) -> DataFrame:
+def quarantine_bad_records(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the quarantine table, replacing an earlier one, and return it as written."""
     from kavel.operators import quality
+    from kavel.session import fresh_dir
+    from kavel.sources import tables
 
     reg = _reg(spark, base)
-    return (
+    bad = (
         quality.quarantine_bad_records(reg.pand_xml, "Pand")
         .unionByName(quality.quarantine_bad_records(reg.vbo_xml, "Verblijfsobject"))
         .unionByName(quality.quarantine_bad_records(reg.woonplaats_xml, "Woonplaats"))
     )
+    return tables.replace_table(bad, target or fresh_dir(spark, "quarantine"))
 
 
 def units_without_building(spark: SparkSession, base: str) -> DataFrame:
@@ -477,7 +501,6 @@ def approx_top_search_terms(spark: SparkSession, base: str) -> DataFrame:
 
 def requests_per_minute(spark: SparkSession, base: str) -> DataFrame:
     """Per-minute counts kept by a streaming query over the log, read back when it is done."""
-    from kavel import schemas
     from kavel.session import fresh_dir
     from kavel.streaming import jobs as S
 
@@ -683,12 +706,12 @@ def impute_floor_area(spark: SparkSession, base: str) -> DataFrame:
 # Publishing and streams ---------------------------------------------------
 
 
-def publish_register(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Load and write the buildings, units, localities and postcodes tables."""
+def publish_register(spark: SparkSession, base: str, target: str | None = None, resume: bool = False) -> DataFrame:
+    """Load and write the buildings, units, localities and postcodes tables; ``resume`` goes on with a stopped run."""
     from kavel.plans import publish
     from kavel.session import fresh_dir
 
-    return publish.publish_register(spark, base, target or fresh_dir(spark, "register"))
+    return publish.publish_register(spark, base, target or fresh_dir(spark, "register"), resume)
 
 
 def _stream_ingest(spark: SparkSession, base: str, table: str, object_type: str, parse, schema, name: str) -> DataFrame:
@@ -702,21 +725,14 @@ def _stream_ingest(spark: SparkSession, base: str, table: str, object_type: str,
 
 
 def stream_ingest_buildings(spark: SparkSession, base: str) -> DataFrame:
-    from kavel import schemas
-    from kavel.operators import ingest
-
     return _stream_ingest(spark, base, "pand_xml", "Pand", ingest.ingest_buildings, schemas.BUILDINGS, "stream-buildings")
 
 
 def stream_ingest_units(spark: SparkSession, base: str) -> DataFrame:
-    from kavel import schemas
-    from kavel.operators import ingest
-
     return _stream_ingest(spark, base, "vbo_xml", "Verblijfsobject", ingest.ingest_units, schemas.UNITS, "stream-units")
 
 
 def dedupe_request_log(spark: SparkSession, base: str) -> DataFrame:
-    from kavel import schemas
     from kavel.session import fresh_dir
     from kavel.streaming import jobs as S
 
@@ -727,7 +743,6 @@ def dedupe_request_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_replay_searches(spark: SparkSession, base: str) -> DataFrame:
-    from kavel import schemas
     from kavel.session import fresh_dir
     from kavel.streaming import jobs as S
 

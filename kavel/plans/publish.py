@@ -11,6 +11,8 @@ batch without loading any source file twice.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,44 +25,48 @@ from kavel.sources import tables
 TABLES = ("buildings", "units", "localities", "postcodes")
 
 _DONE = T.StructType([T.StructField("table", T.StringType()), T.StructField("rows_written", T.LongType())])
+_PROGRESS = "run long, table string, rows_written long"
 
 
-def _done(spark: SparkSession, target: str) -> dict[str, int]:
-    try:
-        rows = spark.read.schema(_DONE).json(f"{target}/_published").collect()
-    except Exception:
-        return {}
-    return {r.table: r.rows_written for r in rows}
+def _progress(spark: SparkSession, target: str) -> list:
+    rows = tables.rows_if_written(spark, f"{target}/_published", _PROGRESS)
+    return rows.collect() if rows else []
 
 
-def _mark(spark: SparkSession, target: str, table: str, rows: int) -> None:
-    spark.createDataFrame([(table, rows)], _DONE).coalesce(1).write.mode("append").json(f"{target}/_published")
+def _mark(spark: SparkSession, target: str, run: int, table: str | None, rows: int | None) -> None:
+    spark.createDataFrame([(run, table, rows)], _PROGRESS).coalesce(1).write.mode("append").json(f"{target}/_published")
 
 
 def publish_register(
     spark: SparkSession, base: str, target: str, resume: bool = False, batches: int = 8, preview: bool = True
 ) -> DataFrame:
-    """Write the four published tables under ``target``; returns (table, rows_written)."""
+    """Write the four published tables under ``target``; returns (table, rows_written).
+
+    Every run has a number of its own, and ``resume`` goes on with the last one:
+    it takes over only what that run has written.
+    """
     reg = Register(spark, base)
-    done = _done(spark, target) if resume else {}
-    if not resume:
-        # A fresh run starts a new progress record; the tables are rewritten below.
-        spark.createDataFrame([], _DONE).coalesce(1).write.mode("overwrite").json(f"{target}/_published")
+    progress = _progress(spark, target) if resume else []
+    run = max((r.run for r in progress), default=None)
+    done = {r.table: r.rows_written for r in progress if r.run == run and r.table}
+    if run is None:
+        run = time.time_ns() // 1000
+        _mark(spark, target, run, None, None)
 
     def finish(table: str, df: DataFrame) -> None:
         n = df.count()
-        _mark(spark, target, table, n)
+        _mark(spark, target, run, table, n)
         done[table] = n
         if preview:
             print(f"{table}: {n} rows")
             df.show(5, truncate=60)
 
     if "buildings" not in done:
-        tables.load_in_batches(reg.pand_xml, ingest.ingest_buildings, f"{target}/buildings", batches, resume)
+        tables.load_in_batches(reg.pand_xml, ingest.ingest_buildings, f"{target}/buildings", batches, resume=True, generation=run)
         finish("buildings", tables.read_loaded(spark, f"{target}/buildings", schemas.BUILDINGS))
     if "units" not in done:
         staged = f"{target}/_units_staged"
-        tables.load_in_batches(reg.vbo_xml, ingest.ingest_units, staged, batches, resume)
+        tables.load_in_batches(reg.vbo_xml, ingest.ingest_units, staged, batches, resume=True, generation=run)
         layout.write_clustered(tables.read_loaded(spark, staged, schemas.UNITS), f"{target}/units")
         finish("units", spark.read.parquet(f"{target}/units"))
     if "localities" not in done:

@@ -172,22 +172,31 @@ def register_sinks(spark: SparkSession) -> None:
     spark.dataSource.register(GeoParquetSource)
 
 
+def _replace_folder(spark: SparkSession, path: str) -> None:
+    """Leaves an empty folder, as Spark's overwrite mode does for its own formats."""
+    nothing = spark.createDataFrame([], "part int, value string")
+    nothing.write.mode("overwrite").partitionBy("part").text(path)
+
+
 def write_geojson(features: DataFrame, path: str, single_file: bool = False, column: str = "feature") -> None:
-    """Write Feature JSON text as FeatureCollection files under ``path``.
+    """Write Feature JSON text as FeatureCollection files under ``path``, replacing what it holds.
 
-    One collection per task; with ``single_file`` the rows are first brought
-    into one partition (meant for selections that fit one writer).
+    One collection per task; with ``single_file`` the finished features are
+    brought into one partition (meant for selections that fit one writer).
     """
     register_sinks(features.sparkSession)
     df = features.select(column)
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)
+    _replace_folder(features.sparkSession, path)
     df.write.format("kavel_geojson").mode("append").option("column", column).save(path)
 
 
 def write_geoparquet(df: DataFrame, path: str, geometry_column: str = "wkb", crs: str = "EPSG:28992", geometry_types=("Point",)) -> None:
-    """Write ``df`` as GeoParquet: zstd Parquet with a ``geo`` key naming the WKB column."""
+    """Write ``df`` as GeoParquet, zstd Parquet with a ``geo`` key naming the WKB column,
+    replacing what ``path`` holds."""
     register_sinks(df.sparkSession)
+    _replace_folder(df.sparkSession, path)
     (
         df.write.format("kavel_geoparquet")
         .mode("append")

@@ -1,13 +1,14 @@
 """Restartable table loads into a folder of Parquet files.
 
-A load splits its source records into batches by a hash of the source file,
-writes each batch to its own sub-folder with an atomic overwrite, and notes
-finished batches in an append-only manifest written through Spark. A load
-that stops part-way is resumed by running it again with ``resume=True``:
-finished batches are skipped and an interrupted one is rewritten whole, so
-every source file is loaded exactly once. A load with ``resume=False`` starts
-a new generation and leaves earlier ones untouched; readers always read the
-latest finished generation.
+A load splits its source records into batches of whole source files, writes each
+batch to its own sub-folder with an atomic overwrite, and notes finished batches
+in an append-only manifest written through Spark. Batches are ranges of file
+names, so the scan of each skips the row groups of the others and the source is
+read once in all. A load that stops part-way is resumed by running it again with
+``resume=True``: finished batches are skipped and an interrupted one is rewritten
+whole, so every source file is loaded exactly once. A finished load is never
+resumed; the next one starts a new generation and leaves earlier ones untouched.
+Readers always read the latest finished generation.
 """
 
 from __future__ import annotations
@@ -15,42 +16,44 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MANIFEST = T.StructType(
-    [
-        T.StructField("generation", T.LongType()),
-        T.StructField("batch", T.IntegerType()),
-        T.StructField("batches", T.IntegerType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
+_MANIFEST = "generation long, batch int, batches int, rows long"
+_PLAN = "batch int, first_file string, next_file string"
 
 
-def _manifest(spark: SparkSession, target: str) -> DataFrame | None:
+def rows_if_written(spark: SparkSession, path: str, schema: str | T.StructType, kind: str = "json") -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet."""
     try:
-        return spark.read.schema(_MANIFEST).json(f"{target}/_manifest")
-    except Exception:
+        return spark.read.schema(schema).format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def _finished(spark: SparkSession, target: str) -> list:
-    m = _manifest(spark, target)
-    return [] if m is None else m.collect()
+def _generations(spark: SparkSession, target: str) -> dict[int, tuple[set[int], int]]:
+    """The finished batches of every generation and how many it has."""
+    manifest = rows_if_written(spark, f"{target}/_manifest", _MANIFEST)
+    found: dict[int, tuple[set[int], int]] = {}
+    for r in manifest.collect() if manifest else []:
+        found.setdefault(r.generation, (set(), r.batches))[0].add(r.batch)
+    return found
 
 
 def latest_generation(spark: SparkSession, target: str) -> int | None:
     """The newest generation whose batches are all finished."""
-    rows = _finished(spark, target)
-    by_gen: dict[int, set] = {}
-    size: dict[int, int] = {}
-    for r in rows:
-        by_gen.setdefault(r.generation, set()).add(r.batch)
-        size[r.generation] = r.batches
-    done = [g for g, b in by_gen.items() if len(b) == size[g]]
-    return max(done) if done else None
+    return max((g for g, (done, size) in _generations(spark, target).items() if len(done) == size), default=None)
+
+
+def _plan(records: DataFrame, column: str, batches: int) -> DataFrame:
+    """Ranges of file names with about as many files each, or none; the last is open."""
+    names = sorted(r[0] for r in records.select(column).distinct().collect() if r[0] is not None)
+    firsts = [None] + [names[len(names) * k // batches] for k in range(1, batches) if names]
+    return records.sparkSession.createDataFrame(list(zip(range(len(firsts)), firsts, firsts[1:] + [None])), _PLAN)
 
 
 def load_in_batches(
@@ -60,31 +63,51 @@ def load_in_batches(
     batches: int = 8,
     resume: bool = False,
     batch_column: str = "source_file",
+    generation: int | None = None,
 ) -> int:
-    """Load ``transform(records)`` into ``target`` batch by batch; returns the generation."""
+    """Load ``transform(records)`` into ``target`` batch by batch; returns the generation.
+
+    With ``resume`` an unfinished load goes on: the one named by ``generation``,
+    or else the newest.
+    """
     spark = records.sparkSession
-    rows = _finished(spark, target)
-    gens = sorted({r.generation for r in rows})
-    if resume and gens:
-        generation = gens[-1]
-        batches = next(r.batches for r in rows if r.generation == generation)
-    else:
-        generation = int(time.time() * 1000)
-    done = {r.batch for r in rows if r.generation == generation}
-    bucket = F.pmod(F.xxhash64(F.col(batch_column)), F.lit(batches))
-    for b in range(batches):
-        if b in done:
+    known = _generations(spark, target)
+    if resume and generation is None:
+        generation = max((g for g, (done, size) in known.items() if len(done) < size), default=None)
+    generation = generation or time.time_ns() // 1000
+    root = f"{target}/gen-{generation}"
+    plan = rows_if_written(spark, f"{root}/_plan", _PLAN) if resume else None
+    if plan is None:
+        _plan(records, batch_column, batches).coalesce(1).write.mode("overwrite").json(f"{root}/_plan")
+        plan = spark.read.schema(_PLAN).json(f"{root}/_plan")
+    ranges = sorted(plan.collect())
+    name = F.col(batch_column)
+    for batch, first, following in ranges:
+        if batch in known.get(generation, (set(), 0))[0]:
             continue
-        part = transform(records.where(bucket == b))
-        path = f"{target}/gen-{generation}/batch-{b:05d}"
-        part.write.mode("overwrite").option("compression", "zstd").parquet(path)
-        n = spark.read.parquet(path).count()
-        spark.createDataFrame([(generation, b, batches, n)], _MANIFEST).coalesce(1).write.mode("append").json(
-            f"{target}/_manifest"
-        )
+        part = records
+        if following is not None:
+            part = part.where(name < following) if first is not None else part.where(name.isNull() | (name < following))
+        if first is not None:
+            part = part.where(name >= first)
+        _write_batch(transform(part), target, generation, batch, len(ranges))
     return generation
 
 
+def _write_batch(df: DataFrame, target: str, generation: int, batch: int, batches: int) -> None:
+    spark = df.sparkSession
+    path = f"{target}/gen-{generation}/batch-{batch:05d}"
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    row = (generation, batch, batches, spark.read.parquet(path).count())
+    spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("append").json(f"{target}/_manifest")
+
+
+def replace_table(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as the new content of ``target``, which it may itself read; returns it as written."""
+    _write_batch(df, target, time.time_ns() // 1000, 0, 1)
+    return read_loaded(df.sparkSession, target, df.schema)
+
+
 def read_loaded(spark: SparkSession, target: str, schema: T.StructType | None = None) -> DataFrame:
     """The rows of the latest finished generation of a batched load."""
     generation = latest_generation(spark, target)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from kavel import schemas
 from kavel.functions import xml as X
 from kavel.operators import requests as R
+from kavel.sources.tables import rows_if_written
 
 
 def read_landing_stream(
@@ -36,10 +37,8 @@ def _epoch_path(target: str, epoch: int) -> str:
 
 def read_epochs(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs written under ``target`` (empty when there are none)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/epoch-*")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = rows_if_written(spark, f"{target.rstrip('/')}/epoch-*", schema, "parquet")
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _run(query, wait: bool):
@@ -79,13 +78,13 @@ def start_ingest(
     return _run(writer.start(), wait and available_now)
 
 
-DEDUPE_DELAY = "6 hours"
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Each request id once, however late and in whatever order its rows arrive.
 
-
-def deduplicated(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Each request id once. Copies of a request are identical rows, so they share
-    ``logged_at``; a watermark on it bounds the state to the last ``delay``."""
-    return stream.withWatermark("logged_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+    No watermark drops anything, so the state holds one key per request; let a
+    long-running log keep it in the RocksDB state store.
+    """
+    return stream.dropDuplicates(["request_id"])
 
 
 def start_dedupe(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, wait: bool = True):
