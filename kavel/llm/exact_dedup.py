@@ -40,9 +40,9 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     bare = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), or_empty(text_column).alias("text")
     )
-    keyed = bare.withColumn("content", without_spaces(F.col("text"))).select(
+    keyed = bare.select("id", F.length("text").alias("original"), without_spaces(F.col("text")).alias("content")).select(
         "id",
-        "text",
+        "original",
         "content",
         F.length("content").alias("size"),
         F.xxhash64(F.substring("content", 1, OPENING)).alias("opening"),
@@ -50,7 +50,7 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     surviving = keyed.groupBy("size", "opening").count().where("count > 1").select("size", "opening")
     members = materialize(
         keyed.join(surviving, ["size", "opening"], "left_semi").select(
-            "id", F.length("text").alias("original"), F.sha2("content", 256).alias("digest")
+            "id", "original", F.sha2("content", 256).alias("digest")
         ),
         "exact-copies",
     )
