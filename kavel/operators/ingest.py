@@ -9,6 +9,8 @@ status is not filtered. All of it is one narrow stage: no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,12 +184,17 @@ def locality_fields(f: Fields, stride: int = 2) -> dict[str, str]:
     }
 
 
-def _unpack(df: DataFrame) -> DataFrame:
-    cols: list[Column | str] = [c for c in df.columns if c != "_shape"]
-    return df.select(*cols, F.col("_shape.geom").alias("geom"), F.col("_shape.bbox").alias("bbox"))
+def _parsed(records: DataFrame, fields: dict[str, str], columns: Sequence[str] | None) -> DataFrame:
+    """The typed table, or only its ``columns``: no other field is read from the text."""
+    shape = {"geom": F.col("_shape.geom").alias("geom"), "bbox": F.col("_shape.bbox").alias("bbox")}
+    names = [*(c for c in fields if c != "_shape"), *shape] if columns is None else list(columns)
+    needed = {("_shape" if c in shape else c): fields["_shape" if c in shape else c] for c in names}
+    if not needed:
+        return records.select()
+    return _select(records, needed).select(*[shape.get(c, c) for c in names])
 
 
-def ingest_buildings(records: DataFrame, stride: int = 3) -> DataFrame:
+def ingest_buildings(records: DataFrame, stride: int = 3, columns: Sequence[str] | None = None) -> DataFrame:
     """Current building versions: id, status, build_year, doc_date, geom, bbox.
 
     ``geom`` is the first coordinate list read as one exterior ring with
@@ -195,10 +202,10 @@ def ingest_buildings(records: DataFrame, stride: int = 3) -> DataFrame:
     not numeric, not a whole number of vertices, under four vertices or not
     closed. Holes and further rings are not kept.
     """
-    return _unpack(_select(records_of(records, PAND), building_fields(Fields(), stride)))
+    return _parsed(records_of(records, PAND), building_fields(Fields(), stride), columns)
 
 
-def ingest_units(records: DataFrame) -> DataFrame:
+def ingest_units(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current unit versions with main purpose, floor area, parent building,
     main address (never a secondary one) and point.
 
@@ -206,13 +213,13 @@ def ingest_units(records: DataFrame) -> DataFrame:
     missing or either number is not numeric. ``bbox`` is the point as a
     zero-size envelope.
     """
-    return _unpack(_select(records_of(records, UNIT), unit_fields(Fields())))
+    return _parsed(records_of(records, UNIT), unit_fields(Fields()), columns)
 
 
 def ingest_localities(records: DataFrame, stride: int = 2) -> DataFrame:
     """Current localities: id, name (as stored), status, doc_date and the first
     exterior ring of their area (x y pairs); holes and further surfaces dropped."""
-    return _unpack(_select(records_of(records, LOCALITY), locality_fields(Fields(), stride)))
+    return _parsed(records_of(records, LOCALITY), locality_fields(Fields(), stride), None)
 
 
 # Reference SQL (DuckDB) of the current units, buildings and localities, without

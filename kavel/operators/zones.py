@@ -48,6 +48,13 @@ def units_in_zones(units: DataFrame, zones: DataFrame, key: str, out_key: str) -
     return spatial.spatial_join(left, z, _contains_point).drop("r_geom")
 
 
+def units_in_localities(units: DataFrame, localities: DataFrame) -> DataFrame:
+    """Unit rows with every distinct locality id whose area holds the point, boundary included."""
+    tagged = units.withColumn("_u", F.monotonically_increasing_id())
+    once = units_in_zones(tagged, localities, "id", "locality_id").dropDuplicates(["_u", "locality_id"])
+    return once.select(F.col("id").alias("unit_id"), "locality_id", "purpose", "floor_area")
+
+
 def buildings_per_locality(pairs: DataFrame, localities: DataFrame) -> DataFrame:
     """Pairs and distinct buildings per locality id, zero for localities without buildings."""
     counts = pairs.groupBy("locality_id").agg(

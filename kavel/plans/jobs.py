@@ -80,7 +80,8 @@ def first_requested_id(reg: Register, collection: str) -> str:
 def busiest_building(reg: Register) -> str:
     """The building id that most unit rows refer to (ties: smallest id)."""
     row = (
-        reg.units.where(F.col("building_id").isNotNull())
+        reg.units_with("building_id")
+        .where(F.col("building_id").isNotNull())
         .groupBy("building_id")
         .count()
         .orderBy(F.desc("count"), "building_id")
@@ -132,6 +133,28 @@ def building_search(spark: SparkSession, base: str, box=None, locality=None, pos
     return search.building_search(reg.buildings, reg.localities, reg.postcodes, box, locality, postcode)
 
 
+def building_search_window(spark: SparkSession, base: str) -> DataFrame:
+    """The building search with a box, a locality and a postcode: the western half of
+    the most searched locality, and the postcode with most matches there."""
+    from kavel.session import materialize
+
+    reg = _reg(spark, base)
+    term = most_searched_locality(reg) or ""
+    ends = search.select_localities(reg.localities, term).agg(
+        F.min("bbox.xmin"), F.min("bbox.ymin"), F.max("bbox.xmax"), F.max("bbox.ymax")
+    ).first()
+    if ends[0] is None:
+        return search.building_search(reg.buildings, reg.localities, reg.postcodes).limit(0)
+    box = (ends[0], ends[1], (ends[0] + ends[2]) / 2, ends[3])
+    inside = search.building_search(reg.buildings, reg.localities, reg.postcodes, box, term, extra=("geom", "bbox")).drop("postcode")
+    inside = materialize(inside, "search-window")
+    areas = reg.postcodes_once()
+    busiest = (
+        zones.building_postcode_pairs(inside, areas).groupBy("postcode").count().orderBy(F.desc("count"), "postcode").limit(1).first()
+    )
+    return search.building_search(reg.buildings, reg.localities, areas, box, term, busiest["postcode"] if busiest else -1)
+
+
 def flagship_search(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
     """The first page of buildings intersecting the most searched locality."""
     reg = _reg(spark, base)
@@ -181,7 +204,7 @@ def units_strictly_within(spark: SparkSession, base: str, box=LAYOUT_WINDOW) ->
 
 
 def count_units_in_window(spark: SparkSession, base: str, box=LAYOUT_WINDOW) -> DataFrame:
-    units = search.units_strictly_within(_reg(spark, base).units, box)
+    units = search.units_strictly_within(_reg(spark, base).units_with("geom", "bbox"), box)
     return units.agg(F.count(F.lit(1)).cast("long").alias("unit_count"))
 
 
@@ -215,8 +238,8 @@ def units_of_building(spark: SparkSession, base: str, building_id: str | None =
 def collection_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts of the published collections and their sum."""
     reg = _reg(spark, base)
-    b = reg.buildings.agg(F.count(F.lit(1)).alias("n")).select(F.lit("panden").alias("collection"), "n")
-    u = reg.units.agg(F.count(F.lit(1)).alias("n")).select(F.lit("verblijfsobjecten").alias("collection"), "n")
+    b = reg.buildings_with().agg(F.count(F.lit(1)).alias("n")).select(F.lit("panden").alias("collection"), "n")
+    u = reg.units_with().agg(F.count(F.lit(1)).alias("n")).select(F.lit("verblijfsobjecten").alias("collection"), "n")
     both = b.unionByName(u)
     total = both.agg(F.sum("n").alias("n")).select(F.lit("total").alias("collection"), "n")
     return both.unionByName(total).select("collection", F.col("n").cast("long").alias("row_count"))
@@ -235,6 +258,12 @@ def building_postcode_pairs(spark: SparkSession, base: str) -> DataFrame:
     return zones.building_postcode_pairs(reg.buildings, reg.postcodes_once())
 
 
+def units_in_localities(spark: SparkSession, base: str) -> DataFrame:
+    """Every unit row with each locality whose area holds its point."""
+    reg = _reg(spark, base)
+    return zones.units_in_localities(reg.units_with("id", "purpose", "floor_area", "geom", "bbox"), reg.localities)
+
+
 def buildings_per_locality(spark: SparkSession, base: str) -> DataFrame:
     reg = _reg(spark, base)
     return zones.buildings_per_locality(zones.building_locality_pairs(reg.buildings, reg.localities), reg.localities)
@@ -378,14 +407,14 @@ def units_without_building(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import quality
 
     reg = _reg(spark, base)
-    return quality.units_without_building(reg.units, reg.buildings)
+    return quality.units_without_building(reg.units_with("id", "building_id"), reg.buildings_with("id"))
 
 
 def buildings_without_units(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import quality
 
     reg = _reg(spark, base)
-    return quality.buildings_without_units(reg.buildings, reg.units)
+    return quality.buildings_without_units(reg.buildings_with("id", "status"), reg.units_with("building_id"))
 
 
 def duplicate_current_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -400,7 +429,7 @@ def duplicate_current_ids(spark: SparkSession, base: str) -> DataFrame:
 def shared_main_addresses(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import quality
 
-    return quality.shared_main_addresses(_reg(spark, base).units)
+    return quality.shared_main_addresses(_reg(spark, base).units_with("id", "address_id"))
 
 
 # Profiles -----------------------------------------------------------------
@@ -410,7 +439,9 @@ def units_with_building(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import profiles
 
     reg = _reg(spark, base)
-    return profiles.units_with_building(reg.units, reg.buildings)
+    return profiles.units_with_building(
+        reg.units_with("id", "building_id", "purpose", "floor_area"), reg.buildings_with("id", "status", "build_year")
+    )
 
 
 def locality_purpose_mix(spark: SparkSession, base: str) -> DataFrame:
@@ -438,7 +469,7 @@ def locality_building_age(spark: SparkSession, base: str) -> DataFrame:
 def floor_area_by_purpose(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import profiles
 
-    return profiles.floor_area_by_purpose(_reg(spark, base).units)
+    return profiles.floor_area_by_purpose(_reg(spark, base).units_with("purpose", "floor_area"))
 
 
 def locality_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -451,19 +482,19 @@ def units_per_building_profile(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import profiles
 
     reg = _reg(spark, base)
-    return profiles.units_per_building_profile(reg.buildings, reg.units)
+    return profiles.units_per_building_profile(reg.buildings_with("id"), reg.units_with("building_id"))
 
 
 def footprint_metrics(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import profiles
 
-    return profiles.footprint_metrics(_reg(spark, base).buildings)
+    return profiles.footprint_metrics(_reg(spark, base).buildings_with("id", "geom"))
 
 
 def unit_density_grid(spark: SparkSession, base: str, cell: float = 1000.0) -> DataFrame:
     from kavel.operators import profiles
 
-    return profiles.unit_density_grid(_reg(spark, base).units, cell)
+    return profiles.unit_density_grid(_reg(spark, base).units_with("purpose", "geom"), cell)
 
 
 # Request log --------------------------------------------------------------
@@ -520,14 +551,14 @@ def resolve_requested_ids(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import requests
 
     reg = _reg(spark, base)
-    return requests.resolve_requested_ids(reg.requests, reg.buildings, reg.units)
+    return requests.resolve_requested_ids(reg.requests, reg.buildings_with("id"), reg.units_with("id"))
 
 
 def replay_unit_listings(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import requests
 
     reg = _reg(spark, base)
-    return requests.replay_unit_listings(reg.requests, reg.units)
+    return requests.replay_unit_listings(reg.requests, reg.units_with("building_id"))
 
 
 def replay_building_searches(spark: SparkSession, base: str) -> DataFrame:
@@ -567,7 +598,7 @@ def drawn_box_building_counts(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import reproject
 
     reg = _reg(spark, base)
-    return reproject.drawn_box_building_counts(reproject.drawn_box_windows(reg.drawn_boxes), reg.buildings)
+    return reproject.drawn_box_building_counts(reproject.drawn_box_windows(reg.drawn_boxes), reg.buildings_with("bbox"))
 
 
 def building_features_geojson(spark: SparkSession, base: str) -> DataFrame:
@@ -660,7 +691,7 @@ def cluster_units_layout(spark: SparkSession, base: str, out: str | None = None)
 def quadtree_tiles(spark: SparkSession, base: str, capacity: int = 10000) -> DataFrame:
     from kavel.operators import layout
 
-    pts = _reg(spark, base).units.where(F.col("geom").isNotNull()).select(F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
+    pts = _reg(spark, base).units_with("geom").where(F.col("geom").isNotNull()).select(F.col("geom.x").alias("x"), F.col("geom.y").alias("y"))
     return layout.quadtree_tiles(pts, capacity)
 
 
@@ -678,7 +709,7 @@ def approx_build_year_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def approx_floor_area_quantiles(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import estimates
 
-    return estimates.approx_floor_area_quantiles(_reg(spark, base).units)
+    return estimates.approx_floor_area_quantiles(_reg(spark, base).units_with("purpose", "floor_area"))
 
 
 def sample_buildings_per_locality(spark: SparkSession, base: str, k: int = 100, seed: int = 42) -> DataFrame:

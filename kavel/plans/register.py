@@ -52,6 +52,14 @@ class Register:
     def units(self) -> DataFrame:
         return ingest.ingest_units(self.vbo_xml)
 
+    def buildings_with(self, *columns: str) -> DataFrame:
+        """Buildings with only these columns; nothing else is parsed, and no column at all is enough to count."""
+        return ingest.ingest_buildings(self.pand_xml, columns=columns)
+
+    def units_with(self, *columns: str) -> DataFrame:
+        """Units with only these columns, as :meth:`buildings_with`."""
+        return ingest.ingest_units(self.vbo_xml, columns=columns)
+
     @cached_property
     def localities(self) -> DataFrame:
         return ingest.ingest_localities(self.woonplaats_xml)
