@@ -613,6 +613,36 @@ def unit_features_geojson(spark: SparkSession, base: str) -> DataFrame:
     return geojson.unit_features(_reg(spark, base).units)
 
 
+def unit_listing_documents(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
+    """The whole unit listing as the service's page documents, in WGS84."""
+    from kavel.operators import documents, geojson, reproject
+
+    units = reproject.reproject_points(_reg(spark, base).units, "EPSG:4326")
+    query = F.lit("crs=EPSG:4326")
+    return documents.page_documents(geojson.unit_features(units), ["id"], "/collections/verblijfsobjecten/items", limit, query)
+
+
+def building_search_documents(spark: SparkSession, base: str, locality: str | None = None, limit: int = 50) -> DataFrame:
+    """Every page of a locality's building search as the service's documents, in WGS84;
+    by default the most searched locality."""
+    from kavel.operators import documents, geojson, reproject
+
+    reg = _reg(spark, base)
+    term = locality or most_searched_locality(reg) or ""
+    found = search.building_search(reg.buildings, reg.localities, reg.postcodes, None, term, extra=("geom", "bbox"))
+    features = geojson.building_features(reproject.reproject_areas(found, "EPSG:4326"), "locality_id")
+    query = F.concat(F.lit("crs=EPSG:4326&woonplaats="), F.url_encode(F.lit(term)))
+    return documents.page_documents(features, ["id", "locality_id"], "/collections/panden/items", limit, query)
+
+
+def answer_item_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged request for one building or unit with its Feature in the CRS asked for."""
+    from kavel.operators import documents
+
+    reg = _reg(spark, base)
+    return documents.answer_item_requests(reg.requests, reg.buildings, reg.units)
+
+
 def export_buildings_geojson(
     spark: SparkSession,
     base: str,
