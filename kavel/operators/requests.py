@@ -6,6 +6,7 @@ row), so every report first keeps each request id once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from kavel.functions import geometry as G
 from kavel.functions.crs import TARGETS
 from kavel.operators import search, spatial
+from kavel.session import materialize, materialize_all
 
 BUILDING_SEARCH = "/collections/panden/items"
 UNIT_LISTING = "/collections/verblijfsobjecten/items"
@@ -277,106 +279,101 @@ def _search_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def search_counts(
-    signatures: DataFrame, buildings: DataFrame, localities: DataFrame, postcodes: DataFrame
-) -> DataFrame:
-    """Match counts of many building searches at once, as distributed joins.
+class SearchCounter:
+    """Counts the matches of many building searches at once, over a register staged once.
 
-    ``signatures`` has ``sig`` (a key) and the search parameters ``box``,
+    ``signatures`` have ``sig`` (a key) and the search parameters ``box``,
     ``loc`` (lower-cased trimmed text), ``loc_raw`` (trimmed text, compared
     with locality ids) and ``pc``. The count of a search is the number of
     (building, selected locality, selected postcode) rows of its result, as
     :func:`kavel.operators.search.building_search` returns them.
 
-    Buildings are paired with the selected zones only and summed per zone and
-    grid cell before searches are joined, so neither a popular locality nor a
-    large box multiplies its buildings by its searches.
+    Buildings are paired with zones and summed per zone and grid cell before
+    searches are joined, so neither a popular locality nor a large box multiplies
+    its buildings by its searches. If the searches to come are known, only the
+    zones that they select are paired.
     """
-    from kavel.session import materialize_all
-
-    # Independent inputs are written by concurrent Spark jobs, so small
-    # tables do not wait for each other.
-    b, locs, pcs, s = materialize_all(
-        [
-            (
-                buildings.where(F.col("id").isNotNull()).select("geom", "bbox").withColumn("bk", F.monotonically_increasing_id()),
-                "replay-buildings",
-            ),
-            (localities.withColumn("lrow", F.monotonically_increasing_id()), "replay-localities"),
-            (postcodes.withColumn("prow", F.monotonically_increasing_id()), "replay-postcodes"),
-            (signatures, "replay-searches"),
-        ]
-    )
-    # Any selection of zones is a subset of its table, so one probe of each
-    # whole (materialised) zone table bounds every selection's size.
-    small = {
-        "lrow": spatial.fits_broadcast(locs, "geom", "bbox", spatial.ZONE_CELL),
-        "prow": spatial.fits_broadcast(pcs, "geom", "bbox", spatial.ZONE_CELL),
-    }
-
-    sel_loc = (
-        s.where(F.col("loc").isNotNull())
-        .join(locs, F.lower(search.strip(locs["name"])) == s["loc"])
-        .select("sig", "lrow")
-        .unionByName(
-            s.where(F.col("loc").isNotNull()).join(locs, locs["id"] == s["loc_raw"]).select("sig", "lrow")
-        )
-        .distinct()
-    )
-    sel_pc = s.where(F.col("pc").isNotNull()).join(pcs, pcs["postcode"].cast("decimal(38,0)") == s["pc"]).select("sig", "prow")
 
-    def zone_pairs(zones: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-        chosen = zones.join(wanted.select(key).distinct(), key, "left_semi").where(F.col("geom").isNotNull())
-        z = chosen.select(key, F.col("geom").alias("r_geom"), F.col("bbox").alias("r_bbox"))
-        pairs = spatial.spatial_join(
-            b, z, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"), broadcast_right=small[key]
+    def __init__(self, buildings: DataFrame, localities: DataFrame, postcodes: DataFrame, signatures: DataFrame | None = None):
+        # Independent inputs are written by concurrent Spark jobs, so small
+        # tables do not wait for each other.
+        self.buildings, self.localities, self.postcodes = materialize_all(
+            [
+                (
+                    buildings.where(F.col("id").isNotNull()).select("geom", "bbox").withColumn("bk", F.monotonically_increasing_id()),
+                    "replay-buildings",
+                ),
+                (localities.withColumn("lrow", F.monotonically_increasing_id()), "replay-localities"),
+                (postcodes.withColumn("prow", F.monotonically_increasing_id()), "replay-postcodes"),
+            ]
         )
+        loc, pc = (None, None) if signatures is None else self._selected(signatures)
+        in_loc, in_pc = materialize_all(
+            [(self._pairs(self.localities, "lrow", loc), "replay-pairs"), (self._pairs(self.postcodes, "prow", pc), "replay-pairs")]
+        )
+        boxes = self.buildings.select("bk", "bbox")
+        # Buildings of each zone, and of each pair of zones, with their envelopes.
+        self.rows = {
+            ("lrow",): in_loc.join(boxes, "bk").select("lrow", "bbox"),
+            ("prow",): in_pc.join(boxes, "bk").select("prow", "bbox"),
+            ("lrow", "prow"): in_loc.join(in_pc, "bk").join(boxes, "bk").select("lrow", "prow", "bbox"),
+            (): boxes.select("bbox"),
+        }
+
+    def _selected(self, s: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The locality rows and postcode rows that each search selects."""
+        locs, pcs = self.localities, self.postcodes
+        named = s.where(F.col("loc").isNotNull())
+        by_name = named.join(locs, F.lower(search.strip(locs["name"])) == named["loc"]).select("sig", "lrow")
+        by_id = named.join(locs, locs["id"] == named["loc_raw"]).select("sig", "lrow")
+        coded = s.where(F.col("pc").isNotNull())
+        return by_name.unionByName(by_id).distinct(), coded.join(pcs, pcs["postcode"].cast("decimal(38,0)") == coded["pc"]).select("sig", "prow")
+
+    def _pairs(self, zones: DataFrame, key: str, wanted: DataFrame | None) -> DataFrame:
+        """``bk`` and ``key`` of every building that intersects a zone."""
+        if wanted is not None:
+            zones = zones.join(wanted.select(key).distinct(), key, "left_semi")
+        z = zones.where(F.col("geom").isNotNull()).select(key, F.col("geom").alias("r_geom"), F.col("bbox").alias("r_bbox"))
+        pairs = spatial.spatial_join(self.buildings, z, lambda: G.areas_intersect("geom", "bbox", "r_geom", "r_bbox"))
         return pairs.select("bk", key)
 
-    # Used by several branches below; computed once, concurrently.
-    bl, bp = materialize_all([(zone_pairs(locs, "lrow", sel_loc), "replay-pairs"), (zone_pairs(pcs, "prow", sel_pc), "replay-pairs")])
-
-    # Buildings of each selected zone, and of each selected pair of zones, with their envelopes.
-    of_loc = bl.join(b, "bk").select("lrow", "bbox")
-    of_pc = bp.join(b, "bk").select("prow", "bbox")
-    of_both = bl.join(bp, "bk").join(b, "bk").select("lrow", "prow", "bbox")
-
-    def counted(searches: DataFrame, rows: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    def _totals(self, searches: DataFrame, by: tuple[str, ...]) -> DataFrame:
         """Sums over the zones of each search; whole zones are summed before they are joined."""
         boxed = searches.where(F.col("box").isNotNull()).select(F.col("sig").alias("key"), "box", *by)
-        inside = spatial.count_inside(boxed, rows, by, REQUEST_BOX_CELL).select(F.col("key").alias("sig"), "n")
-        open_ = searches.where(F.col("box").isNull())
+        inside = spatial.count_inside(boxed, self.rows[by], by, REQUEST_BOX_CELL).select(F.col("key").alias("sig"), "n")
+        everywhere = searches.where(F.col("box").isNull())
+        sums = self.rows[by].groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
         if not by:
-            return inside.unionByName(open_.select("sig", b.agg(F.count(F.lit(1))).scalar().alias("n")))
-        sums = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-        return inside.unionByName(open_.join(sums, list(by)).groupBy("sig").agg(F.sum("n").alias("n")))
-
-    loc, pc = F.col("loc").isNotNull(), F.col("pc").isNotNull()
-    parts = [
-        counted(s.where(~loc & ~pc).select("sig", "box"), b.select("bbox"), ()),
-        counted(s.where(loc & ~pc).select("sig", "box").join(sel_loc, "sig"), of_loc, ("lrow",)),
-        counted(s.where(~loc & pc).select("sig", "box").join(sel_pc, "sig"), of_pc, ("prow",)),
-        counted(s.where(loc & pc).select("sig", "box").join(sel_loc, "sig").join(sel_pc, "sig"), of_both, ("lrow", "prow")),
-    ]
-    counted = reduce(DataFrame.unionByName, parts).withColumnRenamed("n", "total")
-    return s.select("sig").join(counted, "sig", "left").select("sig", F.coalesce("total", F.lit(0)).cast("long").alias("total"))
+            return inside.unionByName(everywhere.select("sig", sums.scalar().alias("n")))
+        return inside.unionByName(everywhere.join(sums, list(by)).groupBy("sig").agg(F.sum("n").alias("n")))
+
+    def __call__(self, signatures: DataFrame) -> DataFrame:
+        """``sig, total`` for every search."""
+        s = signatures
+        sel_loc, sel_pc = self._selected(s)
+        loc, pc = F.col("loc").isNotNull(), F.col("pc").isNotNull()
+        parts = [
+            self._totals(s.where(~loc & ~pc).select("sig", "box"), ()),
+            self._totals(s.where(loc & ~pc).select("sig", "box").join(sel_loc, "sig"), ("lrow",)),
+            self._totals(s.where(~loc & pc).select("sig", "box").join(sel_pc, "sig"), ("prow",)),
+            self._totals(s.where(loc & pc).select("sig", "box").join(sel_loc, "sig").join(sel_pc, "sig"), ("lrow", "prow")),
+        ]
+        totals = reduce(DataFrame.unionByName, parts)
+        return s.select("sig").join(totals, "sig", "left").select("sig", F.coalesce("n", F.lit(0)).cast("long").alias("total"))
 
 
-def replay_building_searches(
-    requests: DataFrame, buildings: DataFrame, localities: DataFrame, postcodes: DataFrame
-) -> DataFrame:
-    """Every logged building search re-run against the register.
+def answer_building_searches(requests: DataFrame, count: Callable[[DataFrame], DataFrame] | None, register=None) -> DataFrame:
+    """Every building search in ``requests`` with its validity and counts.
 
-    Invalid requests get the first failing check as ``reason`` and NULL counts;
-    valid ones the total the search reports and the size of the page it returns.
-    Identical searches are counted once.
+    Identical searches are counted once: by ``count``, or by a counter made for
+    just these searches over ``register`` (buildings, localities, postcodes).
     """
     r = _search_requests(requests)
     valid = F.col("reason").isNull()
     sig = F.to_json(F.struct("box", "loc", "loc_raw", F.col("pc").cast("string").alias("pc")))
     r = r.withColumn("sig", F.when(valid, sig))
-    signatures = r.where(valid).select("sig", "box", "loc", "loc_raw", "pc").dropDuplicates(["sig"])
-    counts = search_counts(signatures, buildings, localities, postcodes)
+    signatures = materialize(r.where(valid).select("sig", "box", "loc", "loc_raw", "pc").dropDuplicates(["sig"]), "replay-signatures")
+    counts = (count or SearchCounter(*register, signatures))(signatures)
     out = r.join(counts, "sig", "left")
     return out.select(
         "request_id",
@@ -387,6 +384,17 @@ def replay_building_searches(
     )
 
 
+def replay_building_searches(
+    requests: DataFrame, buildings: DataFrame, localities: DataFrame, postcodes: DataFrame
+) -> DataFrame:
+    """Every logged building search re-run against the register.
+
+    Invalid requests get the first failing check as ``reason`` and NULL counts;
+    valid ones the total the search reports and the size of the page it returns.
+    """
+    return answer_building_searches(requests, None, (buildings, localities, postcodes))
+
+
 # Reference SQL (DuckDB) of the log reports, over the raw ``api_requests`` table.
 
 _FAMILY_SQL = """CASE WHEN path = '/' THEN 'landing'

@@ -803,22 +803,31 @@ def dedupe_request_log(spark: SparkSession, base: str) -> DataFrame:
     return S.read_epochs(spark, f"{root}/table", T_DEDUPED)
 
 
-def stream_replay_searches(spark: SparkSession, base: str) -> DataFrame:
+def _stream_answers(spark: SparkSession, base: str, start) -> DataFrame:
+    """Run a stream of answers over the request log and read them back when it is done."""
     from kavel.session import fresh_dir
     from kavel.streaming import jobs as S
 
-    from kavel.session import materialize
-
-    reg = _reg(spark, base)
     root = fresh_dir(spark, "replay")
-    # The register is static while requests stream in: parse it once, not per micro-batch.
-    buildings = materialize(reg.buildings, "replay-register-buildings")
-    localities = materialize(reg.localities, "replay-register-localities")
     stream = S.read_landing_stream(spark, base, "api_requests.parquet", schemas.API_REQUESTS)
-    S.start_replay(stream, buildings, localities, reg.postcodes, f"{root}/table", f"{root}/_checkpoint")
+    start(stream, f"{root}/table", f"{root}/_checkpoint")
     return S.read_epochs(spark, f"{root}/table", T_REPLAY)
 
 
+def stream_replay_searches(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.streaming import jobs as S
+
+    reg = _reg(spark, base)
+    return _stream_answers(spark, base, lambda log, *to: S.start_replay(log, reg.buildings, reg.localities, reg.postcodes, *to))
+
+
+def replay_unit_listings_stream(spark: SparkSession, base: str) -> DataFrame:
+    from kavel.streaming import jobs as S
+
+    units = _reg(spark, base).units_with("building_id")
+    return _stream_answers(spark, base, lambda log, *to: S.start_listing_replay(log, units, *to))
+
+
 def _collection_counts_sql() -> str:
     from kavel.operators.ingest import CURRENT_BUILDINGS_SQL, CURRENT_UNITS_SQL
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from kavel import schemas
 from kavel.functions import xml as X
 from kavel.operators import requests as R
+from kavel.session import materialize
 from kavel.sources.tables import rows_if_written
 
 
@@ -99,6 +100,17 @@ def start_dedupe(stream: DataFrame, target: str, checkpoint: str, available_now:
     return _run(writer.start(), wait and available_now)
 
 
+def _answer(stream: DataFrame, path: str, answer: Callable[[DataFrame], DataFrame], target: str, checkpoint: str, available_now: bool, wait: bool):
+    """Write ``answer`` of each batch's new requests for ``path``."""
+
+    def batch(df: DataFrame, epoch: int) -> None:
+        answer(df).write.mode("overwrite").parquet(_epoch_path(target, epoch))
+
+    writer = deduplicated(stream.where(F.col("path") == path)).writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return _run(writer.start(), wait and available_now)
+
+
 def start_replay(
     stream: DataFrame,
     buildings: DataFrame,
@@ -109,16 +121,16 @@ def start_replay(
     available_now: bool = True,
     wait: bool = True,
 ):
-    """Answer each arriving building search against the (static) published register."""
+    """Answer each arriving building search against the published register, which is
+    static and therefore staged, and paired with its zones, before the stream starts."""
+    count = R.SearchCounter(buildings, localities, postcodes)
+    return _answer(stream, R.BUILDING_SEARCH, lambda df: R.answer_building_searches(df, count), target, checkpoint, available_now, wait)
 
-    def batch(df: DataFrame, epoch: int) -> None:
-        answers = R.replay_building_searches(df, buildings, localities, postcodes)
-        answers.write.mode("overwrite").parquet(_epoch_path(target, epoch))
 
-    searches = deduplicated(stream.where(F.col("path") == R.BUILDING_SEARCH))
-    writer = searches.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), wait and available_now)
+def start_listing_replay(stream: DataFrame, units: DataFrame, target: str, checkpoint: str, available_now: bool = True, wait: bool = True):
+    """Answer each arriving unit listing against the static units."""
+    known = materialize(units.select("building_id"), "listing-units")
+    return _answer(stream, R.UNIT_LISTING, lambda df: R.replay_unit_listings(df, known), target, checkpoint, available_now, wait)
 
 
 def start_requests_per_minute(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, wait: bool = True):

@@ -118,3 +118,10 @@ def test_streamed_replay_equals_the_batch_replay(spark, smoke_dir, tmp_path):
     batch = R.replay_building_searches(reg.requests, reg.buildings, reg.localities, reg.postcodes)
     cols = ["request_id", "valid", "reason", "total_feature_count", "returned"]
     assert _multiset(S.read_epochs(spark, f"{root}/t", batch.schema), cols) == _multiset(batch, cols)
+
+
+def test_streamed_unit_listings_equal_the_batch_replay(spark, smoke_dir):
+    from kavel.plans import jobs
+
+    streamed = jobs.replay_unit_listings_stream(spark, smoke_dir).collect()
+    assert sorted(map(str, streamed)) == sorted(map(str, jobs.replay_unit_listings(spark, smoke_dir).collect()))
