@@ -148,9 +148,9 @@ def mix_copies(
     )
     goals = materialize(targets(totals, weights, share, most), "mix-targets")
     solved = tilts(sizes, goals, most).select(F.col("source").alias("__s"), "tilt")
-    goals = goals.join(solved, F.col("source").eqNullSafe(F.col("__s")), "left").select(
-        F.struct("source", "source_size", "target", "tilt").alias("__goal")
-    )
+    goals = goals.join(solved, F.col("source").eqNullSafe(F.col("__s")), "left")
+    # Written, so that Spark knows how few rows there are and leaves the documents in place.
+    goals = materialize(goals.select(F.struct("source", "source_size", "target", "tilt").alias("__goal")), "mix-goals")
 
     chance = F.xxhash64(F.col(id_column), F.lit("mix")) / F.lit(2.0**64) + 0.5
     rated = (
