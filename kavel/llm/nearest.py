@@ -45,8 +45,9 @@ BUCKETS = 2048
 #: Width of a cell, in standard deviations of a projection.
 WIDTH = 1.5
 
-#: Vectors, and queries, that a task compares at once.
+#: Vectors, and queries, that a task holds at once, and queries that it multiplies at once.
 BLOCK = 8192
+QUERIES = 256
 
 #: Queries on which the distance of neighbours is measured.
 MEASURED = 64
@@ -200,17 +201,23 @@ def _search(vectors: DataFrame, queries: DataFrame, tables: Tables, k: int, quer
 
     def compare(stored: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         found = []
-        if len(stored) and len(asking):
-            stored = stored.sort_values("bucket")
-            matrix, ids, bucket = _matrix(stored["vector"]), stored["id"].to_numpy(), stored["bucket"].to_numpy()
-            for query, vector, visited in zip(asking["id"], asking["vector"], asking["bucket"]):
-                near = np.isin(bucket, visited)
-                own, names = matrix[near], ids[near]
-                scores = own @ vector
-                top = _top(scores, names, k)
-                exact = (own[top] * vector).sum(axis=1)  # the same for equal products, whatever the block
-                found.append(pd.DataFrame({"query": query, "neighbour": names[top], "score": exact}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "neighbour": [], "score": []})
+        matrix, ids = _matrix(stored["vector"]), stored["id"].to_numpy()
+        buckets, column = np.unique(stored["bucket"], return_inverse=True)
+        for at in range(0, len(asking) if len(stored) else 0, QUERIES):
+            part = asking.iloc[at : at + QUERIES]
+            queries = _matrix(part["vector"])
+            visited = np.stack([np.isin(buckets, v) for v in part["bucket"]])
+            scores = np.where(visited[:, column], queries @ matrix.T, -np.inf)
+            least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+            row, near = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+            ends = np.searchsorted(row, np.arange(len(part) + 1))
+            for query, first, last in zip(range(len(part)), ends, ends[1:]):
+                names = near[first:last]
+                top = names[_top(scores[query, names], ids[names], k)]
+                exact = (matrix[top] * queries[query]).sum(axis=1)  # the same for equal products, whatever the block
+                found.append((np.full(len(top), part["id"].iloc[query]), ids[top], exact))
+        query, neighbour, score = map(np.concatenate, zip(*found)) if found else ([], [], [])
+        return pd.DataFrame({"query": query, "neighbour": neighbour, "score": score})
 
     stored = (
         vectors.select("id", "vector")
