@@ -120,6 +120,30 @@ def ingest_localities(spark: SparkSession, base: str, target: str | None = None,
     return _load(_reg(spark, base).woonplaats_xml, ingest.ingest_localities, schemas.LOCALITIES, "localities", target, resume)
 
 
+def load_extract_files(
+    spark: SparkSession, building_files: str, unit_files: str, locality_files: str, target: str | None = None
+) -> DataFrame:
+    """Load buildings, units and localities straight from raw extract files.
+
+    Writes one table each under ``target``, replacing an earlier load, and returns
+    what they have in common: ``object_type, id, status, doc_date, bbox``.
+    """
+    from kavel.session import fresh_dir
+    from kavel.sources import landing, tables
+
+    target = target or fresh_dir(spark, "extract")
+    loaded = []
+    for name, files, tag, parse in (
+        ("buildings", building_files, ingest.PAND, ingest.ingest_buildings),
+        ("units", unit_files, ingest.UNIT, ingest.ingest_units),
+        ("localities", locality_files, ingest.LOCALITY, ingest.ingest_localities),
+    ):
+        table = tables.replace_table(parse(landing.read_xml_files(spark, files, tag)), f"{target}/{name}")
+        kind = F.lit(ingest.OBJECT_TYPES[tag]).alias("object_type")
+        loaded.append(table.select(kind, "id", "status", "doc_date", "bbox"))
+    return loaded[0].unionByName(loaded[1]).unionByName(loaded[2])
+
+
 def load_postcode_areas(spark: SparkSession, base: str) -> DataFrame:
     return _reg(spark, base).postcodes
 
