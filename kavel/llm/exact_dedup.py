@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kavel.llm.rows import drop_ids
 from kavel.llm.text import or_empty, without_spaces
 from kavel.session import materialize
 
@@ -65,5 +66,5 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document of each group of equal texts; all columns stay as they are."""
-    dropped = exact_copies(docs, id_column, text_column).where("id != keep_id").select(F.col("id").alias("__dropped"))
-    return docs.join(dropped, docs[id_column] == dropped["__dropped"], "left_anti")
+    dropped = exact_copies(docs, id_column, text_column).where("id != keep_id").select("id")
+    return drop_ids(docs, dropped, id_column)

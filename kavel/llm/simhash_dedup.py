@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kavel.llm.hamming import hamming_links
+from kavel.llm.rows import drop_ids
 from kavel.operators.graph import linked_components
 from kavel.session import materialize
 
@@ -85,5 +86,5 @@ def near_duplicates(docs: DataFrame, words: int, bits: int, id_column: str = "do
 
 def drop_near_duplicates(docs: DataFrame, words: int, bits: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document, the one with the smallest id, of each group."""
-    dropped = near_duplicates(docs, words, bits, id_column, text_column).where("id != component").select(F.col("id").alias("__dropped"))
-    return docs.join(dropped, docs[id_column] == dropped["__dropped"], "left_anti")
+    dropped = near_duplicates(docs, words, bits, id_column, text_column).where("id != component").select("id")
+    return drop_ids(docs, dropped, id_column)

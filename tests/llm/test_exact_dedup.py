@@ -4,9 +4,10 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from kavel.llm import jobs
+from kavel.llm import jobs, rows
 from kavel.llm.exact_dedup import drop_exact_copies
 
 LONG = "word " * 60_000
@@ -47,7 +48,9 @@ def test_matches_brute_force(spark, documents, corpus):
     assert len(got) == len(ROWS)
 
 
-def test_keeps_one_of_each_group_with_all_columns(documents):
+@pytest.mark.parametrize("sent", [0, 1_000_000])
+def test_keeps_one_of_each_group_with_all_columns(documents, monkeypatch, sent):
+    monkeypatch.setattr(rows, "SENT_IDS", sent)
     docs = documents(ROWS).withColumn("size", F.lit("mine")).withColumn("digest", F.lit(1)).withColumn("id", F.lit(2))
     left = drop_exact_copies(docs)
     assert left.columns == docs.columns
@@ -56,5 +59,5 @@ def test_keeps_one_of_each_group_with_all_columns(documents):
 
 def test_empty_table_and_repeated_rows(spark, documents, corpus):
     assert drop_exact_copies(documents([])).count() == 0
-    rows = jobs.exact_duplicates(spark, corpus(documents([(1, "x"), (1, "x"), (2, "x")]))).collect()
-    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in rows) == [(1, 1, 3), (1, 1, 3), (2, 1, 3)]
+    found = jobs.exact_duplicates(spark, corpus(documents([(1, "x"), (1, "x"), (2, "x")]))).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [(1, 1, 3), (1, 1, 3), (2, 1, 3)]
