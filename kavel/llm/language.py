@@ -31,7 +31,7 @@ UNKNOWN = "und"
 FEATURES = 1 << 13
 
 #: Distinct texts per language that the centroids are fitted on.
-SAMPLE = 1000
+SAMPLE = 500
 
 CENTROIDS = 4
 ROUNDS = 12
@@ -40,7 +40,7 @@ ROUNDS = 12
 TOLERANCE = 0.3
 
 _PIECE = 1 << 20
-_ROWS = 256
+_ROWS = 128
 
 
 @cache
@@ -50,7 +50,7 @@ def _letters() -> np.ndarray:
 
 def letter_sequences(text: str | None) -> np.ndarray:
     """Counts of the hashed three-letter sequences of the whole text."""
-    counts = np.zeros(FEATURES, np.int64)
+    counts = np.zeros(FEATURES, np.int32)
     for at in range(0, len(text or ""), _PIECE):
         codes = np.frombuffer(text[at : at + _PIECE].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
         letter = _letters()[codes]
@@ -62,13 +62,17 @@ def letter_sequences(text: str | None) -> np.ndarray:
         codes = np.concatenate(([0], words[: len(words) - (words[-1] == 0)], [0])).astype(np.uint32)
         mixed = (codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1]) * np.uint32(0x85EBCA77) + codes[2:]
         mixed = (mixed ^ mixed >> np.uint32(15)) * np.uint32(0xC2B2AE3D)
-        counts += np.bincount(mixed >> np.uint32(32 - 13), minlength=FEATURES)
+        counts += np.bincount(mixed >> np.uint32(32 - 13), minlength=FEATURES).astype(np.int32)
     return counts
 
 
 def _vectors(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    rows = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0).astype(np.float32) * rarity
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    rows = counts.astype(np.float32)
+    np.log(rows, out=rows, where=counts > 0)
+    np.add(rows, 1, out=rows, where=counts > 0)
+    rows *= rarity
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    return rows
 
 
 def _length_class(counts: np.ndarray) -> np.ndarray:
@@ -155,7 +159,7 @@ def fit(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -
             yield pd.DataFrame({"lang": batch["lang"], "mark": batch["mark"], "counts": [letter_sequences(t) for t in batch["text"]]})
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        counts = np.stack(group.sort_values("mark")["counts"].to_list())
+        counts = np.stack(group.sort_values("mark").pop("counts").to_list())
         counts = counts[counts.sum(axis=1) > 0]
         if not len(counts):
             return pd.DataFrame({"lang": [], "centre": [], "floors": []})
@@ -166,7 +170,7 @@ def fit(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": list(centres), "floors": [floors] * len(centres)})
 
     found = (
-        sample.mapInPandas(counted, "lang string, mark long, counts array<long>")
+        sample.mapInPandas(counted, "lang string, mark long, counts array<int>")
         .groupBy("lang")
         .applyInPandas(cluster, "lang string, centre array<float>, floors array<double>")
         .collect()
