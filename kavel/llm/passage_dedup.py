@@ -5,15 +5,15 @@ therefore end not only at line ends but also before every word whose hash is the
 smallest for ``REACH`` words around it: inside a shared passage the same paragraphs
 come out, whatever surrounds it.
 
-Paragraphs of equal content are one from the start. Others collide when they share
-the smallest hash of their word shingles in one of a few bands, as many as the
+Paragraphs of equal content are one from the start. Others collide when several
+smallest hashes of their word shingles are equal in one of a few bands, as many as the
 similarity asks for. Colliding paragraphs are verified by exact Jaccard similarity,
 links make components, and in each component every place but the first is a repeat.
 Repeats that adjoin make one passage; very short ones are common phrases and stay.
 
 A phrase that a third of the corpus holds is one content in a sum, never a group of
-rows that meet each other: in each band, contents are compared with the smallest
-and the largest of their bucket.
+rows that meet each other. Of the contents in a bucket every similar pair ends in one
+component; only pairs that can't be similar, or are joined already, go uncompared.
 
 Defined results for odd input: null and empty texts, and paragraphs with fewer words
 than a shingle, hold no repeats; rows without an id are ignored; a repeated row
@@ -25,6 +25,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,10 @@ SIMILARITY = 0.8
 #: Share of pairs at just that similarity that the bands must let collide.
 RECALL = 0.95
 
+#: Smallest hashes that must be equal for two contents to collide in a band. One is
+#: often that of a common phrase; with more, buckets are smaller and bands more.
+VALUES = 2
+
 #: Words on either side that a cut looks at.
 REACH = 6
 
@@ -48,12 +53,18 @@ REACH = 6
 PASSAGE = 15
 
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
-def bands(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Bands of one smallest hash each that reach ``recall`` at ``similarity``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+def bands(similarity: float = SIMILARITY, recall: float = RECALL, values: int = 1) -> int:
+    """Bands of ``values`` smallest hashes each that reach ``recall`` at ``similarity``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**values))
+
+
+#: A multiplier for word order, one for contents and one for each smallest hash.
+_ODD = np.array([xxhash.xxh3_64_intdigest(bytes([k])) | 1 for k in range(2 + VALUES * bands(values=VALUES))], np.uint64)
+
+#: Links that a task hands over at once.
+_OUTPUT = 10_000
 
 
 def _mixed(values: np.ndarray, by: int) -> np.ndarray:
@@ -86,10 +97,17 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return first, size, starts, shingles[inside]
 
 
+def _band_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One key per paragraph and band, made of the band's smallest hashes."""
+    keys = np.zeros((len(starts), bands(values=VALUES)), np.uint64)
+    for k in range(VALUES * keys.shape[1]):
+        band = k // VALUES
+        keys[:, band] = _mixed(keys[:, band], 0) + np.minimum.reduceat(_mixed(shingles, 2 + k), starts)
+    return keys
+
+
 def sketches(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One row per paragraph: ``id, nth, start, words, content, smallest, shingles``."""
-    wanted = bands()
-
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [paragraphs(text.as_py()) for text in batch.column("text")]
@@ -100,7 +118,7 @@ def sketches(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             counts = size - SHINGLE + 1
             starts = np.cumsum(counts) - counts
             content = np.add.reduceat(_mixed(shingles, 1), starts)
-            smallest = np.stack([np.minimum.reduceat(_mixed(shingles, 2 + band), starts) for band in range(wanted)], axis=1)
+            smallest = _band_keys(shingles, starts)
             lists = lambda at, values: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -109,7 +127,7 @@ def sketches(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                     pa.array(first.astype(np.int32)),
                     pa.array(size.astype(np.int32)),
                     pa.array(content.view(np.int64)),
-                    lists(np.arange(len(size) + 1) * wanted, smallest.ravel().view(np.int64)),
+                    lists(np.arange(len(size) + 1) * smallest.shape[1], smallest.ravel().view(np.int64)),
                     lists(np.append(starts, len(shingles)), (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                 ],
                 names=["id", "nth", "start", "words", "content", "smallest", "shingles"],
@@ -119,26 +137,62 @@ def sketches(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return narrow.mapInArrow(sketch, "id long, nth int, start int, words int, content long, smallest array<long>, shingles array<int>")
 
 
+def links_within(sets: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
+    """Pairs of similar sets, enough to join all that chains of such pairs connect.
+
+    Two similar sets have one of the rarest members of each in common, so only sets
+    that do are compared, and only while no chain joins them.
+    """
+    sets = [np.unique(members) for members in sets]
+    sizes = np.array([len(members) for members in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, member, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    member = member[np.lexsort((member, often[member], owner))]
+    place = np.arange(len(member)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = place <= (sizes - np.ceil(similarity * sizes - 1e-9))[owner]
+    member, owner = member[rare], owner[rare]
+    by_member = np.argsort(member, kind="stable")
+    holders, ends = owner[by_member], np.cumsum(np.bincount(member, minlength=len(often)))
+    chain = np.arange(len(sets))
+    for one, wanted in zip(owner.tolist(), member.tolist()):
+        near = holders[ends[wanted - 1] if wanted else 0 : ends[wanted]]
+        for other in near[(near > one) & (chain[near] != chain[one])].tolist():
+            if chain[other] == chain[one]:
+                continue
+            shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+            if shared >= similarity * (sizes[one] + sizes[other] - shared):
+                chain[chain == chain[other]] = chain[one]
+                yield one, other
+
+
 def similar_contents(found: DataFrame, similarity: float) -> DataFrame:
-    """``src, dst``: different contents that collide in a band and are similar enough."""
+    """``src, dst``: different contents that collide in a band and are similar enough.
+
+    Contents of a bucket that a chain of such pairs joins may lack a pair of their own.
+    """
     keyed = found.select("content", F.posexplode("smallest").alias("band", "least"))
-    buckets = (
-        keyed.groupBy("band", "least").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
-    )
-    pairs = (
-        keyed.join(buckets, ["band", "least"])
-        .select(F.col("content").alias("src"), F.explode(F.array("low", "high")).alias("dst"))
-        .where("src != dst")
-        .distinct()
-    )
-    pairs = materialize(pairs, "passage-pairs")
-    asked = pairs.select(F.explode(F.array("src", "dst")).alias("content")).distinct()
-    sets = found.join(asked, "content").groupBy("content").agg(F.first("shingles").alias("shingles"))
-    sets = materialize(sets, "passage-sets")
-    one = sets.select(F.col("content").alias("src"), F.col("shingles").alias("a"))
-    other = sets.select(F.col("content").alias("dst"), F.col("shingles").alias("b"))
-    shared = F.size(F.array_intersect("a", "b"))
-    return pairs.join(one, "src").join(other, "dst").where(shared >= similarity * F.size(F.array_union("a", "b"))).select("src", "dst")
+    buckets = keyed.groupBy("band", "least").agg(F.collect_set("content").alias("contents")).where(F.size("contents") > 1)
+    buckets = materialize(buckets, "passage-buckets").select("band", "least", F.explode("contents").alias("content"))
+    sets = found.join(buckets.select("content").distinct(), "content").groupBy("content").agg(F.first("shingles").alias("shingles"))
+    members = buckets.join(materialize(sets, "passage-sets"), "content").repartition("band", "least").sortWithinPartitions("band", "least")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            shingles = batch.column("shingles")
+            each = np.split(shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())[:-1])
+            yield from zip(zip(batch.column("band").to_pylist(), batch.column("least").to_pylist()), batch.column("content").to_pylist(), each)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        for _, bucket in groupby(rows(batches), lambda row: row[0]):
+            _, contents, each = zip(*bucket)
+            for one, other in links_within(each, similarity):
+                yield contents[one], contents[other]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(pairs(batches), _OUTPUT):
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*some)], names=["src", "dst"])
+
+    return members.select("band", "least", "content", "shingles").mapInArrow(link, "src long, dst long").distinct()
 
 
 def repeated_passages(

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from kavel.llm import jobs
 from kavel.llm import passage_dedup as module
 
@@ -41,8 +43,34 @@ def test_similar_paragraphs_are_linked(spark):
     assert links == {(1, 2)}
 
 
+def test_similar_paragraphs_are_linked_wherever_they_stand_in_a_bucket(spark):
+    phrase = list(range(8))
+    sets = [(k, [1], phrase + list(range(100 * k, 100 * k + 8))) for k in range(1, 40)]
+    sets[20] = (21, [1], sets[19][2][:-1])
+    found = spark.createDataFrame(sets, "content long, smallest array<long>, shingles array<int>")
+    assert {tuple(sorted(r)) for r in module.similar_contents(found, 0.8).collect()} == {(20, 21)}
+
+
+def test_links_join_what_all_pairs_join():
+    def joined(n, links):
+        chain = list(range(n))
+        for a, b in links:
+            chain = [chain[a] if c == chain[b] else c for c in chain]
+        return {frozenset(i for i in range(n) if chain[i] == c) for c in chain}
+
+    rng = random.Random(3)
+    for _ in range(100):
+        whole = rng.sample(range(60), 24)
+        sets = [np.array(rng.sample(whole, rng.randint(17, 24)) + rng.choices(range(60, 90), k=rng.randint(0, 3))) for _ in range(rng.randint(2, 25))]
+        alike = lambda a, b: len({*a} & {*b}) >= 0.8 * len({*a} | {*b})
+        every = [(i, j) for j in range(len(sets)) for i in range(j) if alike(sets[i].tolist(), sets[j].tolist())]
+        links = list(module.links_within(sets, 0.8))
+        assert {*links} <= {*every} and joined(len(sets), links) == joined(len(sets), every)
+
+
 def test_bands_and_word_removal():
     assert module.bands(0.8, 0.95) == 2 and module.bands(0.5, 0.95) == 5
+    assert module.bands(0.8, 0.95, 2) == 3 and module.bands(0.8, 0.95, 4) == 6
     assert module.without_words("a b\nc  d e", [(1, 2), (4, 1)]) == "a  d"
     assert module.without_words(None, []) is None
 
