@@ -20,6 +20,7 @@ pieces; an empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -53,10 +54,19 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
+def read_special(path: str | None = None) -> dict[str, int]:
+    """The special tokens that the JSON file beside the vocabulary adds, each one id wherever a text holds it."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as f:
+        return {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
 @lru_cache(1)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
+    return tiktoken.Encoding(
+        "byte-level", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens=dict(special)
+    )
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -164,13 +174,13 @@ def pack(
     ``end_id`` closes each document and counts among its ``doc_tokens``. A
     sequence is the pieces with its id in the order of ``offset``.
     """
-    ranks = read_ranks(vocabulary)
+    ranks, special = read_ranks(vocabulary), tuple(read_special(vocabulary).items())
 
     def tokenised(batches: Iterator[pa.RecordBatch], packer: Packer) -> Iterator[tuple]:
-        encoder = encoding(ranks)
+        encoder = encoding(ranks, special)
         for batch in batches:
             for document, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                 yield from packer.add(document.as_py(), ids)
         yield from packer.finish()
 

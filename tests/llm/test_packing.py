@@ -10,12 +10,11 @@ from tokenizers import Tokenizer
 
 from kavel.llm import jobs, packing
 
-ODD = [None, "", " ", "<|endoftext|>", "\U0001f600 é́", "don't 123\n\n  x ", " " * 5000, "long " * 30_000, "same text " * 300]
+ODD = [None, "", " ", "<|endoftext|>", "one <|endoftext|>\n two<|endoftext|><|endoftext", "\U0001f600 é́", "don't 123\n\n  x ", " " * 5000, "long " * 30_000, "same text " * 300]
 
 
 def reference_ids(text):
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return t.encode(text or "", add_special_tokens=False).ids + [1]
 
 
