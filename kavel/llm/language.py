@@ -37,7 +37,9 @@ CENTROIDS = 4
 ROUNDS = 12
 
 #: A text is rejected below this share of the cosine that nearly all sampled texts of its length reach.
-TOLERANCE = 0.3
+#: With one of four related languages left out of the labels, 0.6 rejects over 99% of its texts and
+#: under 0.3% of the others; 0.5 rejects only 40% of the English ones.
+TOLERANCE = 0.6
 
 _PIECE = 1 << 20
 _ROWS = 128

@@ -43,6 +43,15 @@ def test_filter_keeps_identified_rows_whole(documents):
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in left.collect()} == {9001, 9002, 9003, 9004}
 
 
+def test_unlabelled_language_in_the_same_script_is_rejected(documents):
+    rng = random.Random(5)
+    parts = "ka to mi ra lo wyr".split()  # invented, close to one of the labelled languages
+    unknown = [(5000 + i, " ".join("".join(rng.choices(parts, k=3)) for _ in range(rng.randint(20, 120))), "s", None) for i in range(100)]
+    learned = corpus_rows(rng, 600)
+    left = {r.doc_id for r in language.keep_identified(documents(learned + unknown)).collect()}
+    assert left >= {i for i, *_ in learned} and len(left) - len(learned) <= 5
+
+
 def test_without_labels_nothing_is_identified(documents):
     assert language.keep_identified(documents([])).count() == 0
     model = language.fit(documents([(1, "kato mira", "s", None)]))
