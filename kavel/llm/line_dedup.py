@@ -1,10 +1,11 @@
 """Removal of runs of lines that stood in the corpus before.
 
-A run counts as repeated when ``run`` or more successive lines, blank ones aside,
-occur earlier: in a document with a smaller id, or further up in the same one.
+A run counts as repeated when ``run`` or more successive lines, blank ones aside, or
+fewer with more than ``WORDS`` words, occur earlier: in a document with a smaller id,
+or further up in the same one.
 
-Winnowing finds where to look. Of every window of ``run`` lines the one with the
-smallest hash is a fingerprint, so two places that share a whole window share a
+Winnowing finds where to look. Windows are all runs of ``run`` lines and all shorter
+ones with enough words. Of every window the line with the smallest hash is a fingerprint, so two places that share a whole window share a
 fingerprint, while most lines are never compared. Only documents that share one are
 looked at closer: each of their windows is matched with its first place in the
 corpus, touching matches grow into whole runs, and all but the first go.
@@ -13,7 +14,7 @@ Every step sums or joins by hash. A line that a third of all documents hold is
 counted where it lies and joined with one row, never with its other places.
 
 Defined results for odd input: a null text stays null and an empty one empty;
-a text with fewer lines than a run is left as it is; rows that repeat an id are
+a text with too few lines and words for a run is left as it is; rows that repeat an id are
 taken for one document and all change alike; rows without an id stay as they are;
 other columns are kept, whatever their names.
 """
@@ -29,34 +30,50 @@ from kavel.session import materialize
 #: Successive lines that make a repeated run, at least.
 RUN = 3
 
+#: A run of more words than this needs no least number of lines.
+WORDS = 50
+
 
 def _lines(text: Column) -> Column:
-    """Number and hash of each line that isn't blank."""
+    """Number, hash and number of words of each line that isn't blank."""
     every = F.transform(
         F.split(text, "\n", -1),
-        lambda line, i: F.when(F.trim(line) != "", F.struct(i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"))),
+        lambda line, i: F.when(
+            F.trim(line) != "",
+            F.struct(i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"), F.regexp_count(line, F.lit(r"\S++")).alias("words")),
+        ),
     )
     return F.array_compact(every)
 
 
+def _words(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda n, line: n + line["words"])
+
+
 def _windows(lines: Column, run: int) -> Column:
-    """Each window of ``run`` successive lines."""
-    starts = F.when(F.size(lines) >= run, F.sequence(F.lit(1), F.size(lines) - run + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.slice(lines, i, F.lit(run)))
+    """Place and lines of each window: ``run`` successive lines, or fewer with more than ``WORDS`` words."""
+
+    def of(size: int) -> Column:
+        starts = F.when(F.size(lines) >= size, F.sequence(F.lit(1), F.size(lines) - size + 1)).otherwise(F.array().cast("array<int>"))
+        if size < run:
+            starts = F.filter(starts, lambda i: _words(F.slice(lines, i, F.lit(size))) > WORDS)
+        return F.transform(starts, lambda i: F.struct((i - 1).alias("at"), F.slice(lines, i, F.lit(size)).alias("lines")))
+
+    return F.concat(*map(of, range(1, run + 1)))
 
 
 def _fingerprints(lines: Column, run: int) -> Column:
     """The line with the smallest hash of every window, each place once."""
-    least = lambda window: F.array_min(F.transform(window, lambda x: F.struct(x["hash"].alias("hash"), x["line"].alias("line"))))
+    least = lambda window: F.array_min(F.transform(window["lines"], lambda x: F.struct(x["hash"].alias("hash"), x["line"].alias("line"))))
     return F.array_distinct(F.transform(_windows(lines, run), least))
 
 
 def repeated_runs(docs: DataFrame, run: int = RUN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, runs``: for each document with repeated runs, the ranges ``first, last`` of their lines."""
     hashed = materialize(
-        docs.where(F.col(id_column).isNotNull() & F.contains(F.col(text_column), F.lit("\n")))
+        docs.where(F.col(id_column).isNotNull())
         .select(F.col(id_column).alias("id"), _lines(F.col(text_column)).alias("lines"))
-        .where(F.size("lines") >= run),
+        .where((F.size("lines") >= run) | (_words(F.col("lines")) > WORDS)),
         "lines",
     )
     marks = hashed.select("id", F.explode(_fingerprints(F.col("lines"), run)).alias("mark")).select("id", F.col("mark.hash").alias("hash"))
@@ -65,18 +82,25 @@ def repeated_runs(docs: DataFrame, run: int = RUN, id_column: str = "doc_id", te
 
     windows = (
         hashed.join(close, "id")
-        .select("id", F.posexplode(_windows(F.col("lines"), run)).alias("at", "window"))
-        .select("id", "at", F.col("window")[0]["hash"].alias("opening"), F.xxhash64(F.transform("window", lambda x: x["hash"])).alias("hash"))
+        .select("id", F.explode(_windows(F.col("lines"), run)).alias("window"))
+        .select("id", "window.at", F.col("window.lines").alias("window"))
+        .select(
+            "id",
+            "at",
+            F.size("window").alias("size"),
+            F.col("window")[0]["hash"].alias("opening"),
+            F.xxhash64(F.transform("window", lambda x: x["hash"])).alias("hash"),
+        )
     )
     windows = materialize(windows, "line-windows")
     place = F.struct("id", "at")
-    firsts = windows.groupBy("opening", "hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("count")).where("count > 1")
+    firsts = windows.groupBy("size", "opening", "hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("count")).where("count > 1")
     # A window that overlaps its own first place, as in a row of equal lines, leaves that place whole.
-    start = F.when(F.col("id") == F.col("first.id"), F.greatest("at", F.col("first.at") + run)).otherwise(F.col("at"))
+    start = F.when(F.col("id") == F.col("first.id"), F.greatest("at", F.col("first.at") + F.col("size"))).otherwise(F.col("at"))
     later = (
-        windows.join(firsts, ["opening", "hash"])
+        windows.join(firsts, ["size", "opening", "hash"])
         .where(place > F.col("first"))
-        .select("id", F.explode(F.when(start < F.col("at") + run, F.sequence(start, F.col("at") + run - 1))).alias("at"))
+        .select("id", F.explode(F.when(start < F.col("at") + F.col("size"), F.sequence(start, F.col("at") + F.col("size") - 1))).alias("at"))
         .distinct()
     )
     steady = F.col("at") - F.row_number().over(Window.partitionBy("id").orderBy("at"))

@@ -49,6 +49,14 @@ def test_matches_plain_scan(spark, documents, corpus):
     assert all((r.removed > 0) == bool(r.runs) for r in got)
 
 
+def test_few_long_lines_are_a_run(documents):
+    line = lambda name, words: " ".join(f"{name}{k}" for k in range(words))
+    long, half, other, short = line("a", 51), line("b", 30), line("c", 21), line("d", 50)
+    texts = [long, long, f"x\n{long}\ny", f"{half}\n{other}", f"u\n{half}\n\n{other}", half, short, short, f"{long}\n{short}"]
+    left = {r.doc_id: r.text for r in drop_repeated_runs(documents(list(enumerate(texts)))).collect()}
+    assert [left[i] for i in range(9)] == [long, "", "x\ny", f"{half}\n{other}", "u", half, short, short, short]
+
+
 def test_columns_stay_and_odd_rows_pass(documents):
     text = "p\nq\nr"
     docs = documents([(1, text), (2, text + "\ns"), (None, text), (3, None), (3, "x")]).selectExpr("*", "1 as id", "2 as runs", "3 as line")
