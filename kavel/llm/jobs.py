@@ -18,9 +18,11 @@ from kavel.llm import (
     packing,
     passage_dedup,
     pii,
+    ranking,
     secrets,
     simhash_dedup,
     spans,
+    vector_dedup,
 )
 
 
@@ -142,3 +144,21 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     ``doc_id, start, words, first_doc_id, places``."""
     found = passage_dedup.repeated_passages(read(spark, base, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def best_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best: ``item_id, rank, doc_id, score``."""
+    found = ranking.best_documents(read(spark, base, "documents"), read(spark, base, "benchmark"), k=20)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def near_equal_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector with its group of vectors linked by a cosine of 0.95 or more:
+    ``vec_id, n_links, component_id, kept``."""
+    found = vector_dedup.near_equal(read(spark, base, "embeddings"), cosine=0.95)
+    return found.select(
+        F.col("id").alias("vec_id"),
+        F.col("links").alias("n_links"),
+        F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
