@@ -139,29 +139,31 @@ class Part:
         """A term's list in blocks: the documents, where each block starts, and the summaries."""
         if term not in self.opened:
             docs = self.list_docs[self.list_first[term] : self.list_first[term + 1]]
+            if len(docs) <= BLOCK:
+                return docs, np.array([0, len(docs)]), None
             centres = self.directions[docs[:: BLOCK]]
             block = np.argmax(self.directions[docs] @ centres.T, axis=1)
             order = np.argsort(block, kind="stable")
             docs, (_, block) = docs[order], np.unique(block[order], return_inverse=True)
             at, owner = self._postings(docs)
-            summaries = np.zeros((block[-1] + 1, len(self.most)), np.int64)
-            np.maximum.at(summaries, (block[owner], self.terms[at]), self.values[at])
-            self.opened[term] = docs, np.searchsorted(block, np.arange(block[-1] + 2)), summaries
+            summaries = np.zeros((block[-1] + 1) * len(self.most), np.int64)
+            np.maximum.at(summaries, block[owner] * len(self.most) + self.terms[at], self.values[at])
+            self.opened[term] = docs, np.searchsorted(block, np.arange(block[-1] + 2)), summaries.reshape(-1, len(self.most))
         return self.opened[term]
 
-    def search(self, asked: np.ndarray, repeats: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents of this part."""
+    def search(self, asked: np.ndarray, repeats: np.ndarray, k: int, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents of this part that score ``least`` or more."""
         wanted = np.zeros(len(self.most), np.int64)
         wanted[asked] = repeats
         order = np.argsort(-wanted[asked] * self.most[asked], kind="stable")
         reach = np.cumsum((wanted[asked] * self.most[asked])[order][::-1])[::-1]  # of a list and all after it
         seen = np.zeros(len(self.ids), bool)
-        best, scores, least = np.zeros(0, np.int64), np.zeros(0, np.int64), 1
+        best, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for term, possible in zip(asked[order], reach):
             if possible < least:
                 break
             docs, starts, summaries = self.blocks(term)
-            bounds = summaries[:, asked] @ wanted[asked]
+            bounds = np.array([possible]) if summaries is None else summaries[:, asked] @ wanted[asked]
             promising = np.argsort(-bounds, kind="stable")
             at = 0
             while at < len(promising) and bounds[promising[at]] >= least:
@@ -172,8 +174,8 @@ class Part:
                 found = found[~seen[found]]
                 seen[found] = True
                 postings, owner = self._postings(found)
-                total = np.zeros(len(found), np.int64)
-                np.add.at(total, owner, self.values[postings] * wanted[self.terms[postings]])
+                # sums of whole numbers, exact in doubles up to 2**53
+                total = np.bincount(owner, self.values[postings] * wanted[self.terms[postings]], len(found)).astype(np.int64)
                 best, scores = np.concatenate([best, found]), np.concatenate([scores, total])
                 top = np.lexsort((best, -scores))
                 if self.repeated:
@@ -181,8 +183,9 @@ class Part:
                 top = top[:k]
                 best, scores = best[top], scores[top]
                 if len(best) == k:
-                    least = max(1, scores[-1])
-        return self.ids[best], scores
+                    least = max(least, scores[-1])
+        good = scores >= least
+        return self.ids[best[good]], scores[good]
 
 
 def _search(counted: DataFrame, searches: Searches, k: int) -> DataFrame:
