@@ -200,15 +200,14 @@ def _search(counted: DataFrame, searches: Searches, k: int) -> DataFrame:
         return pd.concat(found)
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, count = [], 0
+        held = None
         for batch in batches:
-            held.append(batch)
-            count += len(batch)
-            if count >= PART:
-                yield answer(pd.concat(held))
-                held, count = [], 0
-        if held:
-            yield answer(pd.concat(held))
+            held = batch if held is None else pd.concat([held, batch])
+            while len(held) >= PART:
+                yield answer(held.iloc[:PART])
+                held = held.iloc[PART:]
+        if held is not None and len(held):
+            yield answer(held)
 
     return counted.where(F.size("terms") > 0).mapInPandas(parts, "text int, id long, score long")
 
