@@ -2,7 +2,7 @@
 
     python -m kavel list
     python -m kavel run building_locality_pairs --base /data/landing --out /data/out/pairs
-    python -m kavel publish --base /data/landing --target /data/register [--resume]
+    python -m kavel publish --base /data/landing --target /data/register [--resume | --add]
 
 ``run`` writes the job's result as zstd Parquet to ``--out`` (or shows the
 first rows when no output is given). The session comes from the environment
@@ -24,8 +24,9 @@ def _job_names() -> list[str]:
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "base"]:
+        params = inspect.signature(fn).parameters
+        given = [p for p, what in params.items() if what.default is what.empty]
+        if given == ["spark", "base"]:
             names.append(name)
     return sorted(names)
 
@@ -52,7 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     pub = sub.add_parser("publish", help="load and write the published register tables")
     pub.add_argument("--base", required=True)
     pub.add_argument("--target", required=True)
-    pub.add_argument("--resume", action="store_true")
+    how = pub.add_mutually_exclusive_group()
+    how.add_argument("--resume", action="store_true", help="go on with a full publication that stopped")
+    how.add_argument("--add", action="store_true", help="add the extract files that came since the last publication")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -62,7 +65,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "publish":
         from kavel.plans import publish
 
-        publish.publish_register(spark, args.base, args.target, resume=args.resume).show()
+        if args.add:
+            publish.publish_new_files(spark, args.base, args.target).show()
+        else:
+            publish.publish_register(spark, args.base, args.target, resume=args.resume).show()
         return
     if args.job not in _job_names():
         parser.error(f"unknown job {args.job!r}")

@@ -275,6 +275,22 @@ def areas_share_interior_sql(a: str, a_box: str, b: str, b_box: str) -> str:
 # Measures ------------------------------------------------------------------
 
 
+def area_distance_sql(geom: str, p: str) -> str:
+    """Distance from a point to an area: 0 inside it, else the shortest one to its outline."""
+
+    def square(q: str) -> str:
+        ring, i, e, t = fresh("ring"), fresh("i"), fresh("e"), fresh("t")
+        along = f"(({q}.x - {e}.a.x) * ({e}.b.x - {e}.a.x) + ({q}.y - {e}.a.y) * ({e}.b.y - {e}.a.y))"
+        length = f"(pow({e}.b.x - {e}.a.x, 2) + pow({e}.b.y - {e}.a.y, 2))"
+        share = f"CASE WHEN {length} = 0 THEN 0D ELSE least(1D, greatest(0D, {along} / {length})) END"
+        off = f"pow({e}.a.x + {t} * ({e}.b.x - {e}.a.x) - {q}.x, 2) + pow({e}.a.y + {t} * ({e}.b.y - {e}.a.y) - {q}.y, 2)"
+        edges = f"transform({_edge_indices(ring)}, {i} -> named_struct('a', get({ring}, {i}), 'b', get({ring}, {i} + 1)))"
+        squares = f"transform({edges}, {e} -> transform(array({share}), {t} -> {off})[0])"
+        return f"array_min(transform(flatten({geom}), {ring} -> array_min({squares})))"
+
+    return let(p, lambda q: f"CASE WHEN {odd_crossings_sql(geom, q)} THEN 0D ELSE sqrt({square(q)}) END")
+
+
 def ring_area_sql(ring: str) -> str:
     """Absolute planar area of a closed ring by the shoelace formula."""
     acc, i = fresh("acc"), fresh("i")

@@ -326,6 +326,14 @@ def units_outside_footprint(spark: SparkSession, base: str) -> DataFrame:
     return zones.units_outside_footprint(reg.units, reg.buildings)
 
 
+def nearest_building(spark: SparkSession, base: str) -> DataFrame:
+    """Every current unit with the building nearest to its point, and whether that is the one it is registered in."""
+    from kavel.operators import nearest
+
+    reg = _reg(spark, base)
+    return nearest.nearest_building(reg.units_with("id", "building_id", "geom"), reg.buildings_with("id", "geom", "bbox"))
+
+
 def building_blocks(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import graph
 
@@ -400,6 +408,16 @@ def buildings_as_of(spark: SparkSession, base: str, date: str = DEFAULT_AS_OF) -
     return history.buildings_as_of(_versions(_reg(spark, base), "Pand"), date)
 
 
+def register_changes(spark: SparkSession, base: str, earlier: str = DEFAULT_AS_OF, later: str = "2025-12-08") -> DataFrame:
+    """Every building, unit and locality that differs between two dates, and in which fields."""
+    from kavel.operators.changes import changes
+
+    reg = _reg(spark, base)
+    found = changes(reg.pand_xml, ingest.PAND, earlier, later)
+    found = found.unionByName(changes(reg.vbo_xml, ingest.UNIT, earlier, later))
+    return found.unionByName(changes(reg.woonplaats_xml, ingest.LOCALITY, earlier, later))
+
+
 # Quality ------------------------------------------------------------------
 
 
@@ -631,6 +649,13 @@ def building_features_geojson(spark: SparkSession, base: str) -> DataFrame:
     return geojson.building_features(_reg(spark, base).buildings)
 
 
+def building_map_tiles(spark: SparkSession, base: str, zoom: int = 12) -> DataFrame:
+    """The tiles of the web map, each with all buildings that its part of the map shows."""
+    from kavel.operators import tiles
+
+    return tiles.building_tiles(_reg(spark, base).buildings, zoom)
+
+
 def unit_features_geojson(spark: SparkSession, base: str) -> DataFrame:
     from kavel.operators import geojson
 
@@ -799,6 +824,13 @@ def publish_register(spark: SparkSession, base: str, target: str | None = None,
     return publish.publish_register(spark, base, target or fresh_dir(spark, "register"), resume)
 
 
+def publish_new_files(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Add the extract files that came since the last publication to the register under ``target``."""
+    from kavel.plans import publish
+
+    return publish.publish_new_files(spark, base, target)
+
+
 def _stream_ingest(spark: SparkSession, base: str, table: str, object_type: str, parse, schema, name: str) -> DataFrame:
     from kavel.session import fresh_dir
     from kavel.streaming import jobs as S

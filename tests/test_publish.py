@@ -1,4 +1,5 @@
 import os
+import shutil
 from collections import Counter
 
 import pytest
@@ -52,6 +53,43 @@ def test_publish_writes_four_tables_and_a_rerun_replaces_them(spark, smoke_dir,
     assert _rows(out["buildings"]) == _rows(reg.buildings)
 
 
+def _delivery(spark, smoke_dir, folder, files):
+    """The landing tables as the first so many of five extract files each."""
+    os.makedirs(folder)
+    shutil.copyfile(f"{smoke_dir}/postcode_areas.parquet", f"{folder}/postcode_areas.parquet")
+    for name in publish.EXTRACTS.values():
+        df = spark.read.parquet(f"{smoke_dir}/{name}.parquet")
+        df.withColumn("source_file", F.concat(F.lit("file "), F.col("record_id") % 5)).where(F.col("record_id") % 5 < files).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_any_split_of_the_files_publishes_the_same_tables(spark, smoke_dir, tmp_path, monkeypatch):
+    reg, target = Register(spark, smoke_dir), str(tmp_path / "register")
+    first, second, whole = (_delivery(spark, smoke_dir, tmp_path / str(n), n) for n in (1, 3, 5))
+    publish.publish_register(spark, first, target, preview=False)
+    before = publish.read_published(spark, target)["buildings"].count()
+
+    write = publish._write_table
+    monkeypatch.setattr(publish, "_write_table", lambda table, *rest, **more: write(table, *rest, **more) if table == "buildings" else 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        publish.publish_new_files(spark, second, target)
+    monkeypatch.setattr(publish, "_write_table", write)
+    assert publish.read_published(spark, target)["buildings"].count() == before
+
+    total = {}
+    for base in (second, whole, whole):
+        rows = {r.table: r for r in publish.publish_new_files(spark, base, target).collect()}
+        for table, r in rows.items():
+            assert r.rows_total == total.get(table, r.rows_total - r.rows_appended) + r.rows_appended
+            total[table] = r.rows_total
+    assert all((r.files_added, r.rows_appended) == (0, 0) for r in rows.values())
+    out = publish.read_published(spark, target)
+    assert _rows(out["buildings"]) == _rows(reg.buildings)
+    assert _rows(out["units"]) == _rows(reg.units)
+    assert _rows(out["localities"]) == _rows(reg.localities)
+    assert _rows(out["postcodes"]) == _rows(reg.postcodes)
+
+
 def test_clustered_units_are_in_curve_order_and_skip_row_groups(spark, data_dir, tmp_path):
     import pyarrow.parquet as pq
 

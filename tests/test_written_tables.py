@@ -20,12 +20,11 @@ from kavel.streaming import jobs as streams
 def two_registers(spark, smoke_dir, tmp_path):
     """The landing tables, and a later delivery that holds half of the buildings and units."""
     later = tmp_path / "later"
-    shutil.copytree(smoke_dir, later)
+    later.mkdir()
+    for name in ("woonplaats_xml", "postcode_areas"):
+        shutil.copyfile(f"{smoke_dir}/{name}.parquet", later / f"{name}.parquet")
     for name in ("pand_xml", "vbo_xml"):
-        half = spark.read.parquet(f"{smoke_dir}/{name}.parquet").where("record_id % 2 = 0")
-        half.write.mode("overwrite").parquet(f"{later}/{name}.new")
-        os.rename(f"{later}/{name}.parquet", f"{later}/{name}.old")
-        os.rename(f"{later}/{name}.new", f"{later}/{name}.parquet")
+        spark.read.parquet(f"{smoke_dir}/{name}.parquet").where("record_id % 2 = 0").write.parquet(f"{later}/{name}.parquet")
     return smoke_dir, str(later)
 
 
@@ -36,7 +35,7 @@ def test_a_stopped_publication_resumes_with_its_own_data(spark, two_registers, t
     load = tables.load_in_batches
 
     def stops_at_units(records, parse, to, *args, **kwargs):
-        if "_units" in to:
+        if "/units" in to:
             raise RuntimeError("stopped part-way")
         return load(records, parse, to, *args, **kwargs)
 
