@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -82,29 +83,37 @@ def load_in_batches(
         plan = spark.read.schema(_PLAN).json(f"{root}/_plan")
     ranges = sorted(plan.collect())
     name = F.col(batch_column)
-    for batch, first, following in ranges:
-        if batch in known.get(generation, (set(), 0))[0]:
-            continue
+
+    def write(batch: int, first: str | None, following: str | None) -> tuple:
         part = records
         if following is not None:
             part = part.where(name < following) if first is not None else part.where(name.isNull() | (name < following))
         if first is not None:
             part = part.where(name >= first)
-        _write_batch(transform(part), target, generation, batch, len(ranges))
+        return _write_batch(transform(part), target, generation, batch, len(ranges))
+
+    # batches run side by side; each is noted as soon as it is written, one after another
+    left = [r for r in ranges if r[0] not in known.get(generation, (set(), 0))[0]]
+    with ThreadPoolExecutor(max_workers=max(1, len(left))) as pool:
+        for done in as_completed([pool.submit(write, *r) for r in left]):
+            _note_batch(spark, target, done.result())
     return generation
 
 
-def _write_batch(df: DataFrame, target: str, generation: int, batch: int, batches: int) -> None:
-    spark = df.sparkSession
+def _write_batch(df: DataFrame, target: str, generation: int, batch: int, batches: int) -> tuple:
+    """Write one batch and return its row of the manifest."""
     path = f"{target}/gen-{generation}/batch-{batch:05d}"
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    row = (generation, batch, batches, spark.read.parquet(path).count())
+    return generation, batch, batches, df.sparkSession.read.schema(df.schema).parquet(path).count()
+
+
+def _note_batch(spark: SparkSession, target: str, row: tuple) -> None:
     spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("append").json(f"{target}/_manifest")
 
 
 def replace_table(df: DataFrame, target: str) -> DataFrame:
     """Write ``df`` as the new content of ``target``, which it may itself read; returns it as written."""
-    _write_batch(df, target, time.time_ns() // 1000, 0, 1)
+    _note_batch(df.sparkSession, target, _write_batch(df, target, time.time_ns() // 1000, 0, 1))
     return read_loaded(df.sparkSession, target, df.schema)
 
 
