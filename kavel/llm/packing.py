@@ -22,6 +22,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -39,6 +40,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space from which on they are merged by themselves: the splitter's stack
+#: ends at about a million. Their last character belongs to what follows them.
+_LONG_SPACE = re.compile(r"([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,})(?=[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|$)")
+
 #: Rests that are packed together.
 BLOCK = 4096
 
@@ -69,6 +74,19 @@ def encoding(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> tiktoke
     )
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text, special tokens included."""
+    if len(text) < 100_000 or not _LONG_SPACE.search(text):
+        return encoder.encode_to_numpy(text, allowed_special="all")
+    found, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found.append(encoder.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        found.append(np.array(encoder._encode_single_piece(text[run.start() : end]), np.uint32))
+        at = end
+    return np.concatenate([*found, encoder.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
     """How many rests of each length, of those in ``counts``, fill ``room`` with the least slack."""
     reach, steps, goal = 1, [], 1 << room
@@ -180,7 +198,7 @@ def pack(
         encoder = encoding(ranks, special)
         for batch in batches:
             for document, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(encoder, text.as_py() or ""), end_id).astype("<u4")
                 yield from packer.add(document.as_py(), ids)
         yield from packer.finish()
 

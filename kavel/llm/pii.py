@@ -38,6 +38,9 @@ TRAINING = 20_000
 #: Share of a generator's selections on held-out values that a rule must agree with.
 PRECISION = 0.98
 
+#: Characters of text in which overlapping spans are looked for together.
+STRETCH = 64
+
 #: Steps of the score threshold.
 STEPS = 200
 
@@ -130,8 +133,21 @@ def features(span: Column) -> Column:
     return array_to_vector(F.array(*[n.cast("double") for n in numbers]))
 
 
-def _overlaps(found: Column, span: Column) -> Column:
-    return F.exists(found, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+def _proposed(found: DataFrame) -> DataFrame:
+    """``row, span, label``: every proposal, labelled 1 if a span of the rules overlaps it.
+
+    Spans meet in the stretches of text that they touch, each of which holds few.
+    """
+
+    def touched(start: str, end: str) -> Column:
+        return F.explode(F.expr(f"sequence({start} div {STRETCH}, ({end} - 1) div {STRETCH})"))
+
+    wide = found.select("row", F.posexplode("wide").alias("nth", "span"))
+    places = wide.select("row", "nth", "span.start", "span.end", touched("span.start", "span.end").alias("stretch"))
+    rules = found.select("row", F.explode("base").alias("rule"))
+    rules = rules.select("row", F.col("rule.start").alias("from"), F.col("rule.end").alias("to"), touched("rule.start", "rule.end").alias("stretch"))
+    agreed = places.join(rules, ["row", "stretch"]).where("from < end AND start < to").select("row", "nth", F.lit(1.0).alias("label")).distinct()
+    return wide.join(agreed, ["row", "nth"], "left").select("row", "span", F.coalesce("label", F.lit(0.0)).alias("label"))
 
 
 @dataclass
@@ -186,10 +202,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         ),
         "personal-data",
     )
-    proposed = found.select("row", "base", F.explode("wide").alias("span"))
-    examples = materialize(
-        proposed.select("row", "span", _overlaps(F.col("base"), F.col("span")).cast("double").alias("label")), "personal-data-proposals"
-    ).withColumn("features", features(F.col("span")))
+    examples = materialize(_proposed(found), "personal-data-proposals").withColumn("features", features(F.col("span")))
     judge = fit_judge(examples)
     if judge is None:
         return found.select("id", F.col("base").alias("spans"))

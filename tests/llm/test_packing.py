@@ -73,3 +73,10 @@ def test_empty_table_and_ids_that_are_null(documents):
     assert packing.pack(documents([])).count() == 0
     docs = documents([(None, "a"), (2**60 + 1, "b")]).selectExpr("*", "1 as ids", "2 as start")
     assert {r.doc_id for r in packing.pack(docs).collect()} == {None, 2**60 + 1}
+
+
+def test_very_long_white_space():
+    encoder = packing.encoding(packing.read_ranks(), tuple(packing.read_special().items()))
+    run = " " * 2_000_000
+    for text in (run, f"one{run}two", f"{run}\n\nthree", f"a{run[:150_000]}\t{run[:150_000]}b <|endoftext|>{run[:120_000]}", f"{run[:120_000]}\n", f"x \n{run[:99_999]}."):
+        assert packing.token_ids(encoder, text).tolist() == reference_ids(text)[:-1]
