@@ -1,9 +1,9 @@
 """Repeated passages inside documents, by MinHash over paragraphs cut by content.
 
-A passage that many documents share may stand in the middle of a line. Paragraphs
-therefore end not only at line ends but also before every word whose hash is the
-smallest for ``REACH`` words around it: inside a shared passage the same paragraphs
-come out, whatever surrounds it.
+A passage that many documents share may stand in the middle of a line, or be wrapped
+into other lines elsewhere. Line ends therefore mean nothing: a paragraph begins at
+every word whose hash is the smallest for ``REACH`` words around it. Inside a shared
+passage the same paragraphs come out, whatever surrounds it.
 
 Paragraphs of equal content are one from the start. Others collide when several
 smallest hashes of their word shingles are equal in one of a few bands, as many as the
@@ -15,7 +15,7 @@ A phrase that a third of the corpus holds is one content in a sum, never a group
 rows that meet each other. Of the contents in a bucket every similar pair ends in one
 component; only pairs that can't be similar, or are joined already, go uncompared.
 
-Defined results for odd input: null and empty texts, and paragraphs with fewer words
+Defined results for odd input: null and empty texts, and texts with fewer words
 than a shingle, hold no repeats; rows without an id are ignored; a repeated row
 repeats itself, and its passages are reported once; other columns are ignored.
 """
@@ -72,25 +72,29 @@ def _mixed(values: np.ndarray, by: int) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
+def _spaced(cuts: np.ndarray, end: int) -> np.ndarray:
+    """Where paragraphs begin: at the cuts that leave each one a shingle long at least."""
+    kept = [0]
+    for at in cuts.tolist():
+        if at - kept[-1] >= SHINGLE and end - at >= SHINGLE:
+            kept.append(at)
+    return np.array(kept)
+
+
 def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word, number of words and first shingle of each paragraph that has a
-    shingle, and the hashes of all their shingles."""
-    lines = [_WORDS.findall(line) for line in (text or "").encode().split(b"\n")]
-    words = [w for line in lines for w in line]
+    """First word, number of words and first shingle of each paragraph, and the hashes
+    of all their shingles. Paragraphs cover all words of a text that has a shingle."""
+    words = _WORDS.findall((text or "").encode())
     if len(words) < SHINGLE:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     padded = np.pad(hashed, REACH, constant_values=np.uint64(2**64 - 1))
     cut = np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1).min(axis=1) == hashed
-    ends = np.cumsum([len(line) for line in lines])
-    cut[np.concatenate(([0], ends[ends < len(words)]))] = True
-    first = np.flatnonzero(cut)
+    first = _spaced(np.flatnonzero(cut), len(words))
     size = np.diff(np.append(first, len(words)))
     shingles = np.zeros(len(words) - SHINGLE + 1, np.uint64)
     for k in range(SHINGLE):
         shingles = _mixed(shingles, 0) + hashed[k : k + len(shingles)]
-    long = size >= SHINGLE
-    first, size = first[long], size[long]
     counts = size - SHINGLE + 1
     starts = np.cumsum(counts) - counts
     inside = np.repeat(first - starts, counts) + np.arange(counts.sum())

@@ -77,3 +77,22 @@ def test_bands_and_word_removal():
 
 def test_empty_table(documents):
     assert module.repeated_passages(documents([])).count() == 0
+
+
+def test_text_in_short_lines_is_found(spark, documents, corpus):
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    lines = lambda some: "\n".join(" ".join(some[i : i + 4]) for i in range(0, len(some), 4))
+    verse = words(200)
+    docs = [(1, lines(words(33) + verse + words(21))), (2, lines(words(50))), (3, lines(words(10) + verse)), (4, lines(words(6)))]
+    got = jobs.repeated_passages(spark, corpus(documents(docs))).collect()
+    assert {r.doc_id for r in got} == {3} and sum(r.words for r in got) >= 170
+    assert all(r.start >= 10 and r.first_doc_id == 1 for r in got)
+
+
+def test_paragraphs_cover_every_word():
+    rng = random.Random(9)
+    for n in (5, 6, 40, 400):
+        text = "".join(rng.choice("abcdef") * 3 + rng.choice(" \n") for _ in range(n))
+        first, size, _, _ = module.paragraphs(text)
+        assert first[0] == 0 and size.min() >= module.SHINGLE and (first[1:] == (first + size)[:-1]).all() and first[-1] + size[-1] == n
