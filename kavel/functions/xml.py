@@ -111,11 +111,24 @@ def iso_date(text: str) -> Column:
     return F.expr(iso_date_sql(text))
 
 
+#: A document whose first element is also its last: only comments and instructions may
+#: stand around it.
+_ONE_ROOT = (
+    r"(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*"
+    r"""<([^\s/>!?]+)(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?/?(?:(?<=/)>|(?<!/)>.*</\1\s*>)"""
+    r"\s*(?:<!--.*?-->\s*|<\?.*?\?>\s*)*$"
+)
+
+
 def well_formed(xml: Column) -> Column:
-    """True when the record parses as XML (checked by Spark's XML reader)."""
+    """True when the record parses as XML.
+
+    Spark's XML reader checks the first element and stops there; what follows it is
+    checked by :data:`_ONE_ROOT`.
+    """
     parsed = F.from_xml(
         xml,
         "_x string, _corrupt string",
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
     )
-    return parsed["_corrupt"].isNull()
+    return parsed["_corrupt"].isNull() & F.coalesce(F.regexp_like(xml, F.lit(_ONE_ROOT)), F.lit(True))

@@ -129,7 +129,8 @@ def load_extract_files(
     what they have in common: ``object_type, id, status, doc_date, bbox``.
     """
     from kavel.session import fresh_dir
-    from kavel.sources import landing, tables
+    from kavel.sources import tables
+    from kavel.sources.xml_files import read_xml_files
 
     target = target or fresh_dir(spark, "extract")
     loaded = []
@@ -138,7 +139,7 @@ def load_extract_files(
         ("units", unit_files, ingest.UNIT, ingest.ingest_units),
         ("localities", locality_files, ingest.LOCALITY, ingest.ingest_localities),
     ):
-        table = tables.replace_table(parse(landing.read_xml_files(spark, files, tag)), f"{target}/{name}")
+        table = tables.replace_table(parse(read_xml_files(spark, files, tag)), f"{target}/{name}")
         kind = F.lit(ingest.OBJECT_TYPES[tag]).alias("object_type")
         loaded.append(table.select(kind, "id", "status", "doc_date", "bbox"))
     return loaded[0].unionByName(loaded[1]).unionByName(loaded[2])

@@ -2,14 +2,13 @@
 
 A landing table holds one row per XML record cut from an extract file:
 ``record_id``, ``source_file`` and ``xml``. Jobs read them by name from a
-folder of Parquet tables; :func:`read_xml_files` produces the same shape
-straight from extract files.
+folder of Parquet tables; :mod:`kavel.sources.xml_files` produces the same
+shape straight from extract files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kavel import schemas
 
@@ -53,22 +52,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def read_xml_files(spark: SparkSession, paths: str | list[str], record_tag: str, closing_tag: str | None = None) -> DataFrame:
-    """Cut extract files into one row per record element, in parallel within each file.
-
-    Each file is read as text split on the record's closing tag, so a large
-    extract is split across tasks instead of being held whole by one. Text
-    before the opening tag (headers, wrappers) is dropped and the closing tag
-    is put back, which yields ``source_file`` and ``xml`` as in a landing
-    table; ``record_id`` numbers records in read order.
-    """
-    closing = closing_tag or f"</{record_tag}>"
-    raw = spark.read.option("lineSep", closing).option("wholetext", "false").text(paths)
-    start = F.regexp_instr(F.col("value"), F.lit(f"<{record_tag}[\\s>]"))
-    pieces = raw.select(
-        F.input_file_name().alias("source_file"),
-        F.when(start > 0, F.concat(F.substring(F.col("value"), start, 1 << 30), F.lit(closing))).alias("xml"),
-    ).where(F.col("xml").isNotNull())
-    return pieces.select(F.monotonically_increasing_id().alias("record_id"), "source_file", "xml")

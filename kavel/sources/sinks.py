@@ -29,7 +29,7 @@ class _Written(WriterCommitMessage):
     staged: list[str]
 
 
-def _fs(path: str):
+def file_system(path: str):
     """(file system, path inside it) for a local path or a URI."""
     from pyarrow import fs
 
@@ -40,7 +40,7 @@ def _fs(path: str):
 
 
 def _publish(folder: str, messages) -> list[str]:
-    filesystem, base = _fs(folder)
+    filesystem, base = file_system(folder)
     out = []
     for m in messages:
         if m is None:
@@ -56,7 +56,7 @@ def _publish(folder: str, messages) -> list[str]:
 def _discard(folder: str, messages) -> None:
     from pyarrow import fs
 
-    filesystem, _ = _fs(folder)
+    filesystem, _ = file_system(folder)
     for m in messages:
         if m is None:
             continue
@@ -66,7 +66,7 @@ def _discard(folder: str, messages) -> None:
 
 
 def _open_staged(folder: str, suffix: str):
-    filesystem, base = _fs(folder)
+    filesystem, base = file_system(folder)
     filesystem.create_dir(base, recursive=True)
     staged = f"{base}/.part-{uuid.uuid4().hex}{suffix}"
     return staged, filesystem.open_output_stream(staged)

@@ -5,8 +5,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 import xml_model as M
+from pyspark.sql import functions as F
 from records import building, history, landing, locality, square, unit
 
+from kavel.functions import xml as X
 from kavel.operators import ingest
 
 
@@ -108,3 +110,10 @@ def test_comments_and_cdata(spark):
     b = locality("0002", "<![CDATA[Den Hoek]]>", square(0, 0, 1, 1))
     assert ingest.ingest_buildings(ingest.without_markup(landing(spark, [a]))).first().status == "in use"
     assert ingest.ingest_localities(ingest.without_markup(landing(spark, [b]))).first().name == "Den Hoek"
+
+
+def test_well_formed_looks_past_the_first_element(spark):
+    good = ["<a/>", "<a x='>'/>", '<a x="1/">t<a>b</a></a >\n', "<?xml version='1.0'?><!-- a --><a>b</a><!-- c --> <?d e?>", "<a>" + "<b c='d'>e</b>" * 20_000 + "</a>"]
+    bad = ["<a/>text", "<a>b</a> text", "<a>b</a><c/>", "<a/>b</a>", "<a>", "<a><b></a>", "text"]
+    rows = spark.createDataFrame([(x,) for x in good + bad], "xml string").select("xml", X.well_formed(F.col("xml")).alias("good")).collect()
+    assert [r.xml[:60] for r in rows if r.good] == [x[:60] for x in good]

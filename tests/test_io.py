@@ -118,7 +118,7 @@ def test_geoparquet_metadata_and_points(spark, tmp_path):
 def test_read_xml_files_cuts_records_across_files(spark, tmp_path):
     from records import NS, building, unit
 
-    from kavel.sources.landing import read_xml_files
+    from kavel.sources.xml_files import read_xml_files
 
     # Made-up extract files: a header, wrapper elements and records split over lines.
     one = building("0001", ring=[(0, 0), (1, 0), (1, 1), (0, 0)]) + "\n" + building("0002")
