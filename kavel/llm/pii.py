@@ -5,17 +5,24 @@ found by rules with exact checks. Two further generators propose anything that
 might be such data, overlapping the rules' spans and each other: digits in any
 grouping, and mail addresses in spoken or spaced form. Gradient-boosted trees
 judge each proposal by its format and by the words ahead of it. They learn from the
-proposals themselves: those on which a rule with its exact check agrees are
-positive examples, the others negative. On held-out values each generator gets
-the lowest score threshold at which its selections are precise enough; proposals
-above it are added to the rules' spans, which always stay.
+proposals themselves, without the marks that the rules ask for (see :func:`unmarked`):
 
-Trees are fitted on at most about ``TRAINING`` proposals; thresholds are set on,
-and scores given to, all of them.
+- positive examples are those on which a rule with its exact check agrees;
+- negative ones are those that an exact check refutes, and those in formats that
+  rules seldom confirm;
+- the rest look like confirmed data that lacks its mark. They teach nothing: the
+  judge is there to decide on them.
+
+On held-out values each generator gets the lowest score threshold at which its
+selections are precise enough; proposals above it are added to the rules' spans,
+which always stay.
+
+Trees are fitted on about ``TRAINING`` proposals at most, half of them of either
+label; thresholds are set on, and scores given to, all of them.
 
 Defined results for odd input: a null text counts as empty; rows that repeat an id
-or have none are searched alike; where proposals are all of one label no
-judge is fitted and the rules' spans are the result; other columns are ignored.
+or have none are searched alike; where no rule confirms any proposal there is nothing
+to learn from and the rules' spans are the result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -38,6 +45,12 @@ TRAINING = 20_000
 #: Share of a generator's selections on held-out values that a rule must agree with.
 PRECISION = 0.98
 
+#: Share of a format's proposals that rules must confirm for the others to be left open.
+CONFIRMED = 0.2
+
+#: Parts into which the proposals of one format are split when they meet its share.
+PARTS = 32
+
 #: Characters of text in which overlapping spans are looked for together.
 STRETCH = 64
 
@@ -77,7 +90,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 #: What the looser generators propose.
 DIGITS = r"[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+"
-SPOKEN = _start_of("A-Za-z0-9._%+-") + r"\x20?(?:@|[\[(]at[\])]|\x20at\x20)\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[\[(]dot[\])]|\x20dot\x20)[A-Za-z0-9-]++)++"
+SPOKEN = _start_of("A-Za-z0-9._%+-") + r"\x20?(?:@|[\[(]at[\])]|\x20at\x20)\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[\[(]dot[\])]\x20?|\x20dot\x20)[A-Za-z0-9-]++)++"
 
 WIDE_KINDS = ("digits", "spoken")
 
@@ -107,13 +120,37 @@ def proposals(text: Column) -> Column:
     return F.concat(spans.matches(text, "digits", DIGITS), spans.matches(text, "spoken", SPOKEN))
 
 
+def unmarked(value: Column) -> Column:
+    """A proposed text with spelled-out signs of a mail address as the signs themselves."""
+    for written, sign in (
+        (r"\x20?[\[(]at[\])]\x20?|\x20at\x20(?=[A-Za-z0-9-]+\x20dot\x20)", "@"),
+        (r"\x20?[\[(]dot[\])]\x20?|\x20dot\x20", "."),
+    ):
+        value = F.regexp_replace(value, written, sign)
+    return value
+
+
+def format_of(span: Column) -> Column:
+    """Digits of a number as 9; words of a mail address as a, however many there are."""
+    words = F.regexp_replace(F.regexp_replace(unmarked(span["value"]), "[A-Za-z0-9_%+-]+", "a"), r"a(?:\.a)+", "a")
+    return F.when(span["kind"] == "spoken", words).otherwise(F.regexp_replace(span["value"], "[0-9]", "9"))
+
+
+def refuted(span: Column) -> Column:
+    """Whether a proposal that no rule confirms has all that a rule asks for but fails its check."""
+    value, size = span["value"], F.length(_digits(span["value"]))
+    card = F.regexp_like(value, F.lit(r"^[0-9](?:[\x20-]?[0-9])*+$")) & size.between(12, 19)
+    address = F.regexp_like(value, F.lit(r"^[0-9]+(?:\.[0-9]+){3}$"))
+    return (span["kind"] == "digits") & (card | address | F.endswith(span["before"], F.lit("+")))
+
+
 def features(span: Column) -> Column:
     """Format of the proposed text and cues ahead of it, as a vector.
 
     What only a rule demands, such as a phone number's plus sign or a card's check
     digit, is left out: the judge is there for data that lacks it.
     """
-    value, before = span["value"], F.lower(span["before"])
+    value, before = unmarked(span["value"]), F.regexp_replace(F.lower(span["before"]), r"\+$", "")
     groups = F.filter(F.split(value, "[^0-9]+"), lambda g: g != "")
     longest = F.coalesce(F.array_max(F.transform(groups, lambda g: F.length(g))), F.lit(0))
     numbers = [
@@ -134,7 +171,7 @@ def features(span: Column) -> Column:
 
 
 def _proposed(found: DataFrame) -> DataFrame:
-    """``row, span, label``: every proposal, labelled 1 if a span of the rules overlaps it.
+    """``row, span, agreed``: every proposal, and whether a span of the rules overlaps it.
 
     Spans meet in the stretches of text that they touch, each of which holds few.
     """
@@ -146,8 +183,21 @@ def _proposed(found: DataFrame) -> DataFrame:
     places = wide.select("row", "nth", "span.start", "span.end", touched("span.start", "span.end").alias("stretch"))
     rules = found.select("row", F.explode("base").alias("rule"))
     rules = rules.select("row", F.col("rule.start").alias("from"), F.col("rule.end").alias("to"), touched("rule.start", "rule.end").alias("stretch"))
-    agreed = places.join(rules, ["row", "stretch"]).where("from < end AND start < to").select("row", "nth", F.lit(1.0).alias("label")).distinct()
-    return wide.join(agreed, ["row", "nth"], "left").select("row", "span", F.coalesce("label", F.lit(0.0)).alias("label"))
+    agreed = places.join(rules, ["row", "stretch"]).where("from < end AND start < to").select("row", "nth", F.lit(True).alias("agreed")).distinct()
+    return wide.join(agreed, ["row", "nth"], "left").select("row", "span", F.coalesce("agreed", F.lit(False)).alias("agreed"))
+
+
+def labelled(proposed: DataFrame) -> DataFrame:
+    """``row, span, agreed, label``: 1 for confirmed proposals, 0 for negative examples, else null."""
+    span = F.col("span")
+    format_ = F.xxhash64(span["kind"], format_of(span))
+    told = proposed.withColumn("label", F.when(F.col("agreed"), 1.0).when(refuted(span), 0.0)).withColumn("format", format_)
+    counted = told.where("label IS NULL OR label = 1").groupBy("format").agg(F.avg(F.col("agreed").cast("int")).alias("share"))
+    common = counted.where((F.col("share") >= CONFIRMED) & (F.col("share") < 1)).select(
+        "format", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), F.lit(True).alias("open")
+    )
+    told = told.withColumn("part", F.pmod(F.xxhash64("row", span["start"]), F.lit(PARTS)).cast("int")).join(common, ["format", "part"], "left")
+    return told.select("row", "span", "agreed", F.when(F.col("label").isNull() & F.col("open").isNull(), 0.0).otherwise(F.col("label")).alias("label"))
 
 
 @dataclass
@@ -166,20 +216,18 @@ class Judge:
 
 
 def fit_judge(examples: DataFrame) -> Judge | None:
-    """Learns from ``examples(span, label, features)``; None if one label is missing."""
+    """Learns from ``examples(span, label, features)``; None if there is no positive one."""
     held_out = F.xxhash64("span.value") % 5 == 0  # equal values fall on one side
-    fitted = examples.where(~held_out)
+    fitted = examples.where(~held_out & F.col("label").isNotNull())
     sizes = {r.label: r["count"] for r in fitted.groupBy("label").count().collect()}
-    if len(sizes) < 2:
+    if 1.0 not in sizes:
         return None
-    share = TRAINING / sum(sizes.values())
+    share = F.when(F.col("label") == 1, TRAINING / 2 / sizes[1.0]).otherwise(TRAINING / 2 / sizes.get(0.0, 1))
     sample = fitted.where(F.xxhash64("span.value", "span.before", "span.start") / F.lit(2.0**64) + 0.5 < share)
-    if sample.select("label").distinct().count() < 2:
-        return None
     trees = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=1, checkpointInterval=-1).fit(sample.select("label", "features"))
     judge = Judge(trees, {})
     steps = (
-        judge.score(examples.where(held_out))
+        judge.score(examples.where(held_out & F.col("label").isNotNull()))
         .groupBy(F.col("span.kind").alias("kind"), F.floor(F.col("score") * STEPS).alias("step"))
         .agg(F.count(F.lit(1)).alias("all"), F.sum("label").alias("agreed"))
         .collect()
@@ -202,12 +250,12 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         ),
         "personal-data",
     )
-    examples = materialize(_proposed(found), "personal-data-proposals").withColumn("features", features(F.col("span")))
+    examples = materialize(labelled(materialize(_proposed(found), "personal-data-proposals")), "personal-data-examples").withColumn("features", features(F.col("span")))
     judge = fit_judge(examples)
     if judge is None:
         return found.select("id", F.col("base").alias("spans"))
     added = (
-        judge.score(examples.where("label = 0"))
+        judge.score(examples.where("NOT agreed"))
         .where(judge.selects())
         .groupBy(F.col("row").alias("__row"))
         .agg(F.collect_list("span").alias("added"))

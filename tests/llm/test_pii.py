@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from kavel.llm import jobs, pii
@@ -89,6 +90,29 @@ def test_judge_adds_numbers_that_look_like_phones_and_leaves_others(documents):
     assert all(kinds[i] == ["phone"] for i in range(400)) and not any(kinds[1000 + i] for i in range(400))
 
 
+@pytest.mark.parametrize("others", [0, 1500])
+def test_phones_without_a_plus_sign_are_found_where_most_have_one(documents, others):
+    rng = random.Random(3)
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    phone = lambda: f"{rng.choice(['49', '1', '31'])} ({number(3)}) {number(3)}-{number(4)}"
+    rows = [(i, f"{rng.choice(['call me at', 'or tel:', 'and'])} {'' if i % 10 == 0 else '+'}{phone()} soon") for i in range(3000)]
+    rows += [(5000 + i, f"{rng.choice(['order', 'call for', 'and'])} {rng.choice([number(8), '5' + number(3) + '-' + number(6)])} today") for i in range(others)]
+    found = pii.find_personal_data(documents(rows)).select("id", F.size("spans").alias("n")).collect()
+    counts = {r.id: r.n for r in found}
+    assert sum(counts[i] == 1 for i in range(0, 3000, 10)) >= 285
+    assert all(counts[i] == 1 for i in range(3000) if i % 10) and sum(counts[5000 + i] for i in range(others)) <= others // 100
+
+
+def test_spelled_out_mail_addresses_are_found_and_sites_are_left(documents):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 8)))
+    rows = [(i, f"write to {word()}@{word()}.com today") for i in range(300)] + [(500 + i, f"{word()} look at {word()}.com now") for i in range(100)]
+    rows += [(1000, "write to jo [at] mail (dot) com"), (1001, "write to jo at mail dot com")]
+    spans = {r.id: [s.kind for s in r.spans] for r in pii.find_personal_data(documents(rows)).collect()}
+    assert spans[1000] == spans[1001] == ["spoken"] and all(spans[i] == ["email"] for i in range(300))
+    assert not any(spans[500 + i] for i in range(100))
+
+
 def test_without_proposals_there_is_no_judge(documents):
     assert pii.find_personal_data(documents([])).count() == 0
     (row,) = pii.find_personal_data(documents([(1, "write to a@b.com")])).collect()
