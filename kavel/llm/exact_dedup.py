@@ -9,8 +9,8 @@ group holding a third of the corpus is summed where it lies.
 
 Defined results for odd input: a null text counts as empty, and all empty texts
 are copies of each other; rows without an id are left alone and join no group;
-rows that repeat both id and text are counted in the group's size and are kept
-or dropped together; an empty table gives an empty result; other columns are
+rows that repeat both id and text are counted in the group's size, and one of them
+stays if their id does; an empty table gives an empty result; other columns are
 ignored, whatever their names.
 """
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kavel.llm.rows import drop_ids
+from kavel.llm.rows import drop_ids, only_ids
 from kavel.llm.text import or_empty, without_spaces
 from kavel.session import materialize
 
@@ -66,5 +66,12 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document of each group of equal texts; all columns stay as they are."""
-    dropped = exact_copies(docs, id_column, text_column).where("id != keep_id").select("id")
-    return drop_ids(docs, dropped, id_column)
+    copies = materialize(exact_copies(docs, id_column, text_column), "copies")
+    left = drop_ids(docs, copies.where("id != keep_id").select("id"), id_column)
+    # A group of more rows than ids holds rows that repeat an id, perhaps the one that stays.
+    groups = copies.groupBy("digest", "keep_id", "group_size").agg(F.count(F.lit(1)).alias("ids"))
+    repeated = materialize(groups.where("ids < group_size").select("keep_id").distinct(), "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    once = only_ids(left, repeated, id_column).withColumn("__digest", content_digest(text_column))
+    return drop_ids(left, repeated, id_column).unionByName(once.dropDuplicates([id_column, "__digest"]).drop("__digest"))

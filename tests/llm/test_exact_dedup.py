@@ -61,3 +61,13 @@ def test_empty_table_and_repeated_rows(spark, documents, corpus):
     assert drop_exact_copies(documents([])).count() == 0
     found = jobs.exact_duplicates(spark, corpus(documents([(1, "x"), (1, "x"), (2, "x")]))).collect()
     assert sorted((r.doc_id, r.keep_id, r.group_size) for r in found) == [(1, 1, 3), (1, 1, 3), (2, 1, 3)]
+
+
+def test_a_batch_loaded_twice_leaves_each_document_once(documents):
+    rows_ = [(1, "x"), (2, " x "), (3, "y"), (4, None), (5, "z")]
+    docs = documents(rows_ * 2 + [(5, "other"), (None, "x"), (None, "x")]).withColumn("digest", F.lit(1))
+    left = drop_exact_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in left.collect()), key=str) == [
+        (0, "x"), (0, "x"), (2, " x "), (3, "y"), (4, None), (5, "other"), (5, "z")
+    ]
