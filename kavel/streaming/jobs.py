@@ -25,11 +25,15 @@ from kavel.sources.tables import rows_if_written
 def read_landing_stream(
     spark: SparkSession, folder: str, file_glob: str, schema: T.StructType = schemas.LANDING, max_files: int | None = None
 ) -> DataFrame:
-    """A stream of landing rows from the Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A stream of landing rows from the Parquet tables in ``folder`` matching ``file_glob``.
+
+    A table is one file or a folder of files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # braces make any name a pattern: a stream takes a plain path for a folder
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def _epoch_path(target: str, epoch: int) -> str:

@@ -2,10 +2,12 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from kavel import schemas
 from kavel.operators import requests as R
 from kavel.operators import search
+from kavel.plans import jobs
 from kavel.plans.register import Register
 from kavel.streaming import jobs as S
 
@@ -125,3 +127,14 @@ def test_streamed_unit_listings_equal_the_batch_replay(spark, smoke_dir):
 
     streamed = jobs.replay_unit_listings_stream(spark, smoke_dir).collect()
     assert sorted(map(str, streamed)) == sorted(map(str, jobs.replay_unit_listings(spark, smoke_dir).collect()))
+
+
+def test_a_log_delivered_as_a_folder_of_files_is_streamed_whole(spark, tmp_path):
+    # made-up requests: 40 in as many minutes, every fourth delivered twice
+    logged = spark.range(40).selectExpr("id AS request_id", "timestamp_seconds(1.7e9 + 60 * id) AS requested_at", "'/collections' AS path")
+    log = logged.unionByName(logged.where("request_id % 4 = 0")).withColumn("logged_at", F.col("requested_at"))
+    log = log.select(*[F.col(f.name) if f.name in log.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.API_REQUESTS])
+    log.repartition(3).write.parquet(str(tmp_path / "api_requests.parquet"))
+    minutes = jobs.requests_per_minute(spark, str(tmp_path))
+    assert minutes.count() == 40 and {r.requests for r in minutes.collect()} == {1}
+    assert sorted(r.request_id for r in jobs.dedupe_request_log(spark, str(tmp_path)).collect()) == list(range(40))
