@@ -7,6 +7,7 @@ row), so every report first keeps each request id once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -353,12 +354,13 @@ class SearchCounter:
         sel_loc, sel_pc = self._selected(s)
         loc, pc = F.col("loc").isNotNull(), F.col("pc").isNotNull()
         parts = [
-            self._totals(s.where(~loc & ~pc).select("sig", "box"), ()),
-            self._totals(s.where(loc & ~pc).select("sig", "box").join(sel_loc, "sig"), ("lrow",)),
-            self._totals(s.where(~loc & pc).select("sig", "box").join(sel_pc, "sig"), ("prow",)),
-            self._totals(s.where(loc & pc).select("sig", "box").join(sel_loc, "sig").join(sel_pc, "sig"), ("lrow", "prow")),
+            (s.where(~loc & ~pc).select("sig", "box"), ()),
+            (s.where(loc & ~pc).select("sig", "box").join(sel_loc, "sig"), ("lrow",)),
+            (s.where(~loc & pc).select("sig", "box").join(sel_pc, "sig"), ("prow",)),
+            (s.where(loc & pc).select("sig", "box").join(sel_loc, "sig").join(sel_pc, "sig"), ("lrow", "prow")),
         ]
-        totals = reduce(DataFrame.unionByName, parts)
+        with ThreadPoolExecutor(max_workers=len(parts)) as pool:  # independent jobs run side by side
+            totals = reduce(DataFrame.unionByName, pool.map(lambda part: self._totals(*part), parts))
         return s.select("sig").join(totals, "sig", "left").select("sig", F.coalesce("n", F.lit(0)).cast("long").alias("total"))
 
 

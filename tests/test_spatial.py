@@ -109,6 +109,27 @@ def test_counts_inside_boxes_of_any_size(spark):
         assert {r.key: r.n for r in got.collect()} == {k: n for k, n in want.items() if n}
 
 
+def test_counts_inside_boxes_that_cross_full_cells(spark):
+    rng = random.Random(6)
+    box = lambda x, y, size: (x, y, x + size, y + size)
+    kind = "struct<xmin:double,ymin:double,xmax:double,ymax:double>"
+    rows = [box(rng.uniform(-30, 30), rng.uniform(-30, 30), rng.uniform(0, 1)) for _ in range(3000)]
+    rows += [box(3.0, 3.0, 1.0)] * 500 + [box(rng.uniform(5, 5.1), 5.0, 0.1) for _ in range(300)]
+    boxes = [(i, box(rng.uniform(-40, 20), rng.uniform(-40, 20), rng.uniform(1, 50))) for i in range(40)] + [(40, (3.0, 3.0, 4.0, 4.0))]
+    inside = lambda a, b: a[0] >= b[0] and a[1] >= b[1] and a[2] <= b[2] and a[3] <= b[3]
+    got = spatial.count_inside(spark.createDataFrame(boxes, f"key int, box {kind}"), spark.createDataFrame([(r,) for r in rows], f"bbox {kind}"), cell=32.0)
+    want = {key: sum(inside(r, b) for r in rows) for key, b in boxes}
+    assert {r.key: r.n for r in got.collect()} == {k: n for k, n in want.items() if n}
+
+
+def test_a_frequent_key_is_dealt_over_parts(spark):
+    left = spark.range(1000).selectExpr("id AS n", "IF(id < 900, 0, id) AS k")
+    right = spark.createDataFrame([(0, "a"), (0, "b"), (950, "c"), (5000, "d")], "k long, v string")
+    joined = spatial.join_spread(left, right, ["k"], share=100)
+    assert Counter(joined.select("n", "k", "v").collect()) == Counter(left.join(right, "k").select("n", "k", "v").collect())
+    assert "_part" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_coinciding_areas_share_their_interior(spark):
     square = [(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)]
     finer = [(0.0, 0.0), (4.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)]
