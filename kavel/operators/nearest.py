@@ -1,8 +1,9 @@
 """The area nearest to each point, however far away it is.
 
-Most points have an area close by. They meet the areas around them in small grid
-cells, and a distance within ``REACH`` is proven to be the smallest, because every
-area that close shares the point's cell. The other points go down a ladder of grids:
+Most points lie in an area or have one close by. They meet the areas around them in
+small grid cells, first within a step and then within a street's width. A distance within
+that reach is proven to be the smallest, because every area that close shares the
+point's cell. The other points go down a ladder of grids:
 each cell knows the envelope of the areas that begin in it, which bounds the distance
 to the nearest of them from below and from above. Cells that another one beats for
 certain are dropped at every step, so a point ends at the few cells around its nearest
@@ -17,11 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kavel.functions import geometry as G
-from kavel.operators.spatial import with_cells
+from kavel.operators.spatial import join_spread, with_cells
 from kavel.session import materialize
 
-#: Metres within which areas are looked up directly, and the edge of a grid cell.
-REACH = 32.0
+#: Metres within which areas are looked up directly, and the edge of a grid cell for each.
+REACHES = ((2.0, 16.0), (32.0, 64.0))
+
+#: Areas with a longer side than this are looked up in cells of this size.
+WIDE = 1024.0
+
+#: The edge of the finest cells of the ladder.
 CELL = 64.0
 
 #: Distances that differ by less count as equal.
@@ -59,7 +65,8 @@ def _measured(pairs: DataFrame, areas: DataFrame) -> DataFrame:
     """``px, py, distance, id``: the smallest distance among ``pairs(px, py, area, bbox)``, and the smallest id there."""
     outlines = areas.select("area", "id", "geom")
     distance = F.expr(G.area_distance_sql("geom", G.point_sql("px", "py")))
-    found = _undecided(pairs).join(outlines, "area").select(*_POINT, "id", distance.alias("distance"))
+    open_pairs = materialize(_undecided(pairs).select(*_POINT, "area"), "nearest-pairs")
+    found = join_spread(open_pairs, outlines, ["area"]).select(*_POINT, "id", distance.alias("distance"))
     least = F.min("distance").over(Window.partitionBy(*_POINT))
     return found.withColumn("least", least).where(F.col("distance") <= F.col("least") + TIE).groupBy(*_POINT).agg(F.min("least").alias("distance"), F.min("id").alias("id"))
 
@@ -83,6 +90,20 @@ def _far(points: DataFrame, areas: DataFrame) -> DataFrame:
     return found.join(placed, ["cx", "cy"]).select(*_POINT, "area", "bbox")
 
 
+def _around(points: DataFrame, areas: DataFrame, reach: float, cell: float) -> DataFrame:
+    """``px, py, area, bbox`` of all areas within ``reach`` of a point, and of some beyond it."""
+    around = F.expr(f"named_struct('xmin', bbox.xmin - {reach}, 'ymin', bbox.ymin - {reach}, 'xmax', bbox.xmax + {reach}, 'ymax', bbox.ymax + {reach})")
+    wide = F.greatest(F.col("bbox.xmax") - F.col("bbox.xmin"), F.col("bbox.ymax") - F.col("bbox.ymin")) > WIDE
+
+    def met(some: DataFrame, size: float) -> DataFrame:
+        near = with_cells(some.select("area", "bbox", around.alias("around")), "around", size)
+        at = points.select(*_POINT, *[F.floor(F.col(p) / size).cast("long").alias(c) for p, c in (("px", "_cx"), ("py", "_cy"))])
+        within = "px BETWEEN around.xmin AND around.xmax AND py BETWEEN around.ymin AND around.ymax"
+        return join_spread(at, near, ["_cx", "_cy"]).where(within).select(*_POINT, "area", "bbox")
+
+    return met(areas.where(~wide), cell).unionByName(met(areas.where(wide), WIDE))
+
+
 def nearest_area(points: DataFrame, areas: DataFrame) -> DataFrame:
     """``px, py, distance, id`` of every one of the different ``points(px, py)``.
 
@@ -92,14 +113,15 @@ def nearest_area(points: DataFrame, areas: DataFrame) -> DataFrame:
     """
     areas = areas.where("id IS NOT NULL AND geom IS NOT NULL").groupBy("geom").agg(F.min("id").alias("id"), F.first("bbox").alias("bbox"))
     areas = materialize(areas.withColumn("area", F.monotonically_increasing_id()), "nearest-areas")
-    around = F.expr(f"named_struct('xmin', bbox.xmin - {REACH}, 'ymin', bbox.ymin - {REACH}, 'xmax', bbox.xmax + {REACH}, 'ymax', bbox.ymax + {REACH})")
-    near = with_cells(areas.select("area", "bbox", around.alias("around")), "around", CELL).drop("around")
-    at = points.select(*_POINT, F.floor(F.col("px") / CELL).cast("long").alias("_cx"), F.floor(F.col("py") / CELL).cast("long").alias("_cy"))
-    close = materialize(_measured(at.join(near, ["_cx", "_cy"]).drop("_cx", "_cy"), areas).where(F.col("distance") + TIE <= REACH), "nearest-close")
-    others = materialize(points.join(close, _POINT, "left_anti"), "nearest-others")
-    if others.isEmpty() or areas.isEmpty():
-        return close
-    return close.unionByName(_measured(_far(others, areas), areas))
+    close = []
+    for reach, cell in REACHES:
+        measured = _measured(_around(points, areas, reach, cell), areas)
+        close.append(materialize(measured.where(F.col("distance") + TIE <= reach), "nearest-close"))
+        points = materialize(points.join(close[-1], _POINT, "left_anti"), "nearest-others")
+    found = close[0].unionByName(close[1])
+    if points.isEmpty() or areas.isEmpty():
+        return found
+    return found.unionByName(_measured(_far(points, areas), areas))
 
 
 def nearest_building(units: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -113,11 +135,11 @@ def nearest_building(units: DataFrame, buildings: DataFrame) -> DataFrame:
     )
     units = materialize(units, "nearest-units")
     buildings = materialize(buildings.select("id", "geom", "bbox"), "nearest-buildings")
-    found = nearest_area(units.select(*_POINT).distinct(), buildings)
+    found = nearest_area(materialize(units.select(*_POINT).distinct(), "nearest-points"), buildings)
 
     registered: Column = F.expr(G.area_distance_sql("geom", G.point_sql("px", "py")))
-    pairs = units.select("registered_building_id", *_POINT).distinct()
-    own = pairs.join(buildings.withColumnRenamed("id", "registered_building_id"), "registered_building_id")
+    pairs = materialize(units.select("registered_building_id", *_POINT).distinct(), "nearest-registered")
+    own = join_spread(pairs, buildings.withColumnRenamed("id", "registered_building_id"), ["registered_building_id"])
     own = own.groupBy("registered_building_id", *_POINT).agg(F.min(registered).alias("own"))
     return (
         units.join(found, _POINT, "left")

@@ -61,6 +61,15 @@ def test_same_as_measuring_every_pair_near_and_far(spark):
     assert found(spark, units, buildings) == sorted(expected(units, buildings), key=str)
 
 
+def test_many_units_of_one_building_are_measured_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("kavel.operators.spatial.join_spread.__defaults__", (10,))
+    r = random.Random(8)
+    # a wide building holds most units; small ones stand in and around it
+    buildings = [("wide", square(-700, -700, 1500))] + [(f"s{i:02}", square(r.uniform(-900, 900), r.uniform(-900, 900), 20)) for i in range(60)]
+    units = [(f"u{i}", "wide", (r.uniform(-900, 900), r.uniform(-900, 900))) for i in range(200)]
+    assert found(spark, units, buildings) == sorted(expected(units, buildings), key=str)
+
+
 def test_units_and_buildings_without_geometry(spark):
     units = [("u1", "b1", (5.0, 5.0)), ("u2", "b1", None)]
     assert found(spark, units, []) == found(spark, units, [("b1", None), (None, square(0, 0, 9))]) == [("u1", "b1", None, None, False)]
