@@ -3,10 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from test_geometry import _inside, _seg_inter
 
+from kavel.functions import geometry as G
 from kavel.operators import zones
 from kavel.plans.register import Register
+from kavel.schemas import AREA
 
 
 def rings_of(geom):
@@ -137,3 +140,16 @@ def test_units_outside_footprint(tables):
         if fps and not any(odd(p, rings_of(x.geom)) or on_edge(p, rings_of(x.geom)) for x in fps):
             want.add((u.id, u.building_id))
     assert got == want
+
+
+def test_stacked_buildings_are_connected_without_all_their_pairs(spark):
+    square = lambda x, y, size: [[[(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]]]
+    # made-up footprints: 60 copies and 60 shifted ones in one place, two that only cross, one alone
+    rows = [(f"a{i:02}", square(3.0, 3.0, 4.0)) for i in range(60)] + [(f"b{i:02}", square(15.0 + i / 100, 15.0, 30.0)) for i in range(60)]
+    rows += [("c1", square(101.0, 101.0, 4.0)), ("c2", square(103.0, 103.0, 4.0)), ("d", square(201.0, 201.0, 4.0))]
+    b = spark.createDataFrame(rows, f"id string, geom {AREA.simpleString()}").withColumn("bbox", G.area_bbox("geom"))
+    sure = {tuple(r) for r in zones.buildings_sharing_points(b).collect()}
+    assert sure == {("a00", f"a{i:02}") for i in range(1, 60)} | {("b00", f"b{i:02}") for i in range(1, 60)}
+    assert sure < {tuple(r) for r in zones.overlapping_buildings(b).collect()}
+    placed = b.withColumn("block", F.when(F.col("id") < "c", F.substring("id", 1, 1)).otherwise(F.col("id")))
+    assert [tuple(r) for r in zones.overlapping_buildings(placed, apart="block").collect()] == [("c1", "c2")]
