@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kavel.operators import zones
+from kavel.session import materialize
 
 # Rank accuracy of the quantile sketches: relative rank error about 1/ACCURACY.
 ACCURACY = 10_000
@@ -138,7 +139,9 @@ def impute_floor_area(units: DataFrame, buildings: DataFrame) -> DataFrame:
     from kavel.functions import geometry as G
 
     lo, hi = PLAUSIBLE_AREA
-    u = units.withColumn("_row", F.monotonically_increasing_id()).withColumn(
+    # four summaries and the result read the units, which are parsed once
+    units = materialize(units.select("id", "building_id", "purpose", "floor_area", "geom"), "floor-area-units")
+    u = units.withColumn(
         "cell",
         F.when(
             F.col("geom").isNotNull(),

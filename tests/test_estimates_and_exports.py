@@ -72,6 +72,11 @@ def test_imputed_areas_keep_plausible_values(reg):
             assert r.imputed
 
 
+def test_imputing_areas_parses_the_units_once(reg):
+    extract = set(reg.vbo_xml.inputFiles())
+    assert extract and not extract & set(estimates.impute_floor_area(reg.units, reg.buildings).inputFiles())
+
+
 def test_drawn_windows_round_trip(spark, data_dir):
     import numpy as np
 
