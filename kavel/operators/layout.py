@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kavel.functions import geometry as G
 from kavel.schemas import NATIONAL_EXTENT
+from kavel.session import materialize
 
 # Rows per Parquet row group target; small groups keep each group's x and y
 # range narrow along the curve, so window queries skip most of them.
@@ -23,7 +24,8 @@ def hilbert_order(df: DataFrame, x: str = "geom.x", y: str = "geom.y", partition
     # Rows without a position get spread negative keys, so even a large share
     # of them is cut into several ranges instead of filling one task.
     spread_key = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1 << 30))
-    keyed = df.withColumn("_h", F.coalesce(curve, spread_key))
+    # sampling and the shuffle both read the keys, which are computed once
+    keyed = materialize(df.withColumn("_h", F.coalesce(curve, spread_key)), "hilbert-keys")
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     return keyed.repartitionByRange(n, F.col("_h")).sortWithinPartitions("_h").drop("_h")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kavel import schemas
-from kavel.operators import ingest
+from kavel.operators import ingest, layout
 from kavel.plans import jobs, publish
 from kavel.sources import tables
 from kavel.sources.sinks import write_geojson
@@ -90,3 +90,11 @@ def test_log_streams_keep_every_request_in_any_file_order(spark, smoke_dir, tmp_
     streams.start_requests_per_minute(stream, str(tmp_path / "out"), str(tmp_path / "progress"))
     counted = spark.read.parquet(str(tmp_path / "out" / "current")).agg(F.sum("requests")).first()[0]
     assert counted == log.select("request_id").distinct().count()
+
+
+def test_clustering_computes_its_keys_once(spark, tmp_path):
+    spark.range(50).selectExpr("id", "named_struct('x', 1000D * id, 'y', 300000D) AS geom").write.parquet(str(tmp_path / "points"))
+    points = spark.read.parquet(str(tmp_path / "points"))
+    ordered = layout.hilbert_order(points)
+    assert sorted(ordered.collect()) == sorted(points.collect())
+    assert not set(points.inputFiles()) & set(ordered.inputFiles())
