@@ -7,6 +7,9 @@ processing instruction. So for files of several ranges a first pass notes for ea
 range how it would end from any of these states, and the notes are chained from the
 file's beginning. Ranges meet at a ``<``, which no delimiter that ends one of these
 states contains, so none is ever cut in two.
+
+A file compressed with gzip can only be read in order. One task goes through all its
+ranges and carries the state along, so it holds no more of the file than elsewhere.
 """
 
 from __future__ import annotations
@@ -30,11 +33,16 @@ MORE = 1 << 20
 #: Bytes of records handed to Spark at once.
 BATCH = 8 << 20
 
+#: How names of compressed files end, and the bytes of text counted for each of their bytes.
+GZIP = ".gz"
+GZIP_RATIO = 10
+
 #: What a place in a file can lie in besides plain content: how it begins and ends.
 SECTIONS = ((b"<!--", b"-->"), (b"<![CDATA[", b"]]>"), (b"<?", b"?>"))
 CONTENT = len(SECTIONS)
 
 _SECTION = rb"!--|!\[CDATA\[|\?"
+_OPENING = re.compile(b"<(?:" + _SECTION + b")")
 _MARKUP = re.compile(rb"<!--.*?-->|<!\[CDATA\[(.*?)\]\]>|<\?.*?\?>", re.DOTALL)
 _REST_OF_TAG = re.compile(rb"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
 
@@ -44,9 +52,14 @@ class _Range:
 
     def __init__(self, path: str, start: int, end: int):
         filesystem, name = file_system(path)
-        self.file = filesystem.open_input_file(name)
-        self.file.seek(start)
-        self.data = self.file.read(end - start)
+        self.size = end - start
+        self.in_order = path.endswith(GZIP)
+        if self.in_order:
+            self.file = filesystem.open_input_stream(name, compression="gzip")
+        else:
+            self.file = filesystem.open_input_file(name)
+            self.file.seek(start)
+        self.data = self.file.read(self.size)
         self.ended = False
         self.first = 0 if start == 0 else self.data.find(b"<")
         if self.first < 0:  # the whole range lies between two tags
@@ -60,6 +73,15 @@ class _Range:
     def __exit__(self, *_) -> None:
         self.file.close()
 
+    def has_next(self) -> bool:
+        """Whether more ranges of a compressed file follow; other files' are tasks of their own."""
+        return self.in_order and self.limit < len(self.data)
+
+    def move_on(self) -> None:
+        """Become the next range of a compressed file."""
+        self.data = self.data[self.limit :] + self.file.read(self.size)
+        self.first, self.limit = 0, self.find(b"<", len(self.data))
+
     def read_on(self) -> bool:
         more = self.file.read(max(MORE, len(self.data) // 2))
         self.data += more
@@ -97,25 +119,20 @@ def _section_of(opening: bytes) -> int:
     return next((i for i, (begin, _) in enumerate(SECTIONS) if opening == begin), CONTENT)
 
 
-def _states_at_end(part: _Range) -> list[int]:
-    """The state in which a range ends, for each state in which it may begin."""
-    opening = re.compile(b"<(?:" + _SECTION + b")")
-
-    def follow(state: int) -> int:
-        at = part.first
-        while True:
-            if state != CONTENT:
-                closing = SECTIONS[state][1]
-                end = part.data.find(closing, at, part.limit)
-                if end < 0:
-                    return state
-                at = end + len(closing)
-            found = opening.search(part.data, at, part.limit)
-            if not found:
-                return CONTENT
-            state, at = _section_of(found[0]), found.end()
-
-    return [follow(state) for state in range(CONTENT + 1)]
+def _state_at_end(part: _Range, state: int) -> int:
+    """The state in which a range ends that begins in ``state``."""
+    at = part.first
+    while True:
+        if state != CONTENT:
+            closing = SECTIONS[state][1]
+            end = part.data.find(closing, at, part.limit)
+            if end < 0:
+                return state
+            at = end + len(closing)
+        found = _OPENING.search(part.data, at, part.limit)
+        if not found:
+            return CONTENT
+        state, at = _section_of(found[0]), found.end()
 
 
 def _plain(record: bytes) -> str:
@@ -153,6 +170,15 @@ def _records(part: _Range, state: int, tag: str) -> Iterator[str]:
             yield _plain(part.data[start:at])
 
 
+def _records_on(part: _Range, state: int, tag: str) -> Iterator[str]:
+    """The records of a range and, in a compressed file, of all that follow."""
+    yield from _records(part, state, tag)
+    while part.has_next():
+        state = _state_at_end(part, state)
+        part.move_on()
+        yield from _records(part, state, tag)
+
+
 def _chained(notes: pd.DataFrame) -> pd.DataFrame:
     """The state in which each range of one file begins."""
     notes = notes.sort_values("start")
@@ -167,7 +193,8 @@ def _note_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, start, end in zip(batch["path"], batch["start"], batch["end"]):
             with _Range(path, start, end) as part:
-                yield pd.DataFrame({"path": [path], "start": [start], "end": [end], "ends": [_states_at_end(part)]})
+                ends = [_state_at_end(part, state) for state in range(CONTENT + 1)]
+                yield pd.DataFrame({"path": [path], "start": [start], "end": [end], "ends": [ends]})
 
 
 def read_xml_files(spark: SparkSession, paths: str | list[str], record_tag: str, range_bytes: int = RANGE) -> DataFrame:
@@ -178,13 +205,17 @@ def read_xml_files(spark: SparkSession, paths: str | list[str], record_tag: str,
     in comments or CDATA sections are none. In ``xml``, comments and processing
     instructions are left out and CDATA sections are written as ordinary text, so that
     fields can be read by their tags alone. An element that never ends is left out.
+
+    Files whose names end in ``.gz`` are read as gzip, each by one task.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "length").where("length > 0")
-    total, longest = files.agg(F.sum("length"), F.max("length")).first()
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long")))
-    ranges = files.select("path", "length", starts.alias("start")).select(
-        "path", "start", F.least(F.col("start") + range_bytes, "length").alias("end")
-    )
+    files = spark.read.format("binaryFile").load(paths).where("length > 0")
+    files = files.select("path", "length", F.col("path").endswith(GZIP).alias("in_order"))
+    text = F.when(F.col("in_order"), F.col("length") * GZIP_RATIO).otherwise(F.col("length"))
+    total, longest = files.agg(F.sum(text), F.max(F.when(~F.col("in_order"), F.col("length")))).first()
+    last = F.when(F.col("in_order"), 0).otherwise(F.col("length") - 1)
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(range_bytes).cast("long")))
+    end = F.when(F.col("in_order"), range_bytes).otherwise(F.least(F.col("start") + range_bytes, "length"))
+    ranges = files.select("path", "length", "in_order", starts.alias("start")).select("path", "start", end.cast("long").alias("end"))
     tasks = max(spark.sparkContext.defaultParallelism, -(-(total or 0) // RANGE))
     ranges = ranges.repartition(tasks)
     if (longest or 0) > range_bytes:
@@ -198,7 +229,7 @@ def read_xml_files(spark: SparkSession, paths: str | list[str], record_tag: str,
             for path, start, end, state in zip(batch["path"], batch["start"], batch["end"], batch["state"]):
                 with _Range(path, start, end) as part:
                     held, size = [], 0
-                    for record in _records(part, state, record_tag):
+                    for record in _records_on(part, state, record_tag):
                         held.append(record)
                         size += len(record)
                         if size >= BATCH:
